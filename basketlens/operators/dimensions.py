@@ -83,7 +83,7 @@ def build_dim_campaign(campaign_desc: DataFrame, last_day: int = config.LAST_DAY
         (floor_div(F.col("START_DAY") - 1, config.WEEK_DAYS) + 1).alias("Start_Week"),
         (floor_div(F.col("END_DAY") - 1, config.WEEK_DAYS) + 1).alias("End_Week"),
         (F.col("END_DAY") > last_day).alias("Extends_Past_Observation"),
-    ).orderBy("START_DAY", "CAMPAIGN")
+    )
 
 
 def build_bridge_coupon_product(coupon: DataFrame) -> DataFrame:
@@ -130,10 +130,5 @@ def build_dim_coupon(coupon: DataFrame, coupon_redempt: DataFrame) -> DataFrame:
 
 
 def build_dim_store(transaction_data: DataFrame, causal_data: DataFrame) -> DataFrame:
-    """Every store seen in sales or in promotion records, ascending."""
-    return (
-        transaction_data.select("STORE_ID")
-        .union(causal_data.select("STORE_ID"))
-        .distinct()
-        .orderBy("STORE_ID")
-    )
+    """Every store seen in sales or in promotion records."""
+    return transaction_data.select("STORE_ID").union(causal_data.select("STORE_ID")).distinct()

@@ -53,27 +53,46 @@ def pick_demographics(hh_demographic: DataFrame) -> DataFrame:
     )
 
 
+def household_baskets(transactions: DataFrame) -> DataFrame:
+    """Line items reduced to one row per (household, basket).
+
+    Columns: household_key, BASKET_ID, sales (all days), y1, y2 (per-year
+    sums, null without lines), lines, first_day, last_day.
+    """
+    return transactions.groupBy("household_key", "BASKET_ID").agg(
+        F.sum("SALES_VALUE").alias("sales"),
+        F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))).alias("y1"),
+        F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))).alias("y2"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min("DAY").alias("first_day"),
+        F.max("DAY").alias("last_day"),
+    )
+
+
+def household_totals(baskets: DataFrame) -> DataFrame:
+    """Net sales of all lines and basket records per purchasing household."""
+    return baskets.groupBy("household_key").agg(
+        F.sum("sales").cast(config.MONEY_TYPE).alias("Sales"),
+        F.count(F.lit(1)).alias("basket_records"),
+    )
+
+
 def build_dim_household(
-    transactions: DataFrame,
+    baskets: DataFrame,
     hh_demographic: DataFrame,
     campaign_table: DataFrame,
     coupon_redempt: DataFrame,
 ) -> DataFrame:
     """One row per household with a transaction line.
 
-    Line items are first reduced to one record per (household, basket), so the
-    distinct basket count needs no extra distinct aggregation. Basket records,
-    raw campaign rows and raw redemption rows are unioned and aggregated once
-    per household, which costs one exchange instead of three joins. Only the
-    chosen survey row is joined afterwards. Households that were mailed or
-    redeemed but never bought are left out.
+    ``baskets`` is the line items reduced per (household, basket) (see
+    ``household_baskets``), so the distinct basket count needs no extra
+    distinct aggregation. Basket records, raw campaign rows and raw
+    redemption rows are unioned and aggregated once per household, which
+    costs one exchange instead of three joins. Only the chosen survey row is
+    joined afterwards. Households that were mailed or redeemed but never
+    bought are left out.
     """
-    baskets = transactions.groupBy("household_key", "BASKET_ID").agg(
-        F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))).alias("y1"),
-        F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))).alias("y2"),
-        F.min("DAY").alias("first_day"),
-        F.max("DAY").alias("last_day"),
-    )
     none_money = F.lit(None).cast("decimal(28,2)")
     none_int = F.lit(None).cast("int")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")

@@ -12,8 +12,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.operators import dimensions, facts, households
+from basketlens.operators import cohorts, dimensions, facts, households, promotions, spend
 from basketlens.sources.readers import read_input
 from basketlens.sources.sinks import read_model_table
 
@@ -128,7 +129,7 @@ class RetailModel:
     @cached_property
     def dim_household(self) -> DataFrame:
         return households.build_dim_household(
-            self.fact_transactions, self.hh_demographic, self.campaign_table, self.coupon_redempt
+            self.household_baskets, self.hh_demographic, self.campaign_table, self.coupon_redempt
         )
 
     @cached_property
@@ -136,6 +137,65 @@ class RetailModel:
         """Yearly spend and trend per purchasing household, from the line items alone."""
         return households.build_household_trend(self.fact_transactions)
 
+    # Shared intermediate results and the analytical aggregates.
+    @cached_property
+    def household_baskets(self) -> DataFrame:
+        """Sales, yearly sales, lines and days per (household, basket)."""
+        return households.household_baskets(self.fact_transactions)
+
+    @cached_property
+    def household_totals(self) -> DataFrame:
+        """Net sales of all lines per purchasing household."""
+        return households.household_totals(self.household_baskets)
+
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """Sales, yearly sales and units per product."""
+        return cohorts.product_sales(self.fact_transactions)
+
+    @cached_property
+    def surveyed(self) -> DataFrame:
+        """Purchasing households whose chosen survey row has an age answer."""
+        return self.dim_household.filter("HasDemographics")
+
+    @cached_property
+    def kept_campaigns(self) -> DataFrame:
+        """Campaigns that end within the observation period."""
+        return self.dim_campaign.filter(~F.col("Extends_Past_Observation"))
+
+    @cached_property
+    def household_daily(self) -> DataFrame:
+        """Net spend per (household, day)."""
+        return spend.household_daily_spend(self.fact_transactions)
+
+    @cached_property
+    def household_products(self) -> DataFrame:
+        """Per-year sales, units and lines per (household, product)."""
+        return cohorts.household_product_years(self.fact_transactions)
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        """One row per household with a transaction line."""
+        return self.household_trend.select("household_key")
+
+    @cached_property
+    def agg_commodity_cohort_yoy(self) -> DataFrame:
+        return cohorts.commodity_cohort_yoy(self.household_products, self.dim_product, self.household_trend)
+
+    @cached_property
+    def agg_dept_yoy_by_cohort(self) -> DataFrame:
+        return cohorts.dept_yoy_by_cohort(self.household_products, self.dim_product, self.household_trend)
+
+    @cached_property
+    def agg_household_campaign_lift(self) -> DataFrame:
+        return spend.household_campaign_lift(
+            self.buyers, self.household_daily, self.dim_campaign, self.fact_campaign_received
+        )
+
+    @cached_property
+    def agg_promo_sales_weekly(self) -> DataFrame:
+        return promotions.promo_sales_weekly(self.fact_transactions, self.fact_causal_weekly)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in MODEL_TABLES}
 
@@ -152,3 +212,7 @@ class StoredModel(RetailModel):
     @cached_property
     def household_trend(self) -> DataFrame:
         return self.dim_household.select("household_key", "Spend_Y1", "Spend_Y2", "HH_Trend")
+
+    @cached_property
+    def buyers(self) -> DataFrame:
+        return self.dim_household.select("household_key")

@@ -23,8 +23,8 @@ def dim_product(m: RetailModel) -> DataFrame:
 
 @model_query
 def dim_campaign(m: RetailModel) -> DataFrame:
-    """Campaign dimension with type, duration, weeks and overrun flag."""
-    return m.dim_campaign
+    """Campaign dimension with type, duration, weeks and overrun flag, by start day."""
+    return m.dim_campaign.orderBy("START_DAY", "CAMPAIGN")
 
 
 @model_query
@@ -47,8 +47,8 @@ def fact_transactions(m: RetailModel) -> DataFrame:
 
 @model_query
 def dim_store(m: RetailModel) -> DataFrame:
-    """Every store seen in sales or promotions."""
-    return m.dim_store
+    """Every store seen in sales or promotions, ascending."""
+    return m.dim_store.orderBy("STORE_ID")
 
 
 @model_query
