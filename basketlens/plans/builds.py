@@ -1,12 +1,28 @@
-"""Whole build jobs that write the model, the aggregates and the catalog."""
+"""Whole build jobs that write the model, the aggregates and the catalog.
+
+All three write through ``sources.sinks.write_tables``: each run lands in a
+fresh folder and is published by a manifest only once every table is
+complete, so a stopped run is never read and a rerun replaces the published
+tables as a whole.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.plans.model import RetailModel
+from basketlens.operators import catalog as cat
+from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
-from basketlens.sources.sinks import write_tables
+from basketlens.sources.sinks import published_tables, write_tables
+
+AGGREGATE_TABLES = (
+    "agg_commodity_cohort_yoy",
+    "agg_dept_yoy_by_cohort",
+    "agg_household_campaign_lift",
+    "agg_promo_sales_weekly",
+)
 
 
 def model_dir(spark: SparkSession, root: str) -> str:
@@ -18,9 +34,55 @@ def core_model_build(spark: SparkSession, root: str, out_dir: str | None = None)
     """Raw inputs to the eleven-table dimensional model, written as zstd Parquet.
 
     Every input is read with its declared schema (a missing or mistyped column
-    fails the job). The tables are written as one run and published together,
-    so a rerun after a stop rewrites complete tables. Returns the row count of
-    each written table.
+    fails the job). Returns the row count of each written table.
     """
     m = RetailModel(spark, root)
     return write_tables(spark, m.tables(), out_dir or model_dir(spark, root))
+
+
+def has_published_model(spark: SparkSession, out_dir: str) -> bool:
+    """True when every model table has a published copy under ``out_dir``."""
+    try:
+        names = {r["table_name"] for r in published_tables(spark, out_dir).select("table_name").collect()}
+    except AnalysisException:
+        return False
+    return set(MODEL_TABLES) <= names
+
+
+def _catalog_tables(model_specs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    classified = cat.classify_specs(model_specs)
+    specs = cat.valid_specs(classified)
+    return {name: build(specs) for name, build in cat.CATALOG_BUILDERS.items()}, cat.quarantined_specs(classified)
+
+
+def aux_model_build(
+    spark: SparkSession, root: str, model_out: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The stored model to the four analytical aggregates and the five catalog tables.
+
+    Reads the model published by ``core_model_build`` (building it first only
+    when none is published) instead of recomputing it from the raw files.
+    Returns the row count of each written table.
+    """
+    model_out = model_out or model_dir(spark, root)
+    if not has_published_model(spark, model_out):
+        core_model_build(spark, root, model_out)
+    m = StoredModel(spark, model_out, root)
+    tables = {name: getattr(m, name) for name in AGGREGATE_TABLES}
+    catalog, _ = _catalog_tables(m.model_specs)
+    tables.update(catalog)
+    return write_tables(spark, tables, out_dir or job_dir(spark, root, "aux"))
+
+
+def model_catalog_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every spec document, quarantine the unreadable ones, write the five catalog tables.
+
+    Returns one row per written table; the ``quarantine`` row counts the
+    invalid documents, which are written with their spec_id.
+    """
+    m = RetailModel(spark, root)
+    catalog, quarantine = _catalog_tables(m.model_specs)
+    catalog["quarantine"] = quarantine
+    return write_tables(spark, catalog, out_dir or job_dir(spark, root, "catalog")).select(
+        "table_name", F.col("row_count").cast("long")
+    )
