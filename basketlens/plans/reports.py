@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from basketlens import config
 from basketlens.functions.expressions import floor_div, money_sum, ratio
 from basketlens.operators.cohorts import commodity_trend_sales
+from basketlens.plans import sql_common as sql
 from basketlens.plans.base import model_query
 from basketlens.plans.model import RetailModel
+from basketlens.plans.sql_common import with_ctes
 
 _ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
@@ -475,3 +477,259 @@ def display_share_vs_sales(m: RetailModel) -> DataFrame:
         F.sum("Total_Stores").alias("stores"),
     )
     return t.select("COMMODITY_DESC", "WEEK_NO", "Sales", ratio("on_display", "stores").alias("Display_Share"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw inputs).
+
+_D = "CAST({0} AS DOUBLE) / NULLIF(CAST({1} AS DOUBLE), 0)"
+
+
+def _div(a: str, b: str) -> str:
+    return _D.format(a, b)
+
+
+HEADLINE_KPIS_SQL = with_ctes(sql.FACT_TRANSACTIONS) + f"""
+, t AS (SELECT CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales, CAST(sum(GROSS_SALES) AS DECIMAL(18,2)) AS Gross_Sales,
+               sum(QUANTITY) AS Total_Units, count(DISTINCT BASKET_ID) AS Total_Baskets,
+               count(DISTINCT household_key) AS Active_Households, CAST(sum(TOTAL_DISC) AS DECIMAL(18,2)) AS Total_Discount,
+               CAST(sum(RETAIL_DISC) AS DECIMAL(18,2)) AS Retail_Discount, CAST(sum(COUPON_DISC) AS DECIMAL(18,2)) AS Coupon_Discount
+        FROM fact_transactions)
+SELECT Total_Sales, Gross_Sales, Total_Units, Total_Baskets, Active_Households,
+       {_div('Total_Sales', 'Total_Baskets')} AS Avg_Basket_Value,
+       {_div('Total_Sales', 'Active_Households')} AS Spend_per_Household,
+       Total_Discount, {_div('Gross_Sales - Total_Sales', 'Gross_Sales')} AS Discount_Rate,
+       Retail_Discount, Coupon_Discount,
+       (SELECT count(DISTINCT household_key) FROM campaign_table) AS Households_Reached,
+       (SELECT count(*) FROM coupon_redempt) AS Coupons_Redeemed,
+       (SELECT count(DISTINCT household_key) FROM coupon_redempt) AS Households_Redeeming
+FROM t
+"""
+
+KPIS_SPEND_TRENDS_SQL = with_ctes(sql.HOUSEHOLD_TREND) + f"""
+, t AS (SELECT CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales, count(DISTINCT household_key) AS Active_Households,
+               sum(CASE WHEN DAY BETWEEN 1 AND 365 THEN SALES_VALUE END) AS s1,
+               sum(CASE WHEN DAY BETWEEN 366 AND 730 THEN SALES_VALUE END) AS s2
+        FROM transaction_data)
+SELECT Total_Sales, Active_Households, {_div('coalesce(s2, 0) - s1', 's1')} AS YoY_Growth_Pct,
+       (SELECT count(*) FROM household_trend WHERE HH_Trend = 'Growing') AS HH_Growing,
+       (SELECT count(*) FROM household_trend WHERE HH_Trend = 'Declining') AS HH_Declining
+FROM t
+"""
+
+HOUSEHOLDS_BY_TREND_SQL = with_ctes(sql.HOUSEHOLD_TREND) + """
+SELECT HH_Trend, count(*) AS Households FROM household_trend GROUP BY HH_Trend
+"""
+
+HOUSEHOLD_Y1_VS_Y2_SQL = with_ctes(sql.HOUSEHOLD_TREND) + "SELECT * FROM household_trend"
+
+WEEKLY_SALES_SQL = """
+SELECT CAST((DAY - 1) // 7 + 1 AS INTEGER) AS Week_No, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales,
+       count(DISTINCT household_key) AS Active_Households
+FROM transaction_data GROUP BY 1
+"""
+
+TOP_HOUSEHOLDS_BY_DELTA_SQL = with_ctes(sql.HOUSEHOLD_TREND) + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY Spend_Y2 - Spend_Y1 DESC, household_key) AS INTEGER) AS Rank,
+         household_key, Spend_Y1, Spend_Y2, CAST(Spend_Y2 - Spend_Y1 AS DECIMAL(18,2)) AS Spend_Delta, HH_Trend
+  FROM household_trend) WHERE Rank <= 25
+"""
+
+_REAL_LINES = with_ctes(sql.DIM_PRODUCT) + """
+, real_lines AS (SELECT t.* FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID) WHERE p.Has_Real_Category)
+"""
+
+KPIS_CATEGORIES_SQL = _REAL_LINES + """
+SELECT CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales,
+       CAST(sum(CASE WHEN DAY BETWEEN 1 AND 365 THEN SALES_VALUE END) AS DECIMAL(18,2)) AS Sales_Y1,
+       CAST(sum(CASE WHEN DAY BETWEEN 366 AND 730 THEN SALES_VALUE END) AS DECIMAL(18,2)) AS Sales_Y2
+FROM real_lines
+"""
+
+_COMMODITY_TREND = with_ctes(sql.HOUSEHOLD_TREND, sql.DIM_PRODUCT) + """
+, ct AS (
+  SELECT p.COMMODITY_DESC, h.HH_Trend,
+         sum(CASE WHEN t.DAY BETWEEN 1 AND 365 THEN t.SALES_VALUE END) AS s1,
+         sum(CASE WHEN t.DAY BETWEEN 366 AND 730 THEN t.SALES_VALUE END) AS s2
+  FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID) JOIN household_trend h USING (household_key)
+  WHERE p.Has_Real_Category GROUP BY p.COMMODITY_DESC, h.HH_Trend)
+"""
+
+COMMODITY_TREND_MATRIX_SQL = _COMMODITY_TREND + ", g AS (SELECT COMMODITY_DESC, HH_Trend, " + _div(
+    "coalesce(s2, 0) - s1", "s1"
+) + """ AS v FROM ct)
+SELECT COMMODITY_DESC,
+       max(v) FILTER (WHERE HH_Trend = 'Growing') AS Growing,
+       max(v) FILTER (WHERE HH_Trend = 'Declining') AS Declining,
+       max(v) FILTER (WHERE HH_Trend = 'Flat') AS Flat,
+       max(v) FILTER (WHERE HH_Trend = 'New') AS New,
+       max(v) FILTER (WHERE HH_Trend = 'Lost') AS Lost,
+       max(v) FILTER (WHERE HH_Trend = 'Inactive') AS Inactive
+FROM g GROUP BY COMMODITY_DESC
+"""
+
+
+def _top_commodities_sql(trend: str, direction: str) -> str:
+    return _COMMODITY_TREND + f"""
+, c AS (SELECT COMMODITY_DESC, CAST(coalesce(s1, 0) AS DECIMAL(18,2)) AS Sales_Y1,
+               CAST(coalesce(s2, 0) AS DECIMAL(18,2)) AS Sales_Y2,
+               {_div('coalesce(s2, 0) - coalesce(s1, 0)', 'coalesce(s1, 0)')} AS YoY_Growth_Pct
+        FROM ct WHERE HH_Trend = '{trend}')
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY YoY_Growth_Pct {direction}, COMMODITY_DESC) AS INTEGER) AS Rank,
+         COMMODITY_DESC, Sales_Y1, Sales_Y2, YoY_Growth_Pct
+  FROM c WHERE YoY_Growth_Pct IS NOT NULL) WHERE Rank <= 20
+"""
+
+
+TOP_GROWING_COMMODITIES_SQL = _top_commodities_sql("Growing", "DESC")
+TOP_DECLINING_COMMODITIES_SQL = _top_commodities_sql("Declining", "ASC")
+
+DEPARTMENT_SALES_Y2_SQL = with_ctes(sql.DIM_PRODUCT) + """
+SELECT p.DEPARTMENT, CAST(sum(CASE WHEN t.DAY BETWEEN 366 AND 730 THEN t.SALES_VALUE END) AS DECIMAL(18,2)) AS Sales_Y2
+FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID) WHERE p.Has_Real_Category GROUP BY p.DEPARTMENT
+"""
+
+_SURVEYED_LINES = with_ctes(sql.DIM_HOUSEHOLD) + """
+, sl AS (SELECT t.*, s.INCOME_DESC, s.HH_COMP_DESC, s.AGE_DESC, s.HOUSEHOLD_SIZE_DESC
+         FROM transaction_data t JOIN surveyed s USING (household_key))
+"""
+
+KPIS_DEMOGRAPHICS_SQL = _SURVEYED_LINES + f"""
+, a AS (SELECT count(DISTINCT household_key) AS Active_Households, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales,
+               count(DISTINCT BASKET_ID) AS b FROM sl)
+SELECT Active_Households, Total_Sales, {_div('Total_Sales', 'Active_Households')} AS Spend_per_Household,
+       {_div('Total_Sales', 'b')} AS Avg_Basket_Value FROM a
+"""
+
+SPEND_BY_INCOME_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, a AS (SELECT s.INCOME_DESC, count(*) AS Households, CAST(sum(x.Sales) AS DECIMAL(18,2)) AS Total_Sales
+        FROM surveyed s JOIN hh_sales x USING (household_key) GROUP BY s.INCOME_DESC)
+SELECT INCOME_DESC,
+       CAST(nullif(list_position(['Under 15K', '15-24K', '25-34K', '35-49K', '50-74K', '75-99K', '100-124K', '125-149K',
+                                  '150-174K', '175-199K', '200-249K', '250K+'], INCOME_DESC), 0) AS INTEGER) AS Bracket_Order,
+       Households, Total_Sales, {_div('Total_Sales', 'Households')} AS Spend_per_Household,
+       Households < 10 AS Small_Sample
+FROM a
+"""
+
+BASKET_BY_COMPOSITION_SQL = _SURVEYED_LINES + f"""
+, a AS (SELECT HH_COMP_DESC, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales, count(DISTINCT BASKET_ID) AS Baskets
+        FROM sl GROUP BY HH_COMP_DESC)
+SELECT *, {_div('Total_Sales', 'Baskets')} AS Avg_Basket_Value FROM a
+"""
+
+SPEND_BY_AGE_SQL = _SURVEYED_LINES + f"""
+, a AS (SELECT AGE_DESC, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales,
+               count(DISTINCT household_key) AS Active_Households FROM sl GROUP BY AGE_DESC)
+SELECT *, {_div('Total_Sales', 'Active_Households')} AS Spend_per_Household FROM a
+"""
+
+_SURVEYED_DEPT = _SURVEYED_LINES + "," + sql.DIM_PRODUCT.strip("\n") + """
+, sd AS (SELECT sl.*, p.DEPARTMENT FROM sl LEFT JOIN dim_product p USING (PRODUCT_ID))
+"""
+
+DEPARTMENT_SHARE_BY_INCOME_SQL = _SURVEYED_DEPT + f"""
+, a AS (SELECT INCOME_DESC, DEPARTMENT, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Sales FROM sd GROUP BY 1, 2)
+SELECT INCOME_DESC, DEPARTMENT, Sales, {_div('Sales', 'sum(Sales) OVER (PARTITION BY INCOME_DESC)')} AS Share FROM a
+"""
+
+SALES_DECOMPOSITION_SQL = _SURVEYED_DEPT + """
+SELECT CAST(4 - (grouping(INCOME_DESC) + grouping(HH_COMP_DESC) + grouping(AGE_DESC) + grouping(DEPARTMENT)) AS INTEGER)
+         AS Level, INCOME_DESC, HH_COMP_DESC, AGE_DESC, DEPARTMENT, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales
+FROM sd GROUP BY ROLLUP (INCOME_DESC, HH_COMP_DESC, AGE_DESC, DEPARTMENT)
+"""
+
+_EXPOSED = """
+, kept AS (SELECT CAMPAIGN, DESCRIPTION FROM campaign_desc WHERE END_DAY <= 711),
+exposed AS (SELECT DISTINCT household_key FROM campaign_table WHERE CAMPAIGN IN (SELECT CAMPAIGN FROM kept))
+"""
+
+KPIS_MARKETING_SQL = with_ctes(sql.DIM_HOUSEHOLD) + _EXPOSED + f"""
+, s AS (SELECT CAST(sum(SALES_VALUE) FILTER (WHERE household_key IN (SELECT household_key FROM exposed)) AS DECIMAL(18,2)) AS se,
+               CAST(sum(SALES_VALUE) FILTER (WHERE household_key NOT IN (SELECT household_key FROM exposed)) AS DECIMAL(18,2)) AS su
+        FROM transaction_data),
+n AS (SELECT count(*) FILTER (WHERE ReceivedAnyCampaign) AS e, count(*) FILTER (WHERE NOT ReceivedAnyCampaign) AS u
+      FROM dim_household),
+r AS (SELECT count(DISTINCT household_key) AS hr FROM coupon_redempt WHERE CAMPAIGN IN (SELECT CAMPAIGN FROM kept))
+SELECT se AS Sales_Exposed, su AS Sales_Unexposed,
+       ({_div('se', 'e')} - {_div('su', 'u')}) / nullif({_div('su', 'u')}, 0) AS Marketing_Lift_Pct,
+       hr AS Households_Redeeming, {_div('hr', 'e')} AS Redemption_Rate
+FROM s, n, r
+"""
+
+SPEND_BY_EXPOSURE_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, a AS (SELECT h.ReceivedAnyCampaign, CAST(sum(x.Sales) AS DECIMAL(18,2)) AS Total_Sales, count(*) AS Active_Households
+        FROM dim_household h JOIN hh_sales x USING (household_key) GROUP BY 1)
+SELECT *, {_div('Total_Sales', 'Active_Households')} AS Spend_per_Household FROM a
+"""
+
+SALES_BY_CAMPAIGN_TYPE_SQL = with_ctes(sql.DIM_HOUSEHOLD) + _EXPOSED + f"""
+, th AS (SELECT DISTINCT k.DESCRIPTION AS CAMPAIGN_TYPE, c.household_key FROM campaign_table c JOIN kept k USING (CAMPAIGN)),
+a AS (SELECT th.CAMPAIGN_TYPE, count(*) AS n, CAST(sum(x.Sales) AS DECIMAL(18,2)) AS s
+      FROM th JOIN hh_sales x USING (household_key) GROUP BY 1)
+SELECT t.CAMPAIGN_TYPE, coalesce(a.n, 0) AS Exposed_Households, a.s AS Sales_Exposed,
+       {_div('a.s', 'a.n')} AS Sales_per_Exposed_Household
+FROM (SELECT DISTINCT DESCRIPTION AS CAMPAIGN_TYPE FROM kept) t LEFT JOIN a USING (CAMPAIGN_TYPE)
+"""
+
+WEEKLY_SALES_BY_EXPOSURE_SQL = "WITH " + _EXPOSED.strip().lstrip(",") + """
+SELECT CAST((DAY - 1) // 7 + 1 AS INTEGER) AS Week_No,
+       CAST(sum(SALES_VALUE) FILTER (WHERE household_key IN (SELECT household_key FROM exposed)) AS DECIMAL(18,2)) AS Sales_Exposed,
+       CAST(sum(SALES_VALUE) FILTER (WHERE household_key NOT IN (SELECT household_key FROM exposed)) AS DECIMAL(18,2)) AS Sales_Unexposed
+FROM transaction_data GROUP BY 1
+"""
+
+MARKETING_FUNNEL_SQL = with_ctes(sql.DIM_HOUSEHOLD) + """
+SELECT 1 AS Stage_Order, 'All households' AS Stage, count(*) AS Households FROM dim_household
+UNION ALL SELECT 2, 'Reached', count(*) FILTER (WHERE ReceivedAnyCampaign) FROM dim_household
+UNION ALL SELECT 3, 'Redeemed', count(*) FILTER (WHERE RedeemedAnyCoupon) FROM dim_household
+"""
+
+CAMPAIGN_METRICS_SQL = with_ctes(sql.DIM_HOUSEHOLD, sql.DIM_CAMPAIGN) + """
+, r AS (SELECT CAMPAIGN, count(*) AS n FROM coupon_redempt GROUP BY 1),
+s AS (SELECT c.CAMPAIGN, CAST(sum(x.Sales) AS DECIMAL(18,2)) AS s
+      FROM (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table) c JOIN hh_sales x USING (household_key) GROUP BY 1)
+SELECT d.CAMPAIGN, d.CAMPAIGN_TYPE, d.START_DAY, d.Duration_Days, coalesce(r.n, 0) AS Coupons_Redeemed, s.s AS Sales_Exposed
+FROM dim_campaign d LEFT JOIN r USING (CAMPAIGN) LEFT JOIN s USING (CAMPAIGN) WHERE NOT d.Extends_Past_Observation
+"""
+
+KPIS_PROMOTIONS_SQL = with_ctes(sql.DIM_PRODUCT, sql.FACT_CAUSAL_WEEKLY) + """
+, rp AS (SELECT PRODUCT_ID FROM dim_product WHERE Has_Real_Category)
+SELECT (SELECT count(*) FROM fact_causal_weekly WHERE OnDisplay_AnyStore AND PRODUCT_ID IN (SELECT PRODUCT_ID FROM rp))
+         AS Weeks_On_Display,
+       (SELECT count(*) FROM fact_causal_weekly WHERE InMailer_AnyStore AND PRODUCT_ID IN (SELECT PRODUCT_ID FROM rp))
+         AS Weeks_In_Mailer,
+       (SELECT CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) FROM transaction_data WHERE PRODUCT_ID IN (SELECT PRODUCT_ID FROM rp))
+         AS Total_Sales
+"""
+
+_REAL_PROMO = with_ctes(sql.DIM_PRODUCT, sql.AGG_PROMO_SALES_WEEKLY) + """
+, rw AS (SELECT a.*, p.DEPARTMENT, p.COMMODITY_DESC FROM agg_promo_sales_weekly a JOIN dim_product p USING (PRODUCT_ID)
+         WHERE p.Has_Real_Category)
+"""
+
+
+def _sales_by_flag_sql(flag: str) -> str:
+    return _REAL_PROMO + f"""
+, a AS (SELECT {flag}, CAST(sum(Sales) AS DECIMAL(18,2)) AS Sales, sum(Units) AS Units, count(*) AS Product_Weeks
+        FROM rw GROUP BY 1)
+SELECT *, {_div('Sales', 'Product_Weeks')} AS Sales_per_Product_Week FROM a
+"""
+
+
+SALES_BY_DISPLAY_SQL = _sales_by_flag_sql("OnDisplay_AnyStore")
+SALES_BY_MAILER_SQL = _sales_by_flag_sql("InMailer_AnyStore")
+
+DISPLAY_EFFECT_BY_DEPARTMENT_SQL = _REAL_PROMO + """
+SELECT DEPARTMENT, CAST(sum(Sales) FILTER (WHERE OnDisplay_AnyStore) AS DECIMAL(18,2)) AS Sales_On_Display,
+       CAST(sum(Sales) FILTER (WHERE NOT OnDisplay_AnyStore) AS DECIMAL(18,2)) AS Sales_Off_Display
+FROM rw GROUP BY 1
+"""
+
+DISPLAY_SHARE_VS_SALES_SQL = _REAL_PROMO + f"""
+SELECT COMMODITY_DESC, WEEK_NO, CAST(sum(Sales) AS DECIMAL(18,2)) AS Sales,
+       {_div('sum(Stores_OnDisplay)', 'sum(Total_Stores)')} AS Display_Share
+FROM rw GROUP BY 1, 2
+"""
