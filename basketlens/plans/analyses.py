@@ -15,9 +15,12 @@ from basketlens.functions.expressions import floor_div, money_sum, ratio
 from basketlens.operators import spend
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.operators.dimensions import calendar_columns
+from basketlens.plans import sql_common as sql
+from basketlens.plans.aggregates import AGG_HOUSEHOLD_CAMPAIGN_LIFT_SQL
 from basketlens.plans.base import model_query
 from basketlens.plans.model import RetailModel
 from basketlens.plans.reports import _ranked, _share_within, _surveyed_baskets, _surveyed_department_sales
+from basketlens.plans.sql_common import with_ctes
 
 _ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
@@ -528,3 +531,225 @@ def basket_rollup(m: RetailModel) -> DataFrame:
         money_sum("GROSS_SALES").alias("Gross_Sales"),
         money_sum("TOTAL_DISC").alias("Total_Disc"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw inputs).
+
+
+def _div(a: str, b: str) -> str:
+    return f"CAST({a} AS DOUBLE) / NULLIF(CAST({b} AS DOUBLE), 0)"
+
+
+TREND_COHORT_PROFILE_SQL = with_ctes(sql.HOUSEHOLD_TREND) + f"""
+, labels AS (SELECT unnest(['Growing', 'Declining', 'Flat', 'New', 'Lost', 'Inactive']) AS HH_Trend),
+a AS (SELECT HH_Trend, count(*) AS n, sum(Spend_Y1) AS y1, sum(Spend_Y2) AS y2 FROM household_trend GROUP BY 1)
+SELECT l.HH_Trend, coalesce(a.n, 0) AS Households,
+       {_div('coalesce(a.n, 0)', '(SELECT count(*) FROM household_trend)')} AS Share,
+       {_div('a.y1', 'a.n')} AS Mean_Spend_Y1, {_div('a.y2', 'a.n')} AS Mean_Spend_Y2
+FROM labels l LEFT JOIN a USING (HH_Trend)
+"""
+
+TREND_BY_DEMOGRAPHICS_SQL = with_ctes(sql.DIM_HOUSEHOLD) + """
+, long AS (UNPIVOT (SELECT household_key, HH_Trend, AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC,
+                           HH_COMP_DESC, HOUSEHOLD_SIZE_DESC, KID_CATEGORY_DESC FROM surveyed)
+           ON AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC, HH_COMP_DESC, HOUSEHOLD_SIZE_DESC,
+              KID_CATEGORY_DESC INTO NAME Attribute VALUE Value)
+SELECT Attribute, Value, HH_Trend, count(*) AS Households FROM long GROUP BY 1, 2, 3
+"""
+
+COHORT_SIZES_OVER_TIME_SQL = with_ctes(sql.HOUSEHOLD_TREND) + """
+SELECT CAST((t.DAY - 1) // 7 + 1 AS INTEGER) AS Week_No, h.HH_Trend, count(DISTINCT t.household_key) AS Active_Households
+FROM transaction_data t JOIN household_trend h USING (household_key) GROUP BY 1, 2
+"""
+
+CATEGORY_WINNERS_LOSERS_SQL = with_ctes(sql.AGG_COMMODITY_COHORT_YOY) + """
+, c AS (SELECT HH_Trend, COMMODITY_DESC, CAST(sum(Sales_Y1) AS DECIMAL(18,2)) AS Sales_Y1,
+               CAST(sum(Sales_Y2) AS DECIMAL(18,2)) AS Sales_Y2, CAST(sum(Sales_Y2) - sum(Sales_Y1) AS DECIMAL(18,2)) AS Sales_Delta
+        FROM agg_commodity_cohort_yoy WHERE HH_Trend IN ('Growing', 'Declining') GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY HH_Trend ORDER BY
+               CASE WHEN HH_Trend = 'Growing' THEN -Sales_Delta ELSE Sales_Delta END, COMMODITY_DESC) AS INTEGER) AS Rank
+      FROM c WHERE Sales_Y1 >= 5000.00)
+SELECT HH_Trend, Rank, COMMODITY_DESC, Sales_Y1, Sales_Y2, Sales_Delta FROM r WHERE Rank <= 5
+"""
+
+DEMOGRAPHIC_DISTRIBUTIONS_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, long AS (UNPIVOT (SELECT household_key, AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC,
+                           HH_COMP_DESC, HOUSEHOLD_SIZE_DESC, KID_CATEGORY_DESC FROM surveyed)
+           ON AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC, HH_COMP_DESC, HOUSEHOLD_SIZE_DESC,
+              KID_CATEGORY_DESC INTO NAME Attribute VALUE Value)
+SELECT 'HasDemographics' AS Attribute, CASE WHEN HasDemographics THEN 'true' ELSE 'false' END AS Value,
+       count(*) AS Households, {_div('count(*)', '(SELECT count(*) FROM dim_household)')} AS Share
+FROM dim_household GROUP BY 1, 2
+UNION ALL
+SELECT Attribute, Value, count(*), {_div('count(*)', '(SELECT count(*) FROM surveyed)')} FROM long GROUP BY 1, 2
+"""
+
+BASKET_BY_HOUSEHOLD_SIZE_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, a AS (SELECT s.HOUSEHOLD_SIZE_DESC, count(DISTINCT t.household_key) AS Households, count(DISTINCT t.BASKET_ID) AS Baskets,
+               CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Total_Sales
+        FROM transaction_data t JOIN surveyed s USING (household_key) GROUP BY 1)
+SELECT *, {_div('Total_Sales', 'Baskets')} AS Avg_Basket_Value FROM a
+"""
+
+DEPARTMENT_MIX_BY_COMPOSITION_SQL = with_ctes(sql.DIM_HOUSEHOLD, sql.DIM_PRODUCT) + f"""
+, a AS (SELECT s.HH_COMP_DESC, p.DEPARTMENT, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Sales
+        FROM transaction_data t JOIN surveyed s USING (household_key) LEFT JOIN dim_product p USING (PRODUCT_ID) GROUP BY 1, 2)
+SELECT *, {_div('Sales', 'sum(Sales) OVER (PARTITION BY HH_COMP_DESC)')} AS Share FROM a
+"""
+
+EXPOSURE_COMPARISON_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, g AS (SELECT ReceivedAnyCampaign, count(*) AS Households, {_div('sum(Spend_Y1)', 'count(*)')} AS Mean_Spend_Y1,
+               {_div('sum(Spend_Y2)', 'count(*)')} AS Mean_Spend_Y2, {_div('sum(Spend_Total)', 'count(*)')} AS Mean_Spend_Total,
+               {_div('sum(Basket_Count)', 'count(*)')} AS Mean_Baskets
+        FROM dim_household GROUP BY 1)
+SELECT ReceivedAnyCampaign, Households, {_div('Households', 'sum(Households) OVER ()')} AS Reach_Share,
+       Mean_Spend_Y1, Mean_Spend_Y2, Mean_Spend_Total, Mean_Baskets,
+       (SELECT max(Mean_Spend_Total) FROM g WHERE ReceivedAnyCampaign)
+         / nullif((SELECT max(Mean_Spend_Total) FROM g WHERE NOT ReceivedAnyCampaign), 0) AS Spend_Ratio
+FROM g
+"""
+
+DIFF_IN_DIFF_SQL = """
+WITH l AS (""" + AGG_HOUSEHOLD_CAMPAIGN_LIFT_SQL.strip() + f"""),
+c AS (SELECT * FROM l WHERE Has_Complete_Post_Window),
+e AS (SELECT count(*) AS n, avg(CAST(Pre_Spend AS DOUBLE)) AS pre, avg(CAST(Post_Spend AS DOUBLE)) AS post,
+             avg(CAST(Spend_Delta AS DOUBLE)) AS d FROM c WHERE Exposed),
+k AS (SELECT count(*) AS n, avg(CAST(Pre_Spend AS DOUBLE)) AS pre, avg(CAST(Post_Spend AS DOUBLE)) AS post,
+             avg(CAST(Spend_Delta AS DOUBLE)) AS d FROM c WHERE NOT Exposed)
+SELECT e.n AS Exposed_Pairs, k.n AS Control_Pairs, e.pre AS Exposed_Mean_Pre, e.post AS Exposed_Mean_Post,
+       e.d AS Exposed_Mean_Delta, k.pre AS Control_Mean_Pre, k.post AS Control_Mean_Post, k.d AS Control_Mean_Delta,
+       e.d - k.d AS Diff_In_Diff
+FROM e, k
+"""
+
+LIFT_BY_CAMPAIGN_TYPE_SQL = f"""
+WITH h AS (SELECT DISTINCT household_key FROM transaction_data),
+q AS (SELECT * FROM campaign_desc WHERE START_DAY + 27 <= 711),
+x AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table),
+g AS (SELECT h.household_key, q.CAMPAIGN, q.DESCRIPTION AS CAMPAIGN_TYPE, q.START_DAY AS s,
+             x.CAMPAIGN IS NOT NULL AS exposed
+      FROM h CROSS JOIN q LEFT JOIN x ON x.household_key = h.household_key AND x.CAMPAIGN = q.CAMPAIGN),
+sp AS (SELECT g.CAMPAIGN_TYPE, g.exposed,
+              coalesce(sum(CASE WHEN t.DAY BETWEEN greatest(1, g.s - 28) AND g.s - 1 THEN t.SALES_VALUE END), 0) AS pre,
+              coalesce(sum(CASE WHEN t.DAY BETWEEN g.s AND g.s + 27 THEN t.SALES_VALUE END), 0) AS post
+       FROM g LEFT JOIN transaction_data t ON t.household_key = g.household_key
+            AND t.DAY BETWEEN greatest(1, g.s - 28) AND g.s + 27
+       GROUP BY g.household_key, g.CAMPAIGN, g.CAMPAIGN_TYPE, g.exposed),
+a AS (SELECT CAMPAIGN_TYPE,
+             CAST(sum(pre) FILTER (WHERE exposed) AS DECIMAL(18,2)) AS Exposed_Pre,
+             CAST(sum(post) FILTER (WHERE exposed) AS DECIMAL(18,2)) AS Exposed_Post,
+             CAST(sum(pre) FILTER (WHERE NOT exposed) AS DECIMAL(18,2)) AS Control_Pre,
+             CAST(sum(post) FILTER (WHERE NOT exposed) AS DECIMAL(18,2)) AS Control_Post
+      FROM sp GROUP BY 1)
+SELECT a.CAMPAIGN_TYPE, (SELECT count(*) FROM q WHERE q.DESCRIPTION = a.CAMPAIGN_TYPE) AS Campaigns,
+       Exposed_Pre, Exposed_Post, Control_Pre, Control_Post,
+       {_div('Exposed_Post - Exposed_Pre', 'Exposed_Pre')} AS Exposed_Lift,
+       {_div('Control_Post - Control_Pre', 'Control_Pre')} AS Control_Lift,
+       {_div('Exposed_Post - Exposed_Pre', 'Exposed_Pre')} - {_div('Control_Post - Control_Pre', 'Control_Pre')} AS Lift_Gap
+FROM a
+"""
+
+COUPON_FUNNEL_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
+, rc AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table),
+rd AS (SELECT DISTINCT household_key, CAMPAIGN FROM coupon_redempt),
+j AS (SELECT rc.CAMPAIGN, rd.household_key IS NOT NULL AS red, coalesce(x.Sales, 0) AS sp
+      FROM rc LEFT JOIN rd USING (household_key, CAMPAIGN) LEFT JOIN hh_sales x USING (household_key)),
+a AS (SELECT CAMPAIGN, count(*) AS n, count(*) FILTER (WHERE red) AS r,
+             sum(sp) FILTER (WHERE red) AS rs, sum(sp) FILTER (WHERE NOT red) AS ns FROM j GROUP BY 1)
+SELECT c.CAMPAIGN, coalesce(a.n, 0) AS Recipients,
+       CASE WHEN c.CAMPAIGN IN (SELECT CAMPAIGN FROM coupon) THEN coalesce(a.n, 0) ELSE 0 END AS Offered,
+       coalesce(a.r, 0) AS Redeemers, {_div('a.rs', 'a.r')} AS Redeemer_Mean_Spend,
+       {_div('a.ns', 'a.n - a.r')} AS Non_Redeemer_Mean_Spend
+FROM campaign_desc c LEFT JOIN a USING (CAMPAIGN)
+"""
+
+CAMPAIGN_PERIOD_SALES_SQL = """
+SELECT c.CAMPAIGN, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Period_Sales,
+       count(DISTINCT t.household_key) AS Period_Households, least(c.END_DAY, 711) - c.START_DAY + 1 AS Days_Observed
+FROM campaign_desc c LEFT JOIN transaction_data t ON t.DAY BETWEEN c.START_DAY AND c.END_DAY
+GROUP BY c.CAMPAIGN, c.START_DAY, c.END_DAY
+"""
+
+CAMPAIGN_PORTFOLIO_SQL = """
+SELECT DESCRIPTION AS CAMPAIGN_TYPE, count(*) AS Campaigns, min(START_DAY) AS Earliest_Start, max(END_DAY) AS Latest_End,
+       min(END_DAY - START_DAY) AS Min_Duration, max(END_DAY - START_DAY) AS Max_Duration,
+       count(*) FILTER (WHERE END_DAY > 711) AS Overrunning
+FROM campaign_desc GROUP BY ROLLUP (DESCRIPTION)
+"""
+
+DEPARTMENT_CONCENTRATION_SQL = with_ctes(sql.DIM_PRODUCT) + f"""
+, a AS (SELECT p.DEPARTMENT, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Sales
+        FROM transaction_data t LEFT JOIN dim_product p USING (PRODUCT_ID) GROUP BY 1)
+SELECT DEPARTMENT, Sales, CAST(row_number() OVER (ORDER BY Sales DESC, DEPARTMENT ASC NULLS LAST) AS INTEGER) AS Rank,
+       {_div('Sales', 'sum(Sales) OVER ()')} AS Share,
+       {_div('sum(Sales) OVER (ORDER BY Sales DESC, DEPARTMENT ASC NULLS LAST ROWS UNBOUNDED PRECEDING)', 'sum(Sales) OVER ()')}
+         AS Cumulative_Share
+FROM a
+"""
+
+TOP_COMMODITIES_SQL = with_ctes(sql.DIM_PRODUCT) + """
+, a AS (SELECT p.COMMODITY_DESC, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Sales, sum(t.QUANTITY) AS Units
+        FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID) GROUP BY 1)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY Sales DESC, COMMODITY_DESC) AS INTEGER) AS Rank, COMMODITY_DESC,
+                      Sales, Units FROM a) WHERE Rank <= 10
+"""
+
+PRODUCT_CATALOG_PROFILE_SQL = with_ctes(sql.DIM_PRODUCT) + f"""
+SELECT count(*) AS Products, count(DISTINCT DEPARTMENT) AS Departments, count(DISTINCT COMMODITY_DESC) AS Commodities,
+       count(DISTINCT SUB_COMMODITY_DESC) AS Sub_Commodities, count(DISTINCT MANUFACTURER) AS Manufacturers,
+       {_div('count(*) FILTER (WHERE Is_Private_Brand)', 'count(*)')} AS Private_Share
+FROM dim_product
+"""
+
+PRIVATE_LABEL_PENETRATION_SQL = with_ctes(sql.DIM_PRODUCT) + f"""
+, a AS (SELECT p.DEPARTMENT, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Sales,
+               CAST(coalesce(sum(t.SALES_VALUE) FILTER (WHERE p.Is_Private_Brand), 0) AS DECIMAL(18,2)) AS Private_Sales
+        FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID) GROUP BY 1)
+SELECT *, {_div('Private_Sales', 'Sales')} AS Private_Share FROM a
+"""
+
+PROMOTION_FOOTPRINT_SQL = """
+WITH k AS (SELECT 'display' AS Kind, display AS Code, PRODUCT_ID, WEEK_NO FROM causal_data
+           UNION ALL SELECT 'mailer', mailer, PRODUCT_ID, WEEK_NO FROM causal_data)
+SELECT Kind, Code, count(*) AS Rows, count(DISTINCT (PRODUCT_ID, WEEK_NO)) AS Product_Weeks FROM k GROUP BY 1, 2
+"""
+
+SALES_BY_HOUR_SQL = """
+SELECT CAST(TRANS_TIME // 100 AS INTEGER) AS TRANS_HOUR, count(*) AS Lines, count(DISTINCT BASKET_ID) AS Baskets,
+       CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Sales
+FROM transaction_data GROUP BY 1
+"""
+
+BASKET_ROLLUP_SQL = with_ctes(sql.FACT_TRANSACTIONS) + """
+SELECT BASKET_ID, min(household_key) AS household_key, min(DAY) AS DAY, min(STORE_ID) AS STORE_ID, count(*) AS Lines,
+       sum(QUANTITY) AS Units, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Sales,
+       CAST(sum(GROSS_SALES) AS DECIMAL(18,2)) AS Gross_Sales, CAST(sum(TOTAL_DISC) AS DECIMAL(18,2)) AS Total_Disc
+FROM fact_transactions GROUP BY 1
+"""
+
+CATEGORY_ROLLUP_SQL = with_ctes(sql.DIM_PRODUCT) + """
+SELECT CAST(3 - (grouping(DEPARTMENT) + grouping(COMMODITY_DESC) + grouping(SUB_COMMODITY_DESC)) AS INTEGER) AS Level,
+       DEPARTMENT, COMMODITY_DESC, SUB_COMMODITY_DESC, CAST(sum(t.SALES_VALUE) AS DECIMAL(18,2)) AS Sales,
+       sum(t.QUANTITY) AS Units, count(DISTINCT t.BASKET_ID) AS Baskets, count(DISTINCT t.household_key) AS Households
+FROM transaction_data t JOIN dim_product p USING (PRODUCT_ID)
+GROUP BY ROLLUP (DEPARTMENT, COMMODITY_DESC, SUB_COMMODITY_DESC)
+"""
+
+CALENDAR_ROLLUP_SQL = """
+WITH d AS (SELECT CAST((DAY - 1) // 365 + 1 AS INTEGER) AS Year_Idx, CAST((DAY - 1) // 91 + 1 AS INTEGER) AS Quarter_Idx,
+                  CAST((DAY - 1) // 30 + 1 AS INTEGER) AS Month_Idx, CAST((DAY - 1) // 7 + 1 AS INTEGER) AS Week_No,
+                  DAY AS Day_Idx, BASKET_ID, household_key, SALES_VALUE FROM transaction_data)
+SELECT CAST(5 - (grouping(Year_Idx) + grouping(Quarter_Idx) + grouping(Month_Idx) + grouping(Week_No) + grouping(Day_Idx))
+            AS INTEGER) AS Level, Year_Idx, Quarter_Idx, Month_Idx, Week_No, Day_Idx,
+       CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Sales, count(DISTINCT BASKET_ID) AS Baskets,
+       count(DISTINCT household_key) AS Households
+FROM d GROUP BY ROLLUP (Year_Idx, Quarter_Idx, Month_Idx, Week_No, Day_Idx)
+"""
+
+COUPON_ELIGIBLE_PRODUCTS_SQL = """
+WITH c AS (SELECT PRODUCT_ID, count(DISTINCT COUPON_UPC) AS Coupons FROM coupon
+           WHERE COUPON_UPC IN (SELECT COUPON_UPC FROM coupon_redempt) GROUP BY 1),
+s AS (SELECT PRODUCT_ID, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Sales FROM transaction_data GROUP BY 1)
+SELECT c.PRODUCT_ID, c.Coupons, s.Sales FROM c LEFT JOIN s USING (PRODUCT_ID)
+"""
