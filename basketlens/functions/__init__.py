@@ -9,6 +9,7 @@ from basketlens.functions.expressions import (
     ratio,
     trend_label,
     year_of_day,
+    zero_money,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "ratio",
     "trend_label",
     "year_of_day",
+    "zero_money",
 ]

@@ -80,3 +80,8 @@ def trend_label(y1: str | Column, y2: str | Column) -> Column:
 def promoted(code: str | Column) -> Column:
     """A promotion code means promoted unless it is exactly ``0``; null reads as ``""``."""
     return F.coalesce(col(code), F.lit("")) != F.lit("0")
+
+
+def zero_money() -> Column:
+    """The money value 0.00."""
+    return F.lit(0).cast(config.MONEY_TYPE)

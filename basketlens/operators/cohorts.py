@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import day_in_year, money_sum, ratio
+from basketlens.functions.expressions import day_in_year, money_sum, ratio, zero_money
 
-_ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
 
 def household_product_years(transactions: DataFrame) -> DataFrame:
@@ -76,8 +75,8 @@ def commodity_cohort_yoy(household_products: DataFrame, dim_product: DataFrame,
     out = per_household.groupBy(*cell).agg(
         F.count_if("in_y1").alias("Households_Y1"),
         F.count_if("in_y2").alias("Households_Y2"),
-        F.coalesce(money_sum("s1"), _ZERO).alias("Sales_Y1"),
-        F.coalesce(money_sum("s2"), _ZERO).alias("Sales_Y2"),
+        F.coalesce(money_sum("s1"), zero_money()).alias("Sales_Y1"),
+        F.coalesce(money_sum("s2"), zero_money()).alias("Sales_Y2"),
         F.coalesce(F.sum("u1"), F.lit(0).cast("long")).alias("Units_Y1"),
         F.coalesce(F.sum("u2"), F.lit(0).cast("long")).alias("Units_Y2"),
     )
@@ -101,8 +100,8 @@ def dept_yoy_by_cohort(household_products: DataFrame, dim_product: DataFrame, tr
         .join(trends.select("household_key", "HH_Trend"), "household_key")
         .groupBy("DEPARTMENT", "HH_Trend")
         .agg(
-            F.coalesce(money_sum("sales_y1"), _ZERO).alias("Sales_Y1"),
-            F.coalesce(money_sum("sales_y2"), _ZERO).alias("Sales_Y2"),
+            F.coalesce(money_sum("sales_y1"), zero_money()).alias("Sales_Y1"),
+            F.coalesce(money_sum("sales_y2"), zero_money()).alias("Sales_Y2"),
         )
     )
     return _with_delta(out).select("DEPARTMENT", "HH_Trend", "Sales_Y1", "Sales_Y2", "Sales_Delta", "Sales_Delta_Pct")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import day_in_year, ratio, trend_label
+from basketlens.functions.expressions import day_in_year, ratio, trend_label, zero_money
 
-_ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
 
 def yearly_spend_columns() -> list[F.Column]:
     """Aggregates giving a household's net spend in year 1 and year 2 (0 when none)."""
     return [
-        F.coalesce(F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))), _ZERO).cast(config.MONEY_TYPE).alias("Spend_Y1"),
-        F.coalesce(F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))), _ZERO).cast(config.MONEY_TYPE).alias("Spend_Y2"),
+        F.coalesce(F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y1"),
+        F.coalesce(F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y2"),
     ]
 
 
@@ -119,8 +118,8 @@ def build_dim_household(
     per_household = (
         records.groupBy("household_key")
         .agg(
-            F.coalesce(F.sum("y1"), _ZERO).cast(config.MONEY_TYPE).alias("Spend_Y1"),
-            F.coalesce(F.sum("y2"), _ZERO).cast(config.MONEY_TYPE).alias("Spend_Y2"),
+            F.coalesce(F.sum("y1"), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y1"),
+            F.coalesce(F.sum("y2"), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y2"),
             F.sum("basket").alias("Basket_Count"),
             F.sum("campaign").alias("Campaign_Count"),
             F.sum("redemption").alias("Redemption_Count"),

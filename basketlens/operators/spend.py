@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import money_sum
+from basketlens.functions.expressions import money_sum, zero_money
 
-_ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
 
 def household_daily_spend(transactions: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def spend_asof(daily: DataFrame, probes: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        rows.withColumn("Cum_Spend", F.coalesce(F.sum("spend").over(upto), _ZERO).cast(config.MONEY_TYPE))
+        rows.withColumn("Cum_Spend", F.coalesce(F.sum("spend").over(upto), zero_money()).cast(config.MONEY_TYPE))
         .filter(F.col("is_probe"))
         .select("household_key", "DAY", "Cum_Spend")
     )
@@ -141,8 +140,8 @@ def household_campaign_lift(
         .unionByName(exposure)
         .groupBy("household_key", "CAMPAIGN")
         .agg(
-            F.coalesce(F.sum("pre"), _ZERO).cast(config.MONEY_TYPE).alias("Pre_Spend"),
-            F.coalesce(F.sum("post"), _ZERO).cast(config.MONEY_TYPE).alias("Post_Spend"),
+            F.coalesce(F.sum("pre"), zero_money()).cast(config.MONEY_TYPE).alias("Pre_Spend"),
+            F.coalesce(F.sum("post"), zero_money()).cast(config.MONEY_TYPE).alias("Post_Spend"),
             F.bool_or("exposed").alias("Exposed"),
             F.bool_or("in_grid").alias("in_grid"),
         )
@@ -212,10 +211,10 @@ def campaign_arm_totals(
             "CAMPAIGN",
             F.coalesce("Exposed_Pairs", F.lit(0).cast("long")).alias("Exposed_Pairs"),
             (n_households - F.coalesce("Exposed_Pairs", F.lit(0).cast("long"))).alias("Control_Pairs"),
-            F.coalesce("exp_pre", _ZERO).alias("exp_pre"),
-            F.coalesce("exp_post", _ZERO).alias("exp_post"),
-            F.coalesce("all_pre", _ZERO).alias("all_pre"),
-            F.coalesce("all_post", _ZERO).alias("all_post"),
+            F.coalesce("exp_pre", zero_money()).alias("exp_pre"),
+            F.coalesce("exp_post", zero_money()).alias("exp_post"),
+            F.coalesce("all_pre", zero_money()).alias("all_pre"),
+            F.coalesce("all_post", zero_money()).alias("all_post"),
         )
     )
 

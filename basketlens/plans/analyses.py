@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import floor_div, money_sum, ratio
+from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_money
 from basketlens.operators import spend
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.operators.dimensions import calendar_columns
@@ -22,7 +22,6 @@ from basketlens.plans.model import RetailModel
 from basketlens.plans.reports import _ranked, _share_within, _surveyed_baskets, _surveyed_department_sales
 from basketlens.plans.sql_common import with_ctes
 
-_ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
 
 def _labels(m: RetailModel, column: str, values) -> DataFrame:
@@ -264,7 +263,7 @@ def coupon_funnel(m: RetailModel) -> DataFrame:
     recipients = (
         m.fact_campaign_received.join(redeemers, ["household_key", "CAMPAIGN"], "left")
         .join(m.household_totals.select("household_key", "Sales"), "household_key", "left")
-        .withColumn("spend", F.coalesce("Sales", _ZERO))
+        .withColumn("spend", F.coalesce("Sales", zero_money()))
         .withColumn("redeemed", F.coalesce("redeemed", F.lit(False)))
     )
     per_campaign = recipients.groupBy("CAMPAIGN").agg(
@@ -378,7 +377,7 @@ def private_label_penetration(m: RetailModel) -> DataFrame:
         .groupBy("DEPARTMENT")
         .agg(
             money_sum("sales").alias("Sales"),
-            F.coalesce(money_sum(F.when(F.col("Is_Private_Brand"), F.col("sales"))), _ZERO).alias("Private_Sales"),
+            F.coalesce(money_sum(F.when(F.col("Is_Private_Brand"), F.col("sales"))), zero_money()).alias("Private_Sales"),
         )
     )
     return t.withColumn("Private_Share", ratio("Private_Sales", "Sales"))

@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import floor_div, money_sum, ratio
+from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_money
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.plans import sql_common as sql
 from basketlens.plans.base import model_query
 from basketlens.plans.model import RetailModel
 from basketlens.plans.sql_common import with_ctes
 
-_ZERO = F.lit(0).cast(config.MONEY_TYPE)
 
 
 def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -33,7 +32,7 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def _growth(s1: str, s2: str) -> F.Column:
     """(S2 - S1) / S1 in double: null without a year-1 total or when it is 0; a missing S2 is 0."""
-    return ratio(F.coalesce(F.col(s2), _ZERO) - F.col(s1), s1)
+    return ratio(F.coalesce(F.col(s2), zero_money()) - F.col(s1), s1)
 
 
 # ---------------------------------------------------------------------------
@@ -42,17 +41,23 @@ def _growth(s1: str, s2: str) -> F.Column:
 
 @model_query
 def headline_kpis(m: RetailModel) -> DataFrame:
-    """Sales, gross, units, baskets, households, basket value, discounts, reach and redemptions."""
-    t = m.fact_transactions.agg(
+    """Sales, gross, units, baskets, households, basket value, discounts, reach and redemptions.
+
+    The sums take one pass over the line items; each distinct count is its
+    own single-distinct aggregate (a scan of one column with map-side
+    de-duplication), which avoids expanding every line once per count.
+    """
+    ft = m.fact_transactions
+    t = ft.agg(
         money_sum("SALES_VALUE").alias("Total_Sales"),
         money_sum("GROSS_SALES").alias("Gross_Sales"),
         F.sum("QUANTITY").alias("Total_Units"),
-        F.count_distinct("BASKET_ID").alias("Total_Baskets"),
-        F.count_distinct("household_key").alias("Active_Households"),
         money_sum("TOTAL_DISC").alias("Total_Discount"),
         money_sum("RETAIL_DISC").alias("Retail_Discount"),
         money_sum("COUPON_DISC").alias("Coupon_Discount"),
     )
+    baskets = ft.select(F.count_distinct("BASKET_ID")).scalar()
+    households = ft.select(F.count_distinct("household_key")).scalar()
     reached = m.campaign_table.select(F.count_distinct("household_key")).scalar()
     redeemed = m.coupon_redempt.select(F.count(F.lit(1))).scalar()
     redeeming = m.coupon_redempt.select(F.count_distinct("household_key")).scalar()
@@ -60,10 +65,10 @@ def headline_kpis(m: RetailModel) -> DataFrame:
         "Total_Sales",
         "Gross_Sales",
         "Total_Units",
-        "Total_Baskets",
-        "Active_Households",
-        ratio("Total_Sales", "Total_Baskets").alias("Avg_Basket_Value"),
-        ratio("Total_Sales", "Active_Households").alias("Spend_per_Household"),
+        baskets.alias("Total_Baskets"),
+        households.alias("Active_Households"),
+        ratio("Total_Sales", baskets).alias("Avg_Basket_Value"),
+        ratio("Total_Sales", households).alias("Spend_per_Household"),
         "Total_Discount",
         ratio(F.col("Gross_Sales") - F.col("Total_Sales"), "Gross_Sales").alias("Discount_Rate"),
         "Retail_Discount",

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, path string"
@@ -31,11 +32,14 @@ def table_path(out_dir: str, run_id: str, name: str) -> str:
 def write_table(df: DataFrame, path: str) -> int:
     """Write one table as zstd Parquet into a new folder and return its row count.
 
-    The count is read back from the Parquet footers, so it is the number of
-    rows that actually landed.
+    The rows are counted by an observation on the write itself, so counting
+    costs no second job.
     """
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option(
+        "compression", "zstd"
+    ).parquet(path)
+    return int(seen.get["rows"])
 
 
 def write_tables(
@@ -43,13 +47,19 @@ def write_tables(
     tables: dict[str, DataFrame],
     out_dir: str,
     run_id: str | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
-    """Write named tables as one run and publish them; return (table_name, row_count)."""
+    """Write named tables as one run and publish them; return (table_name, row_count).
+
+    Tables are independent Spark jobs, so up to ``concurrency`` of them are
+    submitted at once; small dimension writes then overlap with the large
+    fact writes instead of leaving the cluster idle between jobs.
+    """
     run_id = run_id or new_run_id()
-    entries = []
-    for name, df in tables.items():
-        path = table_path(out_dir, run_id, name)
-        entries.append((name, write_table(df, path), run_id, path))
+    paths = {name: table_path(out_dir, run_id, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        counts = dict(zip(tables, pool.map(lambda n: write_table(tables[n], paths[n]), tables)))
+    entries = [(name, counts[name], run_id, paths[name]) for name in tables]
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(
         f"{out_dir.rstrip('/')}/manifests/{run_id}"
