@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens import config
 from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_money
+from basketlens.operators import measures as measures_op
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.plans import sql_common as sql
 from basketlens.plans.base import model_query
@@ -738,3 +739,18 @@ SELECT COMMODITY_DESC, WEEK_NO, CAST(sum(Sales) AS DECIMAL(18,2)) AS Sales,
        {_div('sum(Stores_OnDisplay)', 'sum(Total_Stores)')} AS Display_Share
 FROM rw GROUP BY 1, 2
 """
+
+
+@model_query
+def sliced_measures(
+    m: RetailModel,
+    measures: tuple[str, ...] = (
+        "total_sales", "active_households", "avg_basket_value", "sales_y1", "sales_y2", "yoy_growth_pct",
+        "hh_growing", "hh_declining", "sales_exposed_hh", "sales_unexposed_hh", "marketing_lift_pct",
+        "coupons_redeemed", "households_redeeming", "redemption_rate", "weeks_on_display", "households_reached",
+    ),
+    by: tuple[str, ...] = ("HH_Trend",),
+    where: dict | None = None,
+) -> DataFrame:
+    """Named measures evaluated together under groupings and filters (default: by trend cohort)."""
+    return measures_op.sliced_measures(m, measures, by, where)
