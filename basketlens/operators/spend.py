@@ -16,6 +16,18 @@ from basketlens.functions.expressions import money_sum, zero_money
 
 
 
+# The campaign calendar is a fixed, small table; windows derived from it are
+# broadcast. This bound makes that explicit: a larger calendar is refused
+# rather than broadcast.
+MAX_CAMPAIGNS = 10_000
+
+
+def check_campaign_bound(campaigns: DataFrame, limit: int = MAX_CAMPAIGNS) -> None:
+    """Raise if the campaign calendar has more than ``limit`` rows (counted on at most limit + 1)."""
+    if campaigns.limit(limit + 1).count() > limit:
+        raise ValueError(f"campaign calendar exceeds {limit} rows; it is broadcast and must stay small")
+
+
 def household_daily_spend(transactions: DataFrame) -> DataFrame:
     """Net spend per (household, day) with at least one line, repeats counted."""
     return transactions.groupBy("household_key", "DAY").agg(money_sum("SALES_VALUE").alias("Daily_Spend"))
@@ -114,6 +126,7 @@ def household_campaign_lift(
     window spend and received pairs are unioned and aggregated once per
     (household, campaign), so no join against the grid is needed.
     """
+    check_campaign_bound(campaigns)
     campaign_ids = campaigns.select(F.sort_array(F.collect_set("CAMPAIGN"))).scalar()
     none_money = F.lit(None).cast("decimal(28,2)")
     grid = households.select(
@@ -184,6 +197,7 @@ def campaign_arm_totals(
     Control_Pre, Control_Post (exact decimals; arm sums are 0 for a non-empty
     arm without spend and null for an empty arm).
     """
+    check_campaign_bound(campaigns)
     window_days = campaign_window_days(campaigns, pre_days, post_days, last_day)
     buyers = households.select("household_key")
     exposed_pairs = received.select("household_key", "CAMPAIGN").distinct().join(buyers, "household_key", "left_semi")
@@ -239,6 +253,7 @@ def campaign_period_sales(daily: DataFrame, campaigns: DataFrame, last_day: int
     campaign calendar is expanded to its days and broadcast; the daily spend
     joins it on the day.
     """
+    check_campaign_bound(campaigns)
     running = campaigns.select(
         "CAMPAIGN",
         F.explode(
