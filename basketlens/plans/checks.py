@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from basketlens import config
 from basketlens.operators.validation import count_profile, key_check, orphan_check, range_checks, union_all
+from basketlens.plans import sql_common as sql
 from basketlens.plans.base import model_query
 from basketlens.plans.model import MODEL_TABLES, RetailModel
-from basketlens.plans.reports import headline_kpis
+from basketlens.plans.reports import HEADLINE_KPIS_SQL, headline_kpis
+from basketlens.plans.sql_common import with_ctes
 
 # Declared primary keys and grains: model tables first, then the raw inputs that should carry them.
 MODEL_KEYS = (
@@ -139,3 +141,59 @@ def validate_headline_kpis(m: RetailModel, targets: DataFrame | None = None) ->
         "Tolerance",
         F.when(F.col("Expected").isNotNull() & F.col("Observed").isNotNull(), ok).alias("Passed"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw inputs).
+
+_MODEL = with_ctes(*sql.ALL_MODEL_TABLES)
+
+VALIDATE_COUNTS_SQL = _MODEL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS Table_Name, CAST(NULL AS VARCHAR) AS Column_Name, 'rows' AS Metric, count(*) AS Observed, "
+    f"CAST(NULL AS BIGINT) AS Expected, CAST(NULL AS BOOLEAN) AS Passed FROM {t}\n"
+    + "".join(
+        f"UNION ALL SELECT '{t}', '{c}', 'distinct', count(DISTINCT {c}), NULL, NULL FROM {t}\n" for c in cols
+    )
+    for t, cols in sql.MODEL_COLUMNS.items()
+)
+
+VALIDATE_KEYS_SQL = _MODEL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS Table_Name, '{','.join(k)}' AS Key_Columns, (SELECT count(*) FROM {t}) AS Rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS Distinct_Keys, "
+    f"(SELECT count(*) FROM {t}) = (SELECT count(*) FROM (SELECT DISTINCT {', '.join(k)} FROM {t})) AS Passed"
+    for t, k in MODEL_KEYS + INPUT_KEYS
+)
+
+VALIDATE_RANGES_SQL = with_ctes(sql.FACT_TRANSACTIONS) + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS Column_Name, CAST(min({c}) AS DOUBLE) AS Min_Value, CAST(max({c}) AS DOUBLE) AS Max_Value, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS Nulls, "
+    f"count(*) FILTER (WHERE {' OR '.join(p for p in ((f'{c} < {lo}' if lo is not None else ''), (f'{c} > {hi}' if hi is not None else '')) if p)}) AS Out_Of_Range, "
+    f"count(*) FILTER (WHERE {' OR '.join(p for p in ((f'{c} < {lo}' if lo is not None else ''), (f'{c} > {hi}' if hi is not None else '')) if p)}) = 0 AS Passed "
+    f"FROM fact_transactions"
+    for c, (lo, hi) in DEFAULT_RANGES.items()
+)
+
+VALIDATE_RELATIONSHIPS_SQL = _MODEL + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS From_Table, '{fc}' AS From_Column, '{t}' AS To_Table, '{tc}' AS To_Column, "
+    f"count(*) AS Orphan_Rows, count(*) = 0 AS Passed FROM {f} a "
+    f"WHERE a.{fc} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {t} b WHERE b.{tc} = a.{fc})"
+    for f, fc, t, tc in RELATIONSHIPS
+)
+
+VALIDATE_HEADLINE_KPIS_SQL = (
+    "WITH h AS (" + HEADLINE_KPIS_SQL.strip() + ")\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{k}' AS KPI, CAST({k} AS DOUBLE) AS Observed, CAST(NULL AS DOUBLE) AS Expected, "
+        f"CAST(NULL AS DOUBLE) AS Tolerance, CAST(NULL AS BOOLEAN) AS Passed FROM h"
+        for k in (
+            "Total_Sales", "Gross_Sales", "Total_Units", "Total_Baskets", "Active_Households", "Avg_Basket_Value",
+            "Spend_per_Household", "Total_Discount", "Discount_Rate", "Retail_Discount", "Coupon_Discount",
+            "Households_Reached", "Coupons_Redeemed", "Households_Redeeming",
+        )
+    )
+)
+
+# Row counts the core build reports, one per model table.
+CORE_MODEL_BUILD_SQL = _MODEL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in sql.MODEL_COLUMNS
+)

@@ -166,3 +166,69 @@ agg_commodity_cohort_yoy AS (
 def with_ctes(*fragments: str) -> str:
     """``WITH`` followed by the given fragments, comma separated."""
     return "WITH " + ",".join(f.strip("\n") for f in fragments) + "\n"
+
+# The generated calendar.
+DIM_DATE = """
+dim_date AS (
+  SELECT CAST(d AS INTEGER) AS Day_Idx, CAST((d - 1) // 7 + 1 AS INTEGER) AS Week_No,
+         CAST((d - 1) // 365 + 1 AS INTEGER) AS Year_Idx, CAST((d - 1) // 182 + 1 AS INTEGER) AS Half_Idx,
+         CAST((d - 1) // 91 + 1 AS INTEGER) AS Quarter_Idx, CAST((d - 1) // 30 + 1 AS INTEGER) AS Month_Idx,
+         CAST((d - 1) % 7 + 1 AS INTEGER) AS DayOfWeek, CAST(DATE '2020-01-01' + CAST(d - 1 AS INTEGER) AS DATE) AS AnchorDate,
+         strftime(DATE '2020-01-01' + CAST(d - 1 AS INTEGER), '%Y-%m') AS YearMonth,
+         'Y' || CAST((d - 1) // 365 + 1 AS VARCHAR) AS YearLabel,
+         'W' || lpad(CAST((d - 1) // 7 + 1 AS VARCHAR), 3, '0') AS WeekLabel
+  FROM range(1, 712) t(d)
+)"""
+
+DIM_COUPON = """
+dim_coupon AS (
+  WITH ids AS (SELECT COUPON_UPC FROM coupon UNION SELECT COUPON_UPC FROM coupon_redempt),
+  m AS (SELECT COUPON_UPC, min(CAMPAIGN) AS c, count(DISTINCT PRODUCT_ID) AS p FROM coupon GROUP BY COUPON_UPC),
+  r AS (SELECT COUPON_UPC, min(CAMPAIGN) AS c, count(*) AS n FROM coupon_redempt GROUP BY COUPON_UPC)
+  SELECT ids.COUPON_UPC, coalesce(m.c, r.c) AS CAMPAIGN, coalesce(m.p, 0) AS Eligible_Product_Count,
+         coalesce(r.n, 0) AS Redemption_Count, coalesce(r.n, 0) > 0 AS Was_Redeemed
+  FROM ids LEFT JOIN m USING (COUPON_UPC) LEFT JOIN r USING (COUPON_UPC)
+)"""
+
+DIM_STORE = """
+dim_store AS (SELECT STORE_ID FROM transaction_data UNION SELECT STORE_ID FROM causal_data)"""
+
+BRIDGE_COUPON_PRODUCT = """
+bridge_coupon_product AS (SELECT DISTINCT COUPON_UPC, PRODUCT_ID, CAMPAIGN FROM coupon)"""
+
+FACT_CAMPAIGN_RECEIVED = """
+fact_campaign_received AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table)"""
+
+FACT_COUPON_REDEMPTION = """
+fact_coupon_redemption AS (SELECT household_key, DAY, COUPON_UPC, CAMPAIGN FROM coupon_redempt)"""
+
+# Every model table, for checks over the whole model.
+ALL_MODEL_TABLES = (
+    DIM_DATE, DIM_PRODUCT, DIM_CAMPAIGN, BRIDGE_COUPON_PRODUCT, DIM_COUPON, FACT_TRANSACTIONS, DIM_STORE,
+    FACT_CAMPAIGN_RECEIVED, FACT_COUPON_REDEMPTION, FACT_CAUSAL_WEEKLY, DIM_HOUSEHOLD,
+)
+
+# Columns of each model table, in output order.
+MODEL_COLUMNS = {
+    "dim_date": ("Day_Idx", "Week_No", "Year_Idx", "Half_Idx", "Quarter_Idx", "Month_Idx", "DayOfWeek", "AnchorDate",
+                 "YearMonth", "YearLabel", "WeekLabel"),
+    "dim_product": ("PRODUCT_ID", "MANUFACTURER", "DEPARTMENT", "BRAND", "COMMODITY_DESC", "SUB_COMMODITY_DESC",
+                    "CURR_SIZE_OF_PRODUCT", "Has_Real_Category", "Is_Private_Brand"),
+    "dim_campaign": ("CAMPAIGN", "CAMPAIGN_TYPE", "START_DAY", "END_DAY", "Duration_Days", "Start_Week", "End_Week",
+                     "Extends_Past_Observation"),
+    "bridge_coupon_product": ("COUPON_UPC", "PRODUCT_ID", "CAMPAIGN"),
+    "dim_coupon": ("COUPON_UPC", "CAMPAIGN", "Eligible_Product_Count", "Redemption_Count", "Was_Redeemed"),
+    "fact_transactions": ("household_key", "BASKET_ID", "DAY", "PRODUCT_ID", "QUANTITY", "SALES_VALUE", "STORE_ID",
+                          "RETAIL_DISC", "TRANS_TIME", "WEEK_NO", "COUPON_DISC", "COUPON_MATCH_DISC", "GROSS_SALES",
+                          "TOTAL_DISC", "TRANS_HOUR"),
+    "dim_store": ("STORE_ID",),
+    "fact_campaign_received": ("household_key", "CAMPAIGN"),
+    "fact_coupon_redemption": ("household_key", "DAY", "COUPON_UPC", "CAMPAIGN"),
+    "fact_causal_weekly": ("PRODUCT_ID", "WEEK_NO", "OnDisplay_AnyStore", "InMailer_AnyStore", "Stores_OnDisplay",
+                           "Stores_InMailer", "Total_Stores", "DisplayShare", "MailerShare"),
+    "dim_household": ("household_key", "AGE_DESC", "MARITAL_STATUS_CODE", "INCOME_DESC", "HOMEOWNER_DESC",
+                      "HH_COMP_DESC", "HOUSEHOLD_SIZE_DESC", "KID_CATEGORY_DESC", "HasDemographics",
+                      "ReceivedAnyCampaign", "Campaign_Count", "RedeemedAnyCoupon", "Redemption_Count", "Spend_Y1",
+                      "Spend_Y2", "Spend_Total", "Spend_Delta", "Spend_Delta_Pct", "HH_Trend", "Basket_Count",
+                      "Avg_Basket_Value", "First_Day", "Last_Day", "Active_Days"),
+}

@@ -85,6 +85,8 @@ def promotion_regrain(m: RetailModel) -> DataFrame:
 
 # Reference SQL (DuckDB over the raw inputs) stating what each table holds.
 
+DIM_DATE_SQL = with_ctes(sql.DIM_DATE) + "SELECT * FROM dim_date"
+
 DIM_PRODUCT_SQL = with_ctes(sql.DIM_PRODUCT) + "SELECT * FROM dim_product"
 
 DIM_CAMPAIGN_SQL = with_ctes(sql.DIM_CAMPAIGN) + "SELECT * FROM dim_campaign"

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.plans import aggregates, analyses, reports, tables
+from basketlens.plans import aggregates, analyses, catalog, checks, reports, tables
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_dir
 
 
 def _pairs():
     out = []
-    for module in (tables, aggregates, reports, analyses):
+    for module in (tables, aggregates, reports, analyses, checks, catalog):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 job = getattr(module, name[: -len("_SQL")].lower(), None)
@@ -27,7 +27,7 @@ PAIRS = _pairs()
 
 
 def test_every_reference_query_has_a_job():
-    assert len(PAIRS) >= 60
+    assert len(PAIRS) >= 75
 
 
 @pytest.mark.parametrize("job,query", PAIRS)
