@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import catalog as cat
 from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
-from basketlens.sources.sinks import published_tables, write_tables
+from basketlens.sources.sinks import published_paths, write_tables
 
 AGGREGATE_TABLES = (
     "agg_commodity_cohort_yoy",
@@ -43,7 +43,7 @@ def core_model_build(spark: SparkSession, root: str, out_dir: str | None = None)
 def has_published_model(spark: SparkSession, out_dir: str) -> bool:
     """True when every model table has a published copy under ``out_dir``."""
     try:
-        names = {r["table_name"] for r in published_tables(spark, out_dir).select("table_name").collect()}
+        names = set(published_paths(spark, out_dir))
     except AnalysisException:
         return False
     return set(MODEL_TABLES) <= names
@@ -86,3 +86,19 @@ def model_catalog_build(spark: SparkSession, root: str, out_dir: str | None = No
     return write_tables(spark, catalog, out_dir or job_dir(spark, root, "catalog")).select(
         "table_name", F.col("row_count").cast("long")
     )
+
+
+def _count_sql(name: str, query: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({query.strip()})"
+
+
+def _aux_model_build_sql() -> str:
+    from basketlens.plans import aggregates, catalog
+
+    parts = {name: getattr(aggregates, f"{name.upper()}_SQL") for name in AGGREGATE_TABLES}
+    parts.update({name: getattr(catalog, f"{name.upper()}_SQL") for name in cat.CATALOG_BUILDERS})
+    return "\nUNION ALL\n".join(_count_sql(n, q) for n, q in parts.items())
+
+
+# Reference SQL (DuckDB over the raw inputs): the row counts the aux build reports.
+AUX_MODEL_BUILD_SQL = _aux_model_build_sql()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cohorts, dimensions, facts, households, promotions, spend
 from basketlens.sources.readers import read_input
-from basketlens.sources.sinks import read_model_table
+from basketlens.sources.sinks import published_paths, read_model_table
 
 MODEL_TABLES = (
     "dim_date",
@@ -206,8 +206,9 @@ class StoredModel(RetailModel):
     def __init__(self, spark: SparkSession, model_dir: str, root: str | None = None):
         super().__init__(spark, root)
         self.model_dir = model_dir
+        paths = published_paths(spark, model_dir)
         for name in MODEL_TABLES:
-            self.__dict__[name] = read_model_table(spark, model_dir, name)
+            self.__dict__[name] = read_model_table(spark, model_dir, name, paths)
 
     @cached_property
     def household_trend(self) -> DataFrame:

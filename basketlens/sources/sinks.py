@@ -47,7 +47,7 @@ def write_tables(
     tables: dict[str, DataFrame],
     out_dir: str,
     run_id: str | None = None,
-    concurrency: int = 4,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Write named tables as one run and publish them; return (table_name, row_count).
 
@@ -76,9 +76,14 @@ def published_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("table_name", "m.run_id", "m.path", "m.row_count")
 
 
-def read_model_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read the newest published copy of a model table."""
-    row = published_tables(spark, out_dir).filter(F.col("table_name") == name).first()
-    if row is None:
+def published_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Table name to folder of its newest published copy (one small row per table name)."""
+    return {r["table_name"]: r["path"] for r in published_tables(spark, out_dir).select("table_name", "path").collect()}
+
+
+def read_model_table(spark: SparkSession, out_dir: str, name: str, paths: dict[str, str] | None = None) -> DataFrame:
+    """Read the newest published copy of a model table; ``paths`` reuses a resolved manifest."""
+    paths = paths if paths is not None else published_paths(spark, out_dir)
+    if name not in paths:
         raise FileNotFoundError(f"no published table {name!r} under {out_dir}")
-    return spark.read.parquet(row["path"])
+    return spark.read.parquet(paths[name])
