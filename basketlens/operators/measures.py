@@ -37,12 +37,38 @@ from basketlens.functions.expressions import money_sum, ratio
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over one fact, optionally with filters of its own."""
+    """An aggregate over one fact, optionally with filters of its own.
+
+    ``kind`` is ``sum``, ``count``, ``count_if`` or ``distinct``. The first
+    three are additive, so a fact can be pre-aggregated to any coarser key
+    first and the partial results summed; a distinct count keeps its column
+    among the pre-aggregation keys.
+    """
 
     fact: str
-    agg: callable
+    kind: str
+    column: str | None = None
     own_filters: dict = field(default_factory=dict)
 
+    def partial(self, alias: str) -> Column:
+        if self.kind == "sum":
+            return F.sum(self.column).alias(alias)
+        if self.kind == "count":
+            return F.count(F.lit(1)).alias(alias)
+        return F.count_if(self.column).alias(alias)
+
+    def final(self, name: str, partial: str | None = None) -> Column:
+        if self.kind == "distinct":
+            return F.count_distinct(self.column).alias(name)
+        if partial is not None:
+            total = F.sum(partial)
+            return (total.cast(config.MONEY_TYPE) if self.kind == "sum" and self.column in MONEY else total).alias(name)
+        if self.kind == "sum":
+            return (money_sum(self.column) if self.column in MONEY else F.sum(self.column)).alias(name)
+        if self.kind == "count":
+            return F.count(F.lit(1)).alias(name)
+        return F.count_if(self.column).alias(name)
+
 
 @dataclass(frozen=True)
 class Ratio:
@@ -52,35 +78,35 @@ class Ratio:
     combine: callable
 
 
-def _sum(c):
-    return lambda: money_sum(c)
-
+MONEY = {"SALES_VALUE", "GROSS_SALES", "TOTAL_DISC", "RETAIL_DISC", "COUPON_DISC"}
 
 BASE_MEASURES: dict[str, Measure] = {
-    "total_sales": Measure("transactions", _sum("SALES_VALUE")),
-    "gross_sales": Measure("transactions", _sum("GROSS_SALES")),
-    "total_units": Measure("transactions", lambda: F.sum("QUANTITY")),
-    "total_baskets": Measure("transactions", lambda: F.count_distinct("BASKET_ID")),
-    "active_households": Measure("transactions", lambda: F.count_distinct("household_key")),
-    "total_discount": Measure("transactions", _sum("TOTAL_DISC")),
-    "retail_discount": Measure("transactions", _sum("RETAIL_DISC")),
-    "coupon_discount": Measure("transactions", _sum("COUPON_DISC")),
-    "sales_y1": Measure("transactions", _sum("SALES_VALUE"), {"Year_Idx": [1]}),
-    "sales_y2": Measure("transactions", _sum("SALES_VALUE"), {"Year_Idx": [2]}),
-    "hh_growing": Measure("households", lambda: F.count(F.lit(1)), {"HH_Trend": ["Growing"]}),
-    "hh_declining": Measure("households", lambda: F.count(F.lit(1)), {"HH_Trend": ["Declining"]}),
-    "hh_flat": Measure("households", lambda: F.count(F.lit(1)), {"HH_Trend": ["Flat"]}),
-    "sales_exposed_hh": Measure("exposed_transactions", _sum("SALES_VALUE")),
-    "sales_unexposed_hh": Measure("unexposed_transactions", _sum("SALES_VALUE")),
-    "exposed_households": Measure("households", lambda: F.count(F.lit(1)), {"ReceivedAnyCampaign": [True]}),
-    "unexposed_households": Measure("households", lambda: F.count(F.lit(1)), {"ReceivedAnyCampaign": [False]}),
-    "coupons_redeemed": Measure("redemptions", lambda: F.count(F.lit(1))),
-    "households_redeeming": Measure("redemptions", lambda: F.count_distinct("household_key")),
-    "weeks_on_display": Measure("promotions", lambda: F.count_if("OnDisplay_AnyStore")),
-    "weeks_in_mailer": Measure("promotions", lambda: F.count_if("InMailer_AnyStore")),
-    "households_reached": Measure("received", lambda: F.count_distinct("household_key")),
+    "total_sales": Measure("transactions", "sum", "SALES_VALUE"),
+    "gross_sales": Measure("transactions", "sum", "GROSS_SALES"),
+    "total_units": Measure("transactions", "sum", "QUANTITY"),
+    "total_baskets": Measure("transactions", "distinct", "BASKET_ID"),
+    "active_households": Measure("transactions", "distinct", "household_key"),
+    "total_discount": Measure("transactions", "sum", "TOTAL_DISC"),
+    "retail_discount": Measure("transactions", "sum", "RETAIL_DISC"),
+    "coupon_discount": Measure("transactions", "sum", "COUPON_DISC"),
+    "sales_y1": Measure("transactions", "sum", "SALES_VALUE", {"Year_Idx": [1]}),
+    "sales_y2": Measure("transactions", "sum", "SALES_VALUE", {"Year_Idx": [2]}),
+    "hh_growing": Measure("households", "count", None, {"HH_Trend": ["Growing"]}),
+    "hh_declining": Measure("households", "count", None, {"HH_Trend": ["Declining"]}),
+    "hh_flat": Measure("households", "count", None, {"HH_Trend": ["Flat"]}),
+    "sales_exposed_hh": Measure("exposed_transactions", "sum", "SALES_VALUE"),
+    "sales_unexposed_hh": Measure("unexposed_transactions", "sum", "SALES_VALUE"),
+    "exposed_households": Measure("households", "count", None, {"ReceivedAnyCampaign": [True]}),
+    "unexposed_households": Measure("households", "count", None, {"ReceivedAnyCampaign": [False]}),
+    "coupons_redeemed": Measure("redemptions", "count"),
+    "households_redeeming": Measure("redemptions", "distinct", "household_key"),
+    "weeks_on_display": Measure("promotions", "count_if", "OnDisplay_AnyStore"),
+    "weeks_in_mailer": Measure("promotions", "count_if", "InMailer_AnyStore"),
+    "households_reached": Measure("received", "distinct", "household_key"),
 }
 
+LINE_FACTS = ("transactions", "exposed_transactions", "unexposed_transactions")
+
 
 def _growth(y1: Column, y2: Column) -> Column:
     return ratio(F.coalesce(y2, F.lit(0)) - y1, y1)
@@ -159,10 +185,12 @@ def _filtered_dimension(model, name: str, where: dict) -> DataFrame:
     return dim
 
 
-def _fact(model, fact: str, where: dict) -> DataFrame:
-    """The fact's rows in the slice, before grouping."""
-    if fact in ("transactions", "exposed_transactions", "unexposed_transactions"):
+def _fact(model, fact: str, where: dict, reduce=None) -> DataFrame:
+    """The fact's rows in the slice, before grouping; ``reduce`` pre-aggregates line items first."""
+    if fact in LINE_FACTS:
         df = model.fact_transactions
+        if reduce is not None:
+            df = reduce(df)
     elif fact == "households":
         df = model.dim_household
     elif fact == "redemptions":
@@ -251,8 +279,25 @@ def sliced_measures(model, measures, by=(), where=None) -> DataFrame:
         slice_where = {c: list(v) for c, v in slice_key}
         own = set().union(*(BASE_MEASURES[n].own_filters for n in names))
         keys = [c for c in _reachable(fact, by) if c not in own]
-        df = _with_attributes(model, fact, _fact(model, fact, slice_where), keys)
-        aggs = [BASE_MEASURES[n].agg().alias(n) for n in names]
+        specs = {n: BASE_MEASURES[n] for n in names}
+        reduce = None
+        if fact in LINE_FACTS:
+            links = FACT_LINKS[fact]
+            dims = {COLUMN_DIMENSION[c] for c in list(slice_where) + keys}
+            group = {links[d] for d in dims if d in links} | {s.column for s in specs.values() if s.kind == "distinct"}
+            if fact != "transactions":
+                group.add("household_key")
+            partials = [s.partial(f"_p_{n}") for n, s in specs.items() if s.kind != "distinct"]
+            if partials:
+                def reduce(lines, group=sorted(group), partials=partials):
+                    return lines.groupBy(*group).agg(*partials)
+            else:
+                def reduce(lines, group=sorted(group)):
+                    return lines.select(*group).distinct()
+        df = _with_attributes(model, fact, _fact(model, fact, slice_where, reduce), keys)
+        aggs = [
+            s.final(n, f"_p_{n}" if reduce is not None and s.kind != "distinct" else None) for n, s in specs.items()
+        ]
         if len(keys) == len(by):
             part = df.groupBy(*by).agg(*aggs)
             parts.append(part)

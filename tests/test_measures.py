@@ -73,3 +73,24 @@ def test_unknown_names_are_rejected(spark):
         sliced_measures(m, ["no_such_measure"])
     with pytest.raises(ValueError):
         sliced_measures(m, ["total_sales"], by=["NOT_A_COLUMN"])
+
+
+def test_grouped_measures_match_direct_aggregation(spark):
+    m = RetailModel(spark, data_dir("odd"))
+    got = sliced_measures(
+        m, ["total_sales", "total_baskets", "active_households", "total_units"], by=["DEPARTMENT", "Year_Idx"],
+        where={"HH_Trend": ["Growing", "Declining"]},
+    )
+    lines = (
+        m.fact_transactions.join(m.dim_household.select("household_key", "HH_Trend"), "household_key")
+        .filter(F.col("HH_Trend").isin("Growing", "Declining"))
+        .join(m.dim_product.select("PRODUCT_ID", "DEPARTMENT"), "PRODUCT_ID", "left")
+        .join(m.dim_date.select(F.col("Day_Idx").alias("DAY"), "Year_Idx"), "DAY", "left")
+    )
+    want = lines.groupBy("DEPARTMENT", "Year_Idx").agg(
+        F.sum("SALES_VALUE").cast("decimal(18,2)").alias("total_sales"),
+        F.count_distinct("BASKET_ID").alias("total_baskets"),
+        F.count_distinct("household_key").alias("active_households"),
+        F.sum("QUANTITY").alias("total_units"),
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
