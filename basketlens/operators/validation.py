@@ -6,13 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_profile(name: str, df: DataFrame) -> DataFrame:
+def count_profile(name: str, df: DataFrame, per_column: bool = False) -> DataFrame:
     """Row count and per-column distinct non-null counts of one table, in long form.
 
     Columns: Table_Name, Column_Name (null for the row count), Metric
     (``rows`` or ``distinct``), Observed.
+
+    By default all counts come from one aggregate, which Spark evaluates by
+    expanding every row once per distinct column. ``per_column=True`` runs a
+    single-column aggregate per column instead: for a line-level table each
+    branch scans only its own column, so the branches together read the
+    table once, spread over many more tasks, without multiplying its rows in
+    one stage. For small or aggregated tables the single aggregate is cheaper.
     """
     cols = df.columns
+    if per_column:
+        parts = [
+            df.agg(
+                F.lit(name).alias("Table_Name"),
+                F.lit(None).cast("string").alias("Column_Name"),
+                F.lit("rows").alias("Metric"),
+                F.count(F.lit(1)).alias("Observed"),
+            )
+        ]
+        parts += [
+            df.agg(
+                F.lit(name).alias("Table_Name"),
+                F.lit(c).alias("Column_Name"),
+                F.lit("distinct").alias("Metric"),
+                F.count_distinct(F.col(f"`{c}`")).alias("Observed"),
+            )
+            for c in cols
+        ]
+        return union_all(parts)
     wide = df.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(cols)],

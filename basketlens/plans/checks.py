@@ -51,6 +51,9 @@ RELATIONSHIPS = (
     ("bridge_coupon_product", "PRODUCT_ID", "dim_product", "PRODUCT_ID"),
 )
 
+# Model tables with one row per raw input row, profiled one column at a time.
+LINE_LEVEL_TABLES = ("fact_transactions",)
+
 # Allowed ranges of the transaction fact's columns (None: unbounded on that side).
 DEFAULT_RANGES = {
     "DAY": (1, config.LAST_DAY),
@@ -66,7 +69,7 @@ def _with_targets(checks: DataFrame, targets: DataFrame | None, keys: list[str],
         return checks.withColumn("Expected", F.lit(None).cast("long")).withColumn(
             "Passed", F.lit(None).cast("boolean")
         )
-    joined = checks.join(F.broadcast(targets), keys, "left")
+    joined = checks.join(targets, keys, "left")
     return joined.withColumn("Passed", F.when(F.col("Expected").isNotNull(), F.col(value) == F.col("Expected")))
 
 
@@ -77,11 +80,13 @@ def validate_counts(m: RetailModel, targets: DataFrame | None = None) -> DataFra
     ``targets`` may hold (Table_Name, Column_Name, Metric, Expected); a check
     passes when its observed value equals the target.
     """
-    profiles = union_all([count_profile(name, getattr(m, name)) for name in MODEL_TABLES])
+    profiles = union_all(
+        [count_profile(name, getattr(m, name), per_column=name in LINE_LEVEL_TABLES) for name in MODEL_TABLES]
+    )
     if targets is not None:
         targets = targets.select("Table_Name", "Column_Name", "Metric", F.col("Expected").cast("long"))
         joined = profiles.join(
-            F.broadcast(targets),
+            targets,
             (profiles.Table_Name == targets.Table_Name)
             & profiles.Column_Name.eqNullSafe(targets.Column_Name)
             & (profiles.Metric == targets.Metric),
@@ -132,7 +137,7 @@ def validate_headline_kpis(m: RetailModel, targets: DataFrame | None = None) ->
             F.lit(None).cast("boolean").alias("Passed"),
         )
     t = targets.select("KPI", F.col("Expected").cast("double"), F.col("Tolerance").cast("double"))
-    joined = observed.join(F.broadcast(t), "KPI", "left")
+    joined = observed.join(t, "KPI", "left")
     ok = F.abs(F.col("Observed") - F.col("Expected")) <= F.col("Tolerance") * F.abs(F.col("Expected"))
     return joined.select(
         "KPI",

@@ -160,7 +160,8 @@ class RetailModel:
 
     @cached_property
     def kept_campaigns(self) -> DataFrame:
-        """Campaigns that end within the observation period."""
+        """Campaigns that end within the observation period (checked small enough to broadcast)."""
+        spend.check_campaign_bound(self.campaign_desc)
         return self.dim_campaign.filter(~F.col("Extends_Past_Observation"))
 
     @cached_property
