@@ -48,7 +48,7 @@ def agg_promo_sales_weekly(m: RetailModel) -> DataFrame:
     return m.agg_promo_sales_weekly
 
 
-# Reference SQL (DuckDB over the raw inputs).
+# Check SQL (DuckDB over the raw inputs).
 
 HOUSEHOLD_CUMULATIVE_SPEND_SQL = """
 WITH d AS (SELECT household_key, DAY, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS Daily_Spend

@@ -533,7 +533,7 @@ def basket_rollup(m: RetailModel) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the raw inputs).
+# Check SQL (DuckDB over the raw inputs).
 
 
 def _div(a: str, b: str) -> str:

@@ -100,5 +100,5 @@ def _aux_model_build_sql() -> str:
     return "\nUNION ALL\n".join(_count_sql(n, q) for n, q in parts.items())
 
 
-# Reference SQL (DuckDB over the raw inputs): the row counts the aux build reports.
+# Check SQL (DuckDB over the raw inputs): the row counts the aux build reports.
 AUX_MODEL_BUILD_SQL = _aux_model_build_sql()

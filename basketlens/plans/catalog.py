@@ -44,7 +44,7 @@ def catalog_hierarchies(m: RetailModel) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the raw spec documents).
+# Check SQL (DuckDB over the raw spec documents).
 
 _VALID = """
 WITH valid AS (

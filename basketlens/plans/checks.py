@@ -149,7 +149,7 @@ def validate_headline_kpis(m: RetailModel, targets: DataFrame | None = None) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the raw inputs).
+# Check SQL (DuckDB over the raw inputs).
 
 _MODEL = with_ctes(*sql.ALL_MODEL_TABLES)
 

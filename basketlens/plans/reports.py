@@ -486,7 +486,7 @@ def display_share_vs_sales(m: RetailModel) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the raw inputs).
+# Check SQL (DuckDB over the raw inputs).
 
 _D = "CAST({0} AS DOUBLE) / NULLIF(CAST({1} AS DOUBLE), 0)"
 

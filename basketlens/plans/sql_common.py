@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference queries.
+"""Shared DuckDB SQL fragments for the check queries.
 
-The reference queries restate what each job returns in plain SQL over the
+The check queries restate what each job returns in plain SQL over the
 raw input tables (registered as views under their input names). They are
 the independent side of the tests: the Spark jobs are checked against them.
 The fragments below are common table expressions the queries build on.

@@ -83,7 +83,7 @@ def promotion_regrain(m: RetailModel) -> DataFrame:
     return facts.build_promotion_regrain(m.causal_data)
 
 
-# Reference SQL (DuckDB over the raw inputs) stating what each table holds.
+# Check SQL (DuckDB over the raw inputs) stating what each table holds.
 
 DIM_DATE_SQL = with_ctes(sql.DIM_DATE) + "SELECT * FROM dim_date"
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL agrees with it, on the sample data and on the odd data.
+"""Every job that has check SQL agrees with it, on the sample data and on the odd data.
 
 The odd data holds nulls, repeated rows and repeated keys.
 """
@@ -26,15 +26,15 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_reference_query_has_a_job():
+def test_every_check_query_has_a_job():
     assert len(PAIRS) >= 75
 
 
 @pytest.mark.parametrize("job,query", PAIRS)
-def test_matches_reference_sql_on_sample(spark, duck_sf001, job, query):
+def test_matches_check_sql_on_sample(spark, duck_sf001, job, query):
     assert diff(spark_rows(job(spark, data_dir("sf0.01"))), duck_rows(duck_sf001, query)) is None
 
 
 @pytest.mark.parametrize("job,query", PAIRS)
-def test_matches_reference_sql_on_odd_data(spark, duck_odd, job, query):
+def test_matches_check_sql_on_odd_data(spark, duck_odd, job, query):
     assert diff(spark_rows(job(spark, data_dir("odd"))), duck_rows(duck_odd, query)) is None
