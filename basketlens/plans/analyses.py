@@ -98,6 +98,41 @@ def category_winners_losers(
     )
 
 
+@model_query
+def spend_band_transitions(m: RetailModel, bands: int = 4, accuracy: int = 10000) -> DataFrame:
+    """Households per (year-1 spend band, year-2 spend band): where growing and declining households move.
+
+    Band 0 holds households with no positive spend in the year. The other
+    bands split positive year-1 spend at its approximate quantiles (Spark's
+    quantile sketch, so no global sort); the same cut points band year-2
+    spend, so a household that grows moves to a higher band. Columns:
+    Band_Y1, Band_Y2, Households, Sales_Y1, Sales_Y2.
+    """
+    trends = m.household_trend
+    probs = [i / bands for i in range(1, bands)]
+    cuts = (
+        trends.filter(F.col("Spend_Y1") > 0)
+        .select(F.percentile_approx(F.col("Spend_Y1").cast("double"), probs, accuracy).alias("c"))
+        .scalar()
+    )
+
+    def band(c: str) -> F.Column:
+        v = F.col(c).cast("double")
+        above = F.lit(0)
+        for i in range(len(probs)):
+            above = above + F.when(F.get(cuts, i) < v, 1).otherwise(0)
+        return F.when(F.col(c) > 0, above + 1).otherwise(F.lit(0)).cast("int")
+
+    return (
+        trends.groupBy(band("Spend_Y1").alias("Band_Y1"), band("Spend_Y2").alias("Band_Y2"))
+        .agg(
+            F.count(F.lit(1)).alias("Households"),
+            money_sum("Spend_Y1").alias("Sales_Y1"),
+            money_sum("Spend_Y2").alias("Sales_Y2"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Demographics
 

@@ -9,6 +9,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.plans import aggregates, analyses, checks, reports, tables
 from tests.conftest import make_model
@@ -295,3 +296,29 @@ def test_headline_targets_within_tolerance(spark):
     assert rows["Active_Households"]["Passed"] is False
     assert rows["Total_Baskets"]["Passed"] is True
     assert rows["Coupons_Redeemed"]["Passed"] is None
+
+
+def test_spend_band_transitions_against_brute_force(spark):
+    # Made-up yearly spends for 40 households, including zero and negative years.
+    rows = []
+    for h in range(1, 41):
+        rows.append(line(h, 10, str(h * 3 - 20)))
+        rows.append(line(h, 400, str((h * 7) % 50)))
+    m = make_model(spark, transaction_data=rows)
+    out = analyses.spend_band_transitions.over(m).collect()
+    assert sum(r["Households"] for r in out) == 40
+    y1 = {h: D(h * 3 - 20) for h in range(1, 41)}
+    y2 = {h: D((h * 7) % 50) for h in range(1, 41)}
+    positive = sorted(v for v in y1.values() if v > 0)
+    cut_rows = spark.createDataFrame([(float(v),) for v in positive], "v double")
+    cuts = cut_rows.select(F.percentile_approx("v", [0.25, 0.5, 0.75], 10000)).first()[0]
+
+    def band(v):
+        return 0 if v <= 0 else 1 + sum(c < float(v) for c in cuts)
+
+    expected = {}
+    for h in range(1, 41):
+        key = (band(y1[h]), band(y2[h]))
+        n, a, b = expected.get(key, (0, D(0), D(0)))
+        expected[key] = (n + 1, a + y1[h], b + y2[h])
+    assert {(r["Band_Y1"], r["Band_Y2"]): (r["Households"], r["Sales_Y1"], r["Sales_Y2"]) for r in out} == expected
