@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import catalog as cat
 from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
-from basketlens.sources.sinks import published_paths, write_tables
+from basketlens.sources.sinks import published_paths, read_model_table, write_tables
 
 AGGREGATE_TABLES = (
     "agg_commodity_cohort_yoy",
@@ -40,6 +40,34 @@ def core_model_build(spark: SparkSession, root: str, out_dir: str | None = None)
     return write_tables(spark, m.tables(), out_dir or model_dir(spark, root))
 
 
+def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw input, read with its declared schema, written once as zstd Parquet.
+
+    Converting the inputs once lets every later job scan compressed columnar
+    copies instead of the original files. Returns the row count of each
+    written copy.
+    """
+    from basketlens.sources.readers import read_input
+    from basketlens.sources.schemas import INPUT_SCHEMAS
+
+    inputs = {name: read_input(spark, root, name) for name in INPUT_SCHEMAS}
+    return write_tables(spark, inputs, out_dir or job_dir(spark, root, "inputs"))
+
+
+def stored_model_tables(spark: SparkSession, root: str, model_out: str | None = None) -> DataFrame:
+    """The published model tables read back by name, with the rows each holds.
+
+    Builds the model first only when none is published. Each count comes
+    from the stored files, so it checks the published copy as readers see it.
+    """
+    model_out = model_out or model_dir(spark, root)
+    if not has_published_model(spark, model_out):
+        core_model_build(spark, root, model_out)
+    paths = published_paths(spark, model_out)
+    counts = [(name, read_model_table(spark, model_out, name, paths).count()) for name in MODEL_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
 def has_published_model(spark: SparkSession, out_dir: str) -> bool:
     """True when every model table has a published copy under ``out_dir``."""
     try:
@@ -102,3 +130,10 @@ def _aux_model_build_sql() -> str:
 
 # Check SQL (DuckDB over the raw inputs): the row counts the aux build reports.
 AUX_MODEL_BUILD_SQL = _aux_model_build_sql()
+
+# Check SQL: the row count of every raw input.
+INPUT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}"
+    for name in ("transaction_data", "product", "hh_demographic", "campaign_desc", "campaign_table", "coupon",
+                 "coupon_redempt", "causal_data", "model_specs")
+)

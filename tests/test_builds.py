@@ -54,3 +54,14 @@ def test_missing_or_mistyped_column_fails(spark, tmp_path):
     camp.withColumn("START_DAY", camp.START_DAY.cast("string")).write.parquet(f"{root}/campaign_desc.parquet")
     with pytest.raises(SchemaMismatch, match="START_DAY is string"):
         read_input(spark, root, "campaign_desc")
+
+
+def test_input_snapshot_and_stored_scan(spark, tmp_path):
+    root = data_dir("sf0.001")
+    snap = {r["table_name"]: r["row_count"] for r in builds.input_snapshot(spark, root, str(tmp_path / "in")).collect()}
+    assert snap["transaction_data"] == spark.read.parquet(f"{root}/transaction_data.parquet").count()
+    assert len(snap) == 9
+    model_out = str(tmp_path / "model")
+    scanned = {r["table_name"]: r["row_count"] for r in builds.stored_model_tables(spark, root, model_out).collect()}
+    built = {r["table_name"]: r["row_count"] for r in published_tables(spark, model_out).collect()}
+    assert scanned == built and set(scanned) == set(MODEL_TABLES)
