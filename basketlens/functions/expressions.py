@@ -27,9 +27,21 @@ def money(c: str | Column) -> Column:
     return col(c).cast(config.MONEY_TYPE)
 
 
+def cents(c: str | Column) -> Column:
+    """A money value (two decimals) as an exact whole number of cents."""
+    return (col(c) * F.lit(100)).cast("long")
+
+
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of a money column, returned as ``decimal(18,2)``; null over no rows."""
-    return F.sum(c).cast(config.MONEY_TYPE)
+    """Exact sum of a money column, returned as ``decimal(18,2)``; null over no rows.
+
+    The sum runs over whole cents in a long buffer, which Spark aggregates
+    far faster than a wide decimal buffer; the total is turned back into
+    money once per group. Any total that would not fit a long would not fit
+    ``decimal(18,2)`` either, and overflow fails loudly under ANSI mode.
+    """
+    total = F.sum(cents(c))
+    return (total.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(config.MONEY_TYPE)
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

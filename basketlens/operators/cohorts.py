@@ -21,9 +21,9 @@ def household_product_years(transactions: DataFrame) -> DataFrame:
     """
     y1, y2 = day_in_year(1), day_in_year(2)
     return transactions.groupBy("household_key", "PRODUCT_ID").agg(
-        F.sum("SALES_VALUE").alias("sales"),
-        F.sum(F.when(y1, F.col("SALES_VALUE"))).alias("sales_y1"),
-        F.sum(F.when(y2, F.col("SALES_VALUE"))).alias("sales_y2"),
+        money_sum("SALES_VALUE").alias("sales"),
+        money_sum(F.when(y1, F.col("SALES_VALUE"))).alias("sales_y1"),
+        money_sum(F.when(y2, F.col("SALES_VALUE"))).alias("sales_y2"),
         F.sum(F.when(y1, F.col("QUANTITY"))).alias("units_y1"),
         F.sum(F.when(y2, F.col("QUANTITY"))).alias("units_y2"),
         F.count_if(y1).alias("lines_y1"),
@@ -35,9 +35,9 @@ def product_sales(transactions: DataFrame) -> DataFrame:
     """Line items reduced to one row per product: sales, yearly sales, units and lines."""
     y1, y2 = day_in_year(1), day_in_year(2)
     return transactions.groupBy("PRODUCT_ID").agg(
-        F.sum("SALES_VALUE").alias("sales"),
-        F.sum(F.when(y1, F.col("SALES_VALUE"))).alias("sales_y1"),
-        F.sum(F.when(y2, F.col("SALES_VALUE"))).alias("sales_y2"),
+        money_sum("SALES_VALUE").alias("sales"),
+        money_sum(F.when(y1, F.col("SALES_VALUE"))).alias("sales_y1"),
+        money_sum(F.when(y2, F.col("SALES_VALUE"))).alias("sales_y2"),
         F.sum("QUANTITY").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
@@ -64,8 +64,8 @@ def commodity_cohort_yoy(household_products: DataFrame, dim_product: DataFrame,
         .join(trends.select("household_key", "HH_Trend"), "household_key")
         .groupBy(*cell, "household_key")
         .agg(
-            F.sum("sales_y1").alias("s1"),
-            F.sum("sales_y2").alias("s2"),
+            money_sum("sales_y1").alias("s1"),
+            money_sum("sales_y2").alias("s2"),
             F.sum("units_y1").alias("u1"),
             F.sum("units_y2").alias("u2"),
             (F.sum("lines_y1") > 0).alias("in_y1"),

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import day_in_year, ratio, trend_label, zero_money
+from basketlens.functions.expressions import day_in_year, money_sum, ratio, trend_label, zero_money
 
 
 
 def yearly_spend_columns() -> list[F.Column]:
     """Aggregates giving a household's net spend in year 1 and year 2 (0 when none)."""
     return [
-        F.coalesce(F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y1"),
-        F.coalesce(F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y2"),
+        F.coalesce(money_sum(F.when(day_in_year(1), F.col("SALES_VALUE"))), zero_money()).alias("Spend_Y1"),
+        F.coalesce(money_sum(F.when(day_in_year(2), F.col("SALES_VALUE"))), zero_money()).alias("Spend_Y2"),
     ]
 
 
@@ -59,9 +59,9 @@ def household_baskets(transactions: DataFrame) -> DataFrame:
     sums, null without lines), lines, first_day, last_day.
     """
     return transactions.groupBy("household_key", "BASKET_ID").agg(
-        F.sum("SALES_VALUE").alias("sales"),
-        F.sum(F.when(day_in_year(1), F.col("SALES_VALUE"))).alias("y1"),
-        F.sum(F.when(day_in_year(2), F.col("SALES_VALUE"))).alias("y2"),
+        money_sum("SALES_VALUE").alias("sales"),
+        money_sum(F.when(day_in_year(1), F.col("SALES_VALUE"))).alias("y1"),
+        money_sum(F.when(day_in_year(2), F.col("SALES_VALUE"))).alias("y2"),
         F.count(F.lit(1)).alias("lines"),
         F.min("DAY").alias("first_day"),
         F.max("DAY").alias("last_day"),
@@ -71,7 +71,7 @@ def household_baskets(transactions: DataFrame) -> DataFrame:
 def household_totals(baskets: DataFrame) -> DataFrame:
     """Net sales of all lines and basket records per purchasing household."""
     return baskets.groupBy("household_key").agg(
-        F.sum("sales").cast(config.MONEY_TYPE).alias("Sales"),
+        money_sum("sales").alias("Sales"),
         F.count(F.lit(1)).alias("basket_records"),
     )
 
@@ -92,7 +92,7 @@ def build_dim_household(
     joined afterwards. Households that were mailed or redeemed but never
     bought are left out.
     """
-    none_money = F.lit(None).cast("decimal(28,2)")
+    none_money = F.lit(None).cast(config.MONEY_TYPE)
     none_int = F.lit(None).cast("int")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     records = (
@@ -118,8 +118,8 @@ def build_dim_household(
     per_household = (
         records.groupBy("household_key")
         .agg(
-            F.coalesce(F.sum("y1"), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y1"),
-            F.coalesce(F.sum("y2"), zero_money()).cast(config.MONEY_TYPE).alias("Spend_Y2"),
+            F.coalesce(money_sum("y1"), zero_money()).alias("Spend_Y1"),
+            F.coalesce(money_sum("y2"), zero_money()).alias("Spend_Y2"),
             F.sum("basket").alias("Basket_Count"),
             F.sum("campaign").alias("Campaign_Count"),
             F.sum("redemption").alias("Redemption_Count"),

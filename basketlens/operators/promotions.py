@@ -28,7 +28,7 @@ def promo_sales_weekly(transactions: DataFrame, causal_weekly: DataFrame) -> Dat
     counts and shares.
     """
     per_basket = transactions.groupBy("PRODUCT_ID", "WEEK_NO", "BASKET_ID").agg(
-        F.sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
+        money_sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
     )
     weekly = per_basket.groupBy("PRODUCT_ID", "WEEK_NO").agg(
         money_sum("sales").alias("Sales"),

@@ -104,8 +104,8 @@ def window_contributions(daily: DataFrame, window_days: DataFrame) -> DataFrame:
     """
     joined = daily.join(F.broadcast(window_days), "DAY")
     return joined.groupBy("household_key", "CAMPAIGN").agg(
-        F.sum(F.when(~F.col("is_post"), F.col("Daily_Spend"))).alias("pre"),
-        F.sum(F.when(F.col("is_post"), F.col("Daily_Spend"))).alias("post"),
+        money_sum(F.when(~F.col("is_post"), F.col("Daily_Spend"))).alias("pre"),
+        money_sum(F.when(F.col("is_post"), F.col("Daily_Spend"))).alias("post"),
     )
 
 
@@ -128,7 +128,7 @@ def household_campaign_lift(
     """
     check_campaign_bound(campaigns)
     campaign_ids = campaigns.select(F.sort_array(F.collect_set("CAMPAIGN"))).scalar()
-    none_money = F.lit(None).cast("decimal(28,2)")
+    none_money = F.lit(None).cast(config.MONEY_TYPE)
     grid = households.select(
         "household_key",
         F.explode(campaign_ids).alias("CAMPAIGN"),
@@ -153,8 +153,8 @@ def household_campaign_lift(
         .unionByName(exposure)
         .groupBy("household_key", "CAMPAIGN")
         .agg(
-            F.coalesce(F.sum("pre"), zero_money()).cast(config.MONEY_TYPE).alias("Pre_Spend"),
-            F.coalesce(F.sum("post"), zero_money()).cast(config.MONEY_TYPE).alias("Post_Spend"),
+            F.coalesce(money_sum("pre"), zero_money()).alias("Pre_Spend"),
+            F.coalesce(money_sum("post"), zero_money()).alias("Post_Spend"),
             F.bool_or("exposed").alias("Exposed"),
             F.bool_or("in_grid").alias("in_grid"),
         )
@@ -265,7 +265,7 @@ def campaign_period_sales(daily: DataFrame, campaigns: DataFrame, last_day: int
     per_household = (
         daily.join(F.broadcast(running), "DAY")
         .groupBy("CAMPAIGN", "household_key")
-        .agg(F.sum("Daily_Spend").alias("spend"))
+        .agg(money_sum("Daily_Spend").alias("spend"))
     )
     per_campaign = per_household.groupBy("CAMPAIGN").agg(
         money_sum("spend").alias("Period_Sales"), F.count(F.lit(1)).alias("Period_Households")

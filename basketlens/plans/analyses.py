@@ -443,7 +443,7 @@ def category_rollup(m: RetailModel) -> DataFrame:
     """
     levels = ["DEPARTMENT", "COMMODITY_DESC", "SUB_COMMODITY_DESC"]
     lines = m.fact_transactions.groupBy("PRODUCT_ID", "BASKET_ID", "household_key").agg(
-        F.sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
+        money_sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
     )
     joined = lines.join(m.dim_product.select("PRODUCT_ID", *levels), "PRODUCT_ID")
     rolled = joined.rollup(*levels).agg(
@@ -470,7 +470,7 @@ def calendar_rollup(m: RetailModel) -> DataFrame:
     The calendar does not nest, so each node is the whole prefix of indexes.
     """
     per_day = m.fact_transactions.groupBy("DAY", "BASKET_ID", "household_key").agg(
-        F.sum("SALES_VALUE").alias("sales")
+        money_sum("SALES_VALUE").alias("sales")
     )
     cal = calendar_columns("DAY")
     levels = ["Year_Idx", "Quarter_Idx", "Month_Idx", "Week_No", "Day_Idx"]
@@ -545,7 +545,7 @@ def quantity_outliers(m: RetailModel, accuracy: int = 10000) -> DataFrame:
 def sales_by_hour(m: RetailModel) -> DataFrame:
     """Net sales, lines and baskets per hour of day; lines without a time form their own row."""
     per_basket = m.fact_transactions.groupBy("TRANS_HOUR", "BASKET_ID").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("SALES_VALUE").alias("sales")
+        F.count(F.lit(1)).alias("lines"), money_sum("SALES_VALUE").alias("sales")
     )
     return per_basket.groupBy("TRANS_HOUR").agg(
         F.sum("lines").alias("Lines"), F.count(F.lit(1)).alias("Baskets"), money_sum("sales").alias("Sales")
