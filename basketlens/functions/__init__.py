@@ -5,6 +5,7 @@ from basketlens.functions.expressions import (
     floor_div,
     money,
     money_sum,
+    money_total,
     promoted,
     ratio,
     trend_label,
@@ -17,6 +18,7 @@ __all__ = [
     "floor_div",
     "money",
     "money_sum",
+    "money_total",
     "promoted",
     "ratio",
     "trend_label",

@@ -44,6 +44,15 @@ def money_sum(c: str | Column) -> Column:
     return (total.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(config.MONEY_TYPE)
 
 
+def money_total(c: str | Column) -> Column:
+    """Exact grand total of a money column as ``decimal(18,2)``, for aggregates without grouping.
+
+    With a single buffer per task the decimal sum is cheaper than converting
+    every row to cents; grouped sums use ``money_sum``.
+    """
+    return F.sum(c).cast(config.MONEY_TYPE)
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` in double; null when either side is null or the divisor is 0."""
     return F.try_divide(col(num).cast("double"), F.nullif(col(den).cast("double"), F.lit(0.0)))

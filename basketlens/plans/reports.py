@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_money
+from basketlens.functions.expressions import floor_div, money_sum, money_total, ratio, zero_money
 from basketlens.operators import measures as measures_op
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.plans import sql_common as sql
@@ -50,12 +50,12 @@ def headline_kpis(m: RetailModel) -> DataFrame:
     """
     ft = m.fact_transactions
     t = ft.agg(
-        money_sum("SALES_VALUE").alias("Total_Sales"),
-        money_sum("GROSS_SALES").alias("Gross_Sales"),
+        money_total("SALES_VALUE").alias("Total_Sales"),
+        money_total("GROSS_SALES").alias("Gross_Sales"),
         F.sum("QUANTITY").alias("Total_Units"),
-        money_sum("TOTAL_DISC").alias("Total_Discount"),
-        money_sum("RETAIL_DISC").alias("Retail_Discount"),
-        money_sum("COUPON_DISC").alias("Coupon_Discount"),
+        money_total("TOTAL_DISC").alias("Total_Discount"),
+        money_total("RETAIL_DISC").alias("Retail_Discount"),
+        money_total("COUPON_DISC").alias("Coupon_Discount"),
     )
     baskets = ft.select(F.count_distinct("BASKET_ID")).scalar()
     households = ft.select(F.count_distinct("household_key")).scalar()
