@@ -20,6 +20,10 @@ from basketlens.plans.workspace import job_dir
 from basketlens.sources.readers import input_path
 from basketlens.streaming.ingest import line_item_stream
 
+# Layout of the aggregation state (yearly sums in whole cents). A change of
+# layout gets a new folder, so a restart never loads state of another shape.
+STATE_VERSION = 2
+
 LOG_SCHEMA = "household_key bigint, Spend_Y1 decimal(18,2), Spend_Y2 decimal(18,2), HH_Trend string, batch_id bigint"
 
 
@@ -73,7 +77,7 @@ def current_trends(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def household_trend_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the dataset's line items into the per-household trend table and return it."""
-    out = out_dir or job_dir(spark, root, "household_trend_stream")
+    out = out_dir or job_dir(spark, root, f"household_trend_stream/state-v{STATE_VERSION}")
     query = start_trend_stream(spark, input_path(root, "transaction_data"), out)
     query.awaitTermination()
     if query.exception() is not None:
