@@ -287,6 +287,22 @@ def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
     )
 
 
+@model_query
+def lift_window_sensitivity(m: RetailModel, windows: tuple[int, ...] = (14, 28, 56)) -> DataFrame:
+    """Lift by campaign type at several window lengths, one block of rows per length.
+
+    Shows how much the exposed-minus-control gap depends on the window; a
+    longer window leaves out campaigns whose post window would run past the
+    observation period. Columns: Window_Days, then those of
+    ``lift_by_campaign_type``.
+    """
+    parts = [lift_by_campaign_type.over(m, window_days=w).select(F.lit(w).alias("Window_Days"), "*") for w in windows]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 @model_query
 def coupon_funnel(m: RetailModel) -> DataFrame:
     """Per campaign: recipients, recipients offered a coupon, redeemers, and their mean spend.
@@ -657,18 +673,19 @@ SELECT e.n AS Exposed_Pairs, k.n AS Control_Pairs, e.pre AS Exposed_Mean_Pre, e.
 FROM e, k
 """
 
-LIFT_BY_CAMPAIGN_TYPE_SQL = f"""
+def _lift_sql(w: int, label: bool = False) -> str:
+    return f"""
 WITH h AS (SELECT DISTINCT household_key FROM transaction_data),
-q AS (SELECT * FROM campaign_desc WHERE START_DAY + 27 <= 711),
+q AS (SELECT * FROM campaign_desc WHERE START_DAY + {w - 1} <= 711),
 x AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table),
 g AS (SELECT h.household_key, q.CAMPAIGN, q.DESCRIPTION AS CAMPAIGN_TYPE, q.START_DAY AS s,
              x.CAMPAIGN IS NOT NULL AS exposed
       FROM h CROSS JOIN q LEFT JOIN x ON x.household_key = h.household_key AND x.CAMPAIGN = q.CAMPAIGN),
 sp AS (SELECT g.CAMPAIGN_TYPE, g.exposed,
-              coalesce(sum(CASE WHEN t.DAY BETWEEN greatest(1, g.s - 28) AND g.s - 1 THEN t.SALES_VALUE END), 0) AS pre,
-              coalesce(sum(CASE WHEN t.DAY BETWEEN g.s AND g.s + 27 THEN t.SALES_VALUE END), 0) AS post
+              coalesce(sum(CASE WHEN t.DAY BETWEEN greatest(1, g.s - {w}) AND g.s - 1 THEN t.SALES_VALUE END), 0) AS pre,
+              coalesce(sum(CASE WHEN t.DAY BETWEEN g.s AND g.s + {w - 1} THEN t.SALES_VALUE END), 0) AS post
        FROM g LEFT JOIN transaction_data t ON t.household_key = g.household_key
-            AND t.DAY BETWEEN greatest(1, g.s - 28) AND g.s + 27
+            AND t.DAY BETWEEN greatest(1, g.s - {w}) AND g.s + {w - 1}
        GROUP BY g.household_key, g.CAMPAIGN, g.CAMPAIGN_TYPE, g.exposed),
 a AS (SELECT CAMPAIGN_TYPE,
              CAST(sum(pre) FILTER (WHERE exposed) AS DECIMAL(18,2)) AS Exposed_Pre,
@@ -676,7 +693,7 @@ a AS (SELECT CAMPAIGN_TYPE,
              CAST(sum(pre) FILTER (WHERE NOT exposed) AS DECIMAL(18,2)) AS Control_Pre,
              CAST(sum(post) FILTER (WHERE NOT exposed) AS DECIMAL(18,2)) AS Control_Post
       FROM sp GROUP BY 1)
-SELECT a.CAMPAIGN_TYPE, (SELECT count(*) FROM q WHERE q.DESCRIPTION = a.CAMPAIGN_TYPE) AS Campaigns,
+SELECT {str(w) + ' AS Window_Days, ' if label else ''}a.CAMPAIGN_TYPE, (SELECT count(*) FROM q WHERE q.DESCRIPTION = a.CAMPAIGN_TYPE) AS Campaigns,
        Exposed_Pre, Exposed_Post, Control_Pre, Control_Post,
        {_div('Exposed_Post - Exposed_Pre', 'Exposed_Pre')} AS Exposed_Lift,
        {_div('Control_Post - Control_Pre', 'Control_Pre')} AS Control_Lift,
@@ -684,6 +701,13 @@ SELECT a.CAMPAIGN_TYPE, (SELECT count(*) FROM q WHERE q.DESCRIPTION = a.CAMPAIGN
 FROM a
 """
 
+
+LIFT_BY_CAMPAIGN_TYPE_SQL = _lift_sql(28)
+
+LIFT_WINDOW_SENSITIVITY_SQL = "\nUNION ALL\n".join(
+    "SELECT * FROM (" + _lift_sql(w, label=True).strip() + ")" for w in (14, 28, 56)
+)
+
 COUPON_FUNNEL_SQL = with_ctes(sql.DIM_HOUSEHOLD) + f"""
 , rc AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table),
 rd AS (SELECT DISTINCT household_key, CAMPAIGN FROM coupon_redempt),
