@@ -754,3 +754,51 @@ def sliced_measures(
 ) -> DataFrame:
     """Named measures evaluated together under groupings and filters (default: by trend cohort)."""
     return measures_op.sliced_measures(m, measures, by, where)
+
+
+# The default measure slice (by trend cohort), stated directly. Measures whose
+# table the household trend does not reach, or whose own filter replaces it,
+# repeat their total on every row; redemptions and campaign receipts of
+# households that never bought fall under a null trend.
+SLICED_MEASURES_SQL = with_ctes(sql.DIM_HOUSEHOLD, sql.FACT_CAUSAL_WEEKLY) + f"""
+, ex AS (SELECT DISTINCT household_key FROM campaign_table),
+lines AS (SELECT f.*, h.HH_Trend FROM transaction_data f JOIN dim_household h USING (household_key)),
+t AS (SELECT HH_Trend, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS total_sales,
+             count(DISTINCT household_key) AS active_households, count(DISTINCT BASKET_ID) AS total_baskets
+      FROM lines GROUP BY HH_Trend),
+y1 AS (SELECT HH_Trend, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS sales_y1 FROM lines WHERE DAY BETWEEN 1 AND 365 GROUP BY HH_Trend),
+y2 AS (SELECT HH_Trend, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS sales_y2 FROM lines WHERE DAY BETWEEN 366 AND 711 GROUP BY HH_Trend),
+se AS (SELECT HH_Trend, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS sales_exposed_hh FROM lines
+       WHERE household_key IN (SELECT household_key FROM ex) GROUP BY HH_Trend),
+su AS (SELECT HH_Trend, CAST(sum(SALES_VALUE) AS DECIMAL(18,2)) AS sales_unexposed_hh FROM lines
+       WHERE household_key NOT IN (SELECT household_key FROM ex) GROUP BY HH_Trend),
+he AS (SELECT HH_Trend, count(*) AS exposed_households FROM dim_household WHERE ReceivedAnyCampaign GROUP BY HH_Trend),
+hu AS (SELECT HH_Trend, count(*) AS unexposed_households FROM dim_household WHERE NOT ReceivedAnyCampaign GROUP BY HH_Trend),
+rd AS (SELECT h.HH_Trend, count(*) AS coupons_redeemed, count(DISTINCT r.household_key) AS households_redeeming
+       FROM coupon_redempt r LEFT JOIN dim_household h USING (household_key) GROUP BY h.HH_Trend),
+rc AS (SELECT h.HH_Trend, count(DISTINCT c.household_key) AS households_reached
+       FROM campaign_table c LEFT JOIN dim_household h USING (household_key) GROUP BY h.HH_Trend),
+k AS (SELECT HH_Trend FROM t UNION SELECT HH_Trend FROM y1 UNION SELECT HH_Trend FROM y2 UNION SELECT HH_Trend FROM se
+      UNION SELECT HH_Trend FROM su UNION SELECT HH_Trend FROM he UNION SELECT HH_Trend FROM hu
+      UNION SELECT HH_Trend FROM rd UNION SELECT HH_Trend FROM rc)
+SELECT k.HH_Trend, t.total_sales, t.active_households, {_div('t.total_sales', 't.total_baskets')} AS avg_basket_value,
+       y1.sales_y1, y2.sales_y2, {_div('coalesce(y2.sales_y2, 0) - y1.sales_y1', 'y1.sales_y1')} AS yoy_growth_pct,
+       (SELECT count(*) FROM dim_household WHERE HH_Trend = 'Growing') AS hh_growing,
+       (SELECT count(*) FROM dim_household WHERE HH_Trend = 'Declining') AS hh_declining,
+       se.sales_exposed_hh, su.sales_unexposed_hh,
+       ({_div('se.sales_exposed_hh', 'he.exposed_households')} - {_div('su.sales_unexposed_hh', 'hu.unexposed_households')})
+         / nullif({_div('su.sales_unexposed_hh', 'hu.unexposed_households')}, 0) AS marketing_lift_pct,
+       rd.coupons_redeemed, rd.households_redeeming,
+       {_div('rd.households_redeeming', 'he.exposed_households')} AS redemption_rate,
+       (SELECT count(*) FROM fact_causal_weekly WHERE OnDisplay_AnyStore) AS weeks_on_display,
+       rc.households_reached
+FROM k LEFT JOIN t ON t.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN y1 ON y1.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN y2 ON y2.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN se ON se.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN su ON su.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN he ON he.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN hu ON hu.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN rd ON rd.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+LEFT JOIN rc ON rc.HH_Trend IS NOT DISTINCT FROM k.HH_Trend
+"""
