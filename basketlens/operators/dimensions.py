@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens import config
@@ -30,9 +30,17 @@ def calendar_columns(day: str = "DAY") -> dict[str, F.Column]:
     }
 
 
-def build_dim_date(spark: SparkSession, last_day: int = config.LAST_DAY) -> DataFrame:
-    """One row per day 1..last_day with week, year, half, quarter and month indexes and labels."""
-    days = spark.range(1, last_day + 1, numPartitions=1).select(F.col("id").cast("int").alias("Day_Idx"))
+def build_dim_date(transactions: DataFrame, last_day: int = config.LAST_DAY) -> DataFrame:
+    """One row per day with week, year, half, quarter and month indexes and labels.
+
+    The calendar runs from day 1 to the later of ``last_day`` (the end of
+    the observation period) and the last day in the line items, so every
+    sold day has a calendar row. The day range is computed in Spark from a
+    one-row aggregate and exploded there.
+    """
+    end = F.greatest(F.lit(last_day), F.max("DAY"))
+    days = transactions.agg(F.explode(F.sequence(F.lit(1), end)).alias("Day_Idx"))
+    days = days.select(F.col("Day_Idx").cast("int").alias("Day_Idx"))
     cal = calendar_columns("Day_Idx")
     anchor = F.date_add(F.lit(config.ANCHOR_DATE), F.col("Day_Idx") - 1)
     return days.select(

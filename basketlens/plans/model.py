@@ -88,7 +88,7 @@ class RetailModel:
     # Model tables.
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.build_dim_date(self.spark)
+        return dimensions.build_dim_date(self.transaction_data)
 
     @cached_property
     def dim_product(self) -> DataFrame:

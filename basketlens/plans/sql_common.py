@@ -167,7 +167,7 @@ def with_ctes(*fragments: str) -> str:
     """``WITH`` followed by the given fragments, comma separated."""
     return "WITH " + ",".join(f.strip("\n") for f in fragments) + "\n"
 
-# The generated calendar.
+# The calendar: day 1 to the later of day 711 and the last sold day.
 DIM_DATE = """
 dim_date AS (
   SELECT CAST(d AS INTEGER) AS Day_Idx, CAST((d - 1) // 7 + 1 AS INTEGER) AS Week_No,
@@ -177,7 +177,7 @@ dim_date AS (
          strftime(DATE '2020-01-01' + CAST(d - 1 AS INTEGER), '%Y-%m') AS YearMonth,
          'Y' || CAST((d - 1) // 365 + 1 AS VARCHAR) AS YearLabel,
          'W' || lpad(CAST((d - 1) // 7 + 1 AS VARCHAR), 3, '0') AS WeekLabel
-  FROM range(1, 712) t(d)
+  FROM (SELECT unnest(range(1, greatest(711, (SELECT max(DAY) FROM transaction_data)) + 1)) AS d)
 )"""
 
 DIM_COUPON = """

@@ -270,7 +270,7 @@ def test_quantity_quantiles_against_brute_force(spark):
 def test_validation_flags_broken_tables(spark):
     m = make_model(
         spark,
-        transaction_data=[line(1, 800, "-5", qty=-1, time=2500)],
+        transaction_data=[line(1, 800, "-5", qty=-1, time=2500), line(1, 0, "1", week=1)],
         product=[(1, 5, "A", "Private", "B", "C", "D"), (1, 6, "A", "Private", "B", "C", "D")],
         campaign_desc=[("TypeA", 1, 5, 20), ("TypeA", 1, 5, 20)],
     )
@@ -281,8 +281,11 @@ def test_validation_flags_broken_tables(spark):
     assert keys[("product", "PRODUCT_ID")]["Passed"] is False
     assert keys[("dim_campaign", "CAMPAIGN")]["Passed"] is False
     assert keys[("dim_date", "Day_Idx")]["Passed"] is True
+    assert ranges["DAY"]["Out_Of_Range"] == 2
     rel = {(r["From_Table"], r["From_Column"]): r for r in checks.validate_relationships.over(m).collect()}
+    # The calendar reaches the last sold day (800); only the day-0 line has no calendar row.
     assert rel[("fact_transactions", "DAY")]["Orphan_Rows"] == 1
+    assert tables.dim_date.over(m).count() == 800
 
 
 def test_headline_targets_within_tolerance(spark):
