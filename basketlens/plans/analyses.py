@@ -255,6 +255,31 @@ def diff_in_diff(m: RetailModel, window: str = "complete") -> DataFrame:
     )
 
 
+@model_query
+def diff_in_diff_by_campaign(m: RetailModel) -> DataFrame:
+    """Difference in differences per campaign with a complete post window.
+
+    The pooled estimate split by campaign: mean change in spend (post minus
+    pre, zero spenders included) of exposed and of control households, and
+    their difference. Columns: CAMPAIGN, CAMPAIGN_TYPE, Exposed_Pairs,
+    Control_Pairs, Exposed_Mean_Delta, Control_Mean_Delta, Diff_In_Diff.
+    """
+    t = _arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS).filter(
+        F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY
+    )
+    exposed = _mean(F.col("Exposed_Post") - F.col("Exposed_Pre"), "Exposed_Pairs")
+    control = _mean(F.col("Control_Post") - F.col("Control_Pre"), "Control_Pairs")
+    return t.select(
+        "CAMPAIGN",
+        "CAMPAIGN_TYPE",
+        "Exposed_Pairs",
+        "Control_Pairs",
+        exposed.alias("Exposed_Mean_Delta"),
+        control.alias("Control_Mean_Delta"),
+        (exposed - control).alias("Diff_In_Diff"),
+    )
+
+
 @model_query
 def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
     """Relative spend change after campaign start per arm and campaign type, for a window length.
@@ -673,6 +698,18 @@ SELECT e.n AS Exposed_Pairs, k.n AS Control_Pairs, e.pre AS Exposed_Mean_Pre, e.
 FROM e, k
 """
 
+DIFF_IN_DIFF_BY_CAMPAIGN_SQL = """
+WITH l AS (""" + AGG_HOUSEHOLD_CAMPAIGN_LIFT_SQL.strip() + """)
+SELECT CAMPAIGN, CAMPAIGN_TYPE, count(*) FILTER (WHERE Exposed) AS Exposed_Pairs,
+       count(*) FILTER (WHERE NOT Exposed) AS Control_Pairs,
+       avg(CAST(Spend_Delta AS DOUBLE)) FILTER (WHERE Exposed) AS Exposed_Mean_Delta,
+       avg(CAST(Spend_Delta AS DOUBLE)) FILTER (WHERE NOT Exposed) AS Control_Mean_Delta,
+       avg(CAST(Spend_Delta AS DOUBLE)) FILTER (WHERE Exposed) - avg(CAST(Spend_Delta AS DOUBLE)) FILTER (WHERE NOT Exposed)
+         AS Diff_In_Diff
+FROM l WHERE Has_Complete_Post_Window GROUP BY CAMPAIGN, CAMPAIGN_TYPE
+"""
+
+
 def _lift_sql(w: int, label: bool = False) -> str:
     return f"""
 WITH h AS (SELECT DISTINCT household_key FROM transaction_data),

@@ -1,4 +1,8 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result.
+
+Money, integers, text, flags and dates must match exactly; doubles within a
+relative tolerance of 1e-9, since the two engines may add in another order.
+"""
 
 from __future__ import annotations
 
@@ -6,35 +10,42 @@ import datetime as dt
 import decimal
 import math
 
+REL_TOL = 1e-9
+ABS_TOL = 1e-12
+
 
-def canonical(value) -> str:
-    """A text form in which equal results compare equal: money exact, doubles to 9 digits."""
+def normal(value):
+    """A comparable form: money as exact text, doubles as floats, the rest as text."""
     if value is None:
-        return "<null>"
+        return None
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, decimal.Decimal):
         return format(value.quantize(decimal.Decimal("0.01")), "f")
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if value == 0:
-            return "0"
-        return f"{value:.9g}"
+        return value
     if isinstance(value, (dt.date, dt.datetime)):
         return value.isoformat()
     return str(value)
 
 
+def _key(row):
+    return tuple(
+        ("", "") if v is None else (("f", f"{v:.6g}") if isinstance(v, float) else ("s", v)) for v in row
+    )
+
+
+def _rows(raw):
+    return sorted((tuple(normal(v) for v in r) for r in raw), key=_key)
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    rows = df.collect()
-    return df.columns, sorted(tuple(canonical(v) for v in r) for r in rows)
+    return df.columns, _rows(df.collect())
 
 
 def duck_rows(con, query: str) -> tuple[list[str], list[tuple]]:
     cur = con.execute(query)
-    cols = [d[0] for d in cur.description]
-    return cols, sorted(tuple(canonical(v) for v in r) for r in cur.fetchall())
+    return [d[0] for d in cur.description], _rows(cur.fetchall())
 
 
 def register_inputs(con, folder: str, names) -> None:
@@ -42,14 +53,25 @@ def register_inputs(con, folder: str, names) -> None:
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(float(a), float(b), rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    return a == b
+
+
 def diff(spark_result, duck_result, limit: int = 5) -> str | None:
     """None when the two results agree; otherwise a short description of the difference."""
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
-    if s_rows == d_rows:
+    if len(s_rows) != len(d_rows):
+        return f"rows {len(s_rows)} vs {len(d_rows)}; first spark: {s_rows[:limit]}; first duckdb: {d_rows[:limit]}"
+    bad = [(a, b) for a, b in zip(s_rows, d_rows) if not all(_same(x, y) for x, y in zip(a, b))]
+    if not bad:
         return None
-    only_s = sorted(set(s_rows) - set(d_rows))[:limit]
-    only_d = sorted(set(d_rows) - set(s_rows))[:limit]
-    return f"rows {len(s_rows)} vs {len(d_rows)}; only spark: {only_s}; only duckdb: {only_d}"
+    return f"{len(bad)} of {len(s_rows)} rows differ; e.g. spark {bad[0][0]} vs duckdb {bad[0][1]}"
