@@ -66,7 +66,7 @@ KINDS = [
          lambda x: F.lit(True), 0.8, "mail|contact|write to", 0.2),
     Kind("ip", r"[0-9]\.[0-9]", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
          lambda x: x.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"), 0.6, "host|server|address|ip", 0.2),
-    Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++",
+    Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9]){15,}+",
          lambda x: once(_digits(x), lambda d: F.length(d).between(16, 19) & F.when(F.length(d).between(16, 19), passes_luhn(d))),
          0.7, "card|visa|credit|pay", 0.3),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
