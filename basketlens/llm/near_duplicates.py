@@ -1,8 +1,9 @@
 """Near duplicates: MinHash bands propose pairs, sequential Bayesian tests prune them, whole shingle sets confirm.
 
 Texts with equal shingle sets form a class, and only one row of each class goes on. Classes that
-share a band of their signatures are first compared with one centre per band. Whatever a band
-still holds apart after that is compared across its components, so no link is lost.
+share a band of their signatures are first compared with one centre per band. Members of bands that
+still hold several components are then joined by their rarest shingles, of which any two similar sets share one. So no link
+is lost, and texts that only have a common passage never meet, however many they are.
 """
 
 from __future__ import annotations
@@ -12,16 +13,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.byte_words import Chunk, chunks, mix, words
 from basketlens.llm.graph import connected_components
 from basketlens.llm.storage import stored
 
-BANDS = 20
-BAND_ROWS = 4
+# A pair at a similarity of 0.8 shares no band with a chance of 1 in 10,000, one at 0.85 of 1 in a million.
+BANDS = 30
+BAND_ROWS = 6
 HASHES = BANDS * BAND_ROWS
+#: Signature rows kept for the sequential test.
+COMPARED = 96
 #: Signature rows that the sequential test compares before each decision.
 BATCH = 16
 #: Chance accepted of pruning a pair that is similar enough.
@@ -63,8 +67,8 @@ def least_matches(percent: int, miss: float) -> np.ndarray:
     distribution; a pair is pruned once less than ``miss`` of it lies at or above the threshold.
     """
     grid = (np.arange(20000) + 0.5) / 20000
-    least = np.zeros(HASHES + 1, int)
-    for n in range(1, HASHES + 1):
+    least = np.zeros(COMPARED + 1, int)
+    for n in range(1, COMPARED + 1):
         for m in range(n + 1):
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             density = np.exp(log - log.max())
@@ -102,7 +106,7 @@ def _signed(size: int):
                     pa.array(count.astype(np.int64)),
                     pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
                     pa.ListArray.from_arrays(pa.array((where * BANDS).astype(np.int32)), pa.array(bands.ravel().view(np.int64))),
-                    _binary(signature.astype(np.uint16), where),
+                    _binary(signature[:, :COMPARED].astype(np.uint16), where),
                 ], ["doc_id", "n_shingles", "print_1", "print_2", "bands", "signature"])
 
     return run
@@ -122,12 +126,12 @@ def _likely(percent: int, miss: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, HASHES) for c in ("sign_a", "sign_b")]
+            sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, COMPARED) for c in ("sign_a", "sign_b")]
             alive = np.arange(batch.num_rows)
             matches = np.zeros(batch.num_rows, int)
-            for at in range(0, HASHES, BATCH):
+            for at in range(0, COMPARED, BATCH):
                 matches[alive] += (sides[0][alive, at : at + BATCH] == sides[1][alive, at : at + BATCH]).sum(axis=1)
-                alive = alive[matches[alive] >= least[min(at + BATCH, HASHES)]]
+                alive = alive[matches[alive] >= least[at + BATCH]]
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     return run
@@ -167,19 +171,44 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, pe
     )
 
 
-def _apart(bands: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs that share a band but not yet a component.
+def _shingle_lists(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(2)):
+                key, at = shingles(chunk, size)
+                lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(key.view(np.int64)))
+                own = batch.slice(chunk.first, len(at) - 1)
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), lists], ["doc_id", "component", "shingles"])
+
+    return run
+
+
+def _across(bands: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs in different components that may be similar, among the members of bands with several components.
 
-    In each band the largest component is set against the members outside it, and those against
-    each other; pairs within a component, the bulk of any large group, never arise.
+    With its n shingles ordered from rare to common, a set shares one of the first n - least + 1 with any set
+    that is similar enough, where least is the number that they must have in common. Of the sets that share such a
+    shingle, those outside the largest component meet all others; pairs within a component never arise.
     """
-    placed = bands.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band", "key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = placed.join(main, ["band", "key"])
-    others = open_.where("component != main").select("band", "key", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("n_shingles").alias("n_x"))
-    return open_.join(others, ["band", "key"]).where("component != of_x").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"), "n_x", "n_shingles"
+    component = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = stored(bands.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    several = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_ = placed.join(several, ["band", "key"], "left_semi").select("doc_id", "component").distinct()
+    lists = open_.join(texts, "doc_id").select("doc_id", "component", "text").mapInArrow(_shingle_lists(size), "doc_id long, component long, shingles array<long>")
+    each = stored(lists, "shingles").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "shingle"))
+    first = each.join(often, "shingle").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1)
+    first = stored(first.where("often > 1").select("shingle", "doc_id", "component", "n", "place"), "prefixes")
+    parts = first.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    main = parts.groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    members = first.join(main, "shingle")
+    others = members.where("component != main").select("shingle", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("n").alias("n_x"), F.col("place").alias("place_x"))
+    # If this is the first shingle that two sets share, they can share no more than what follows it in either.
+    common = 1 + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
+    alike = (100 + percent) * common >= percent * (F.col("n") + F.col("n_x"))
+    return members.join(others, "shingle").where((F.col("component") != F.col("of_x")) & alike).select(
+        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")
     )
 
 
@@ -202,17 +231,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, miss: flo
     classes = stored(signed.join(heads.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "heads")
     texts = texts.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    bands = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    centres = bands.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    bands = stored(bands.join(centres, ["band", "key"]), "bands")
+    bands = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    shared = bands.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    bands = stored(bands.join(shared, ["band", "key"]).select("band", "key", "doc_id", "a"), "bands")
 
-    def fit(x: str, y: str):  # sets of too different sizes can't be similar enough
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return _links(stored(pairs.distinct(), "pairs"), classes, texts, size, percent, miss)
 
-    stars = stored(bands.where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "stars")
-    links = _links(stars, classes, texts, size, percent, miss)
-    rest = _apart(bands, connected_components(links)).where(fit("n_x", "n_shingles")).select("a", "b").distinct()
-    links = links.union(_links(stored(rest.join(stars, ["a", "b"], "left_anti"), "rest"), classes, texts, size, percent, miss))
+    links = confirm(bands.where("doc_id != a").select("a", F.col("doc_id").alias("b")))
+    links = links.union(confirm(_across(bands, links, texts, size, percent)))
     component = connected_components(links).withColumnRenamed("node", "head")
 
     groups = heads.join(component, "head", "left").select(*same, F.coalesce("component", "head").alias("_component"))

@@ -72,7 +72,7 @@ def test_odd_rows(spark):
 
 def test_sequential_test_prunes_by_matches():
     least = least_matches(85, 1e-6)
-    assert least[16] < least[80] < 68 and (np.diff(least) >= 0).all()
+    assert least[16] < least[96] < 82 and (np.diff(least) >= 0).all()
 
 
 def test_components(spark):
