@@ -13,83 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_STR = T.StringType()
-
-SPEC_SCHEMA = T.StructType(
-    [
-        T.StructField("name", _STR),
-        T.StructField("version", _STR),
-        T.StructField(
-            "tables",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("name", _STR),
-                        T.StructField("source", _STR),
-                        T.StructField("kind", _STR),
-                        T.StructField("grain", _STR),
-                        T.StructField("primaryKey", _STR),
-                        T.StructField("rowCount", T.LongType()),
-                        T.StructField("isStorytellingTable", T.BooleanType()),
-                        T.StructField("$comment", _STR),
-                        T.StructField(
-                            "columns",
-                            T.ArrayType(
-                                T.StructType(
-                                    [
-                                        T.StructField("name", _STR),
-                                        T.StructField("type", _STR),
-                                        T.StructField("description", _STR),
-                                    ]
-                                )
-                            ),
-                        ),
-                        T.StructField(
-                            "hierarchies",
-                            T.ArrayType(
-                                T.StructType(
-                                    [T.StructField("name", _STR), T.StructField("levels", T.ArrayType(_STR))]
-                                )
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        ),
-        T.StructField(
-            "relationships",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("from", _STR),
-                        T.StructField("fromColumn", _STR),
-                        T.StructField("to", _STR),
-                        T.StructField("toColumn", _STR),
-                        T.StructField("cardinality", _STR),
-                        T.StructField("crossFilter", _STR),
-                        T.StructField("$comment", _STR),
-                    ]
-                )
-            ),
-        ),
-        T.StructField(
-            "measures",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("name", _STR),
-                        T.StructField("table", _STR),
-                        T.StructField("expression", _STR),
-                        T.StructField("format", _STR),
-                        T.StructField("description", _STR),
-                    ]
-                )
-            ),
-        ),
-    ]
+
+# Arrays are first read as arrays of texts, then entry by entry, so an entry of the wrong shape
+# gives a row of nulls and leaves the others alone.
+SPEC_SCHEMA = "name string, version string, tables array<string>, relationships array<string>, measures array<string>"
+TABLE_SCHEMA = (
+    "name string, source string, kind string, grain string, primaryKey string, rowCount bigint, "
+    "isStorytellingTable boolean, `$comment` string, columns array<string>, hierarchies array<string>"
+)
+COLUMN_SCHEMA = "name string, type string, description string"
+HIERARCHY_SCHEMA = "name string, levels array<string>"
+RELATIONSHIP_SCHEMA = (
+    "`from` string, fromColumn string, `to` string, toColumn string, cardinality string, crossFilter string, `$comment` string"
 )
+MEASURE_SCHEMA = "name string, `table` string, expression string, format string, description string"
+
+
+def _entries(df: DataFrame, keep: list, array: str, schema: str, name: str) -> DataFrame:
+    """One row per entry of an array of JSON texts: the parsed entry ``name`` and its place ``name_pos`` from 0."""
+    texts = df.select(*keep, F.posexplode(array).alias(f"{name}_pos", "_text"))
+    return texts.withColumn(name, F.from_json("_text", schema)).drop("_text")
 
 
 def _is_valid(text: Column) -> Column:
@@ -97,8 +40,11 @@ def _is_valid(text: Column) -> Column:
     shape = F.schema_of_variant(v)
     name = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))
     tables = F.schema_of_variant(F.try_variant_get(v, "$.tables", "variant"))
+    # The variant parser ignores what follows the object. Inside an array, anything but one whole value breaks the count.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
     return (
         v.isNotNull()
+        & alone
         & shape.startswith("OBJECT")
         & F.coalesce(name == F.lit("STRING"), F.lit(False))
         & F.coalesce(tables.startswith("ARRAY"), F.lit(False))
@@ -125,9 +71,7 @@ def quarantined_specs(classified: DataFrame) -> DataFrame:
 
 
 def _tables(specs: DataFrame) -> DataFrame:
-    return specs.select(
-        "spec_id", "model_name", F.posexplode("spec.tables").alias("t_pos", "t")
-    ).withColumn("Table_Order", (F.col("t_pos") + 1).cast("int"))
+    return _entries(specs, ["spec_id", "model_name"], "spec.tables", TABLE_SCHEMA, "t").withColumn("Table_Order", (F.col("t_pos") + 1).cast("int"))
 
 
 def catalog_tables(specs: DataFrame) -> DataFrame:
@@ -150,10 +94,8 @@ def catalog_tables(specs: DataFrame) -> DataFrame:
 
 def catalog_columns(specs: DataFrame) -> DataFrame:
     """One row per column entry of every table of each valid document."""
-    c = _tables(specs).select(
-        "spec_id", "Table_Order", "model_name", F.col("t.name").alias("table_name"),
-        F.posexplode("t.columns").alias("c_pos", "c"),
-    )
+    keep = ["spec_id", "Table_Order", "model_name", F.col("t.name").alias("table_name")]
+    c = _entries(_tables(specs), keep, "t.columns", COLUMN_SCHEMA, "c")
     return c.select(
         "spec_id",
         "Table_Order",
@@ -168,7 +110,7 @@ def catalog_columns(specs: DataFrame) -> DataFrame:
 
 def catalog_relationships(specs: DataFrame) -> DataFrame:
     """One row per relationship entry of each valid document, repeats kept."""
-    r = specs.select("spec_id", "model_name", F.posexplode("spec.relationships").alias("r_pos", "r"))
+    r = _entries(specs, ["spec_id", "model_name"], "spec.relationships", RELATIONSHIP_SCHEMA, "r")
     return r.select(
         "spec_id",
         (F.col("r_pos") + 1).cast("int").alias("Relationship_Order"),
@@ -208,7 +150,7 @@ def measure_category(name: Column) -> Column:
 
 def catalog_measures(specs: DataFrame) -> DataFrame:
     """One row per measure entry of each valid document, with a category from its name."""
-    mm = specs.select("spec_id", "model_name", F.posexplode("spec.measures").alias("m_pos", "m"))
+    mm = _entries(specs, ["spec_id", "model_name"], "spec.measures", MEASURE_SCHEMA, "m")
     return mm.select(
         "spec_id",
         (F.col("m_pos") + 1).cast("int").alias("Measure_Order"),
@@ -224,10 +166,8 @@ def catalog_measures(specs: DataFrame) -> DataFrame:
 
 def catalog_hierarchies(specs: DataFrame) -> DataFrame:
     """One row per level of every hierarchy of every table of each valid document."""
-    h = _tables(specs).select(
-        "spec_id", "Table_Order", "model_name", F.col("t.name").alias("table_name"),
-        F.posexplode("t.hierarchies").alias("h_pos", "h"),
-    )
+    keep = ["spec_id", "Table_Order", "model_name", F.col("t.name").alias("table_name")]
+    h = _entries(_tables(specs), keep, "t.hierarchies", HIERARCHY_SCHEMA, "h")
     lv = h.select(
         "spec_id", "Table_Order", (F.col("h_pos") + 1).cast("int").alias("Hierarchy_Order"),
         "model_name", "table_name", F.col("h.name").alias("hierarchy_name"),

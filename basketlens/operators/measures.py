@@ -251,6 +251,15 @@ def _with_attributes(model, fact: str, df: DataFrame, by: list[str]) -> DataFram
     return df
 
 
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join grouped results on ``keys``; null is a group like any other. Without keys, all groups meet."""
+    if not keys:
+        return left.crossJoin(right)
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(right, same, how).drop(*(f"_{k}" for k in keys))
+
+
 def sliced_measures(model, measures, by=(), where=None) -> DataFrame:
     """Evaluate named measures together, grouped by ``by`` and filtered by ``where``.
 
@@ -312,10 +321,16 @@ def sliced_measures(model, measures, by=(), where=None) -> DataFrame:
             *[F.max(c).alias(c) for c in cols]
         )
     else:
-        raise ValueError("every requested measure needs a grouping its table cannot reach")
+        # No table reaches every column: the groups are all combinations of those that each table has.
+        repeated.sort(key=lambda r: -len(r[0]))
+        combined = repeated[0][1].select(*repeated[0][0])
+        for keys, df, _ in repeated[1:]:
+            new = [c for c in keys if c not in combined.columns]
+            if new:
+                combined = _join_groups(combined, df.select(*keys).distinct(), [c for c in keys if c not in new], "inner")
     for keys, df, names in repeated:
         if keys:
-            combined = combined.join(df, keys, "left")
+            combined = _join_groups(combined, df, keys, "left")
         else:
             for n in names:
                 combined = combined.withColumn(n, df.select(n).scalar())

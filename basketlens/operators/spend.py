@@ -14,18 +14,8 @@ from pyspark.sql import functions as F
 from basketlens import config
 from basketlens.functions.expressions import money_sum, zero_money
 
-
-
-# The campaign calendar is a fixed, small table; windows derived from it are
-# broadcast. This bound makes that explicit: a larger calendar is refused
-# rather than broadcast.
-MAX_CAMPAIGNS = 10_000
-
-
-def check_campaign_bound(campaigns: DataFrame, limit: int = MAX_CAMPAIGNS) -> None:
-    """Raise if the campaign calendar has more than ``limit`` rows (counted on at most limit + 1)."""
-    if campaigns.limit(limit + 1).count() > limit:
-        raise ValueError(f"campaign calendar exceeds {limit} rows; it is broadcast and must stay small")
+# Parts that the campaign calendar is dealt into when every household meets every campaign.
+GRID_PARTS = 16
 
 
 def household_daily_spend(transactions: DataFrame) -> DataFrame:
@@ -98,11 +88,10 @@ def campaign_window_days(
 def window_contributions(daily: DataFrame, window_days: DataFrame) -> DataFrame:
     """Pre and post spend per (household, campaign) for households that spent in a window.
 
-    The window calendar is bounded by the fixed campaign calendar times the
-    window length, so it is broadcast and the day join needs no shuffle of
-    the daily spend.
+    The calendar is usually small enough for Spark to broadcast, and then the
+    daily spend isn't shuffled.
     """
-    joined = daily.join(F.broadcast(window_days), "DAY")
+    joined = daily.join(window_days, "DAY")
     return joined.groupBy("household_key", "CAMPAIGN").agg(
         money_sum(F.when(~F.col("is_post"), F.col("Daily_Spend"))).alias("pre"),
         money_sum(F.when(F.col("is_post"), F.col("Daily_Spend"))).alias("post"),
@@ -121,17 +110,18 @@ def household_campaign_lift(
     """Dense grid of every purchasing household and every campaign with window spend.
 
     ``households`` has one row per purchasing household and ``campaigns`` is
-    the campaign dimension. The grid is made by exploding the campaign list
-    (a scalar subquery over the fixed calendar) per household; grid rows,
+    the campaign dimension. Each household meets each part of the calendar in a
+    join, so no task needs all campaigns at once; grid rows,
     window spend and received pairs are unioned and aggregated once per
     (household, campaign), so no join against the grid is needed.
     """
-    check_campaign_bound(campaigns)
-    campaign_ids = campaigns.select(F.sort_array(F.collect_set("CAMPAIGN"))).scalar()
+    part = F.pmod(F.xxhash64("CAMPAIGN"), F.lit(GRID_PARTS)).cast("int")
+    calendar = campaigns.select("CAMPAIGN", part.alias("part")).distinct()
     none_money = F.lit(None).cast(config.MONEY_TYPE)
-    grid = households.select(
+    spread = households.select("household_key", F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1))).alias("part"))
+    grid = spread.join(calendar, "part").select(
         "household_key",
-        F.explode(campaign_ids).alias("CAMPAIGN"),
+        "CAMPAIGN",
         none_money.alias("pre"),
         none_money.alias("post"),
         F.lit(False).alias("exposed"),
@@ -166,7 +156,7 @@ def household_campaign_lift(
         (F.col("START_DAY") + post_days - 1 <= last_day).alias("Has_Complete_Post_Window"),
         (F.col("END_DAY") > last_day).alias("Extends_Past_Observation"),
     )
-    return pairs.join(F.broadcast(attrs), "CAMPAIGN").select(
+    return pairs.join(attrs, "CAMPAIGN").select(
         "household_key",
         "CAMPAIGN",
         "CAMPAIGN_TYPE",
@@ -197,7 +187,6 @@ def campaign_arm_totals(
     Control_Pre, Control_Post (exact decimals; arm sums are 0 for a non-empty
     arm without spend and null for an empty arm).
     """
-    check_campaign_bound(campaigns)
     window_days = campaign_window_days(campaigns, pre_days, post_days, last_day)
     buyers = households.select("household_key")
     exposed_pairs = received.select("household_key", "CAMPAIGN").distinct().join(buyers, "household_key", "left_semi")
@@ -207,7 +196,7 @@ def campaign_arm_totals(
     )
     day_totals = daily.groupBy("DAY").agg(F.sum("Daily_Spend").alias("day_spend"))
     all_spend = (
-        day_totals.join(F.broadcast(window_days), "DAY")
+        day_totals.join(window_days, "DAY")
         .groupBy("CAMPAIGN")
         .agg(
             F.sum(F.when(~F.col("is_post"), F.col("day_spend"))).alias("all_pre"),
@@ -250,10 +239,9 @@ def campaign_period_sales(daily: DataFrame, campaigns: DataFrame, last_day: int
     """Net sales and distinct shoppers within each campaign's own days (inclusive).
 
     Campaigns overlap, so a day counts for every campaign running on it. The
-    campaign calendar is expanded to its days and broadcast; the daily spend
-    joins it on the day.
+    campaign calendar is expanded to its days, and the daily spend joins it
+    on the day.
     """
-    check_campaign_bound(campaigns)
     running = campaigns.select(
         "CAMPAIGN",
         F.explode(
@@ -263,7 +251,7 @@ def campaign_period_sales(daily: DataFrame, campaigns: DataFrame, last_day: int
         ).alias("DAY"),
     )
     per_household = (
-        daily.join(F.broadcast(running), "DAY")
+        daily.join(running, "DAY")
         .groupBy("CAMPAIGN", "household_key")
         .agg(money_sum("Daily_Spend").alias("spend"))
     )

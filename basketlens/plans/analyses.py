@@ -213,7 +213,7 @@ def exposure_comparison(m: RetailModel) -> DataFrame:
 def _arm_totals(m: RetailModel, pre_days: int, post_days: int) -> DataFrame:
     return spend.campaign_arm_totals(
         m.buyers, m.household_daily, m.dim_campaign, m.fact_campaign_received, pre_days, post_days
-    ).join(F.broadcast(m.dim_campaign), "CAMPAIGN")
+    ).join(m.dim_campaign, "CAMPAIGN")
 
 
 @model_query

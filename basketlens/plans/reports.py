@@ -306,7 +306,7 @@ def _exposed_households(m: RetailModel) -> DataFrame:
     """Households that received a campaign ending within the observation period."""
     kept = m.kept_campaigns.select("CAMPAIGN")
     return (
-        m.fact_campaign_received.join(F.broadcast(kept), "CAMPAIGN", "left_semi")
+        m.fact_campaign_received.join(kept, "CAMPAIGN", "left_semi")
         .select("household_key")
         .distinct()
         .withColumn("exposed", F.lit(True))
@@ -325,7 +325,7 @@ def kpis_marketing(m: RetailModel) -> DataFrame:
     n_unexposed = reach.select(F.count_if(~F.col("ReceivedAnyCampaign"))).scalar()
     kept = m.kept_campaigns.select("CAMPAIGN")
     redeeming = (
-        m.coupon_redempt.join(F.broadcast(kept), "CAMPAIGN", "left_semi")
+        m.coupon_redempt.join(kept, "CAMPAIGN", "left_semi")
         .select(F.count_distinct("household_key"))
         .scalar()
     )
@@ -357,7 +357,7 @@ def sales_by_campaign_type(m: RetailModel) -> DataFrame:
     """Net sales of households exposed to each campaign type, total and per household."""
     kept = m.kept_campaigns.select("CAMPAIGN", "CAMPAIGN_TYPE")
     type_households = (
-        m.fact_campaign_received.join(F.broadcast(kept), "CAMPAIGN")
+        m.fact_campaign_received.join(kept, "CAMPAIGN")
         .select("CAMPAIGN_TYPE", "household_key")
         .distinct()
     )

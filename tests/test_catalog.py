@@ -130,3 +130,17 @@ def test_catalog_build_writes_quarantine(spark, tmp_path):
         "catalog_hierarchies": 6,
         "quarantine": 4,
     }
+
+
+def test_text_around_the_object_is_quarantined_and_odd_entries_leave_the_others(spark):
+    t = dt.datetime(2021, 1, 1)
+    odd = {"name": "m", "tables": [3, {"name": "t", "columns": ["x", {"name": "c"}], "hierarchies": [1, {"name": "h", "levels": ["a"]}]}], "relationships": [None, {"from": "t"}], "measures": [[], {"name": "n"}]}
+    texts = [json.dumps(odd), '{"name":"a","tables":[]} trailing', '{"name":"a","tables":[]}]', '{"name":"a","tables":[]} {}', '{"name":"a","tables":[]},1', ' {"name":"a","tables":[]} ']
+    classified = cat.classify_specs(make_model(spark, model_specs=[(i, t, x) for i, x in enumerate(texts)]).model_specs)
+    specs = cat.valid_specs(classified)
+    assert {r["spec_id"] for r in specs.collect()} == {0, 5}
+    assert {(r["Table_Order"], r["table_name"]) for r in cat.catalog_tables(specs).collect()} == {(1, None), (2, "t")}
+    assert {(r["Column_Order"], r["column_name"]) for r in cat.catalog_columns(specs).collect()} == {(1, None), (2, "c")}
+    assert [r["level_column"] for r in cat.catalog_hierarchies(specs).collect()] == ["a"]
+    assert {r["from_table"] for r in cat.catalog_relationships(specs).collect()} == {None, "t"}
+    assert {r["measure_name"] for r in cat.catalog_measures(specs).collect()} == {None, "n"}

@@ -31,9 +31,3 @@ def test_no_python_workers_or_pairing_joins(spark, job):
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(reports.households_by_trend(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<household_key:bigint,DAY:int,SALES_VALUE:decimal(18,2)>" in text
-
-
-def test_campaign_calendar_is_broadcast(spark):
-    text = plan_text(aggregates.agg_household_campaign_lift(spark, data_dir("sf0.001")))
-    assert "BroadcastHashJoin" in text
-    assert "BroadcastExchange" in text
