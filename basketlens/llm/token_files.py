@@ -22,6 +22,8 @@ from basketlens.llm.storage import new_folder
 
 END_ID = 1
 WORD_END = "</w>"
+#: Marks after a word that the tokenizer takes as one part of their own.
+MARKS = ".,;:!?#$%&*|"
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
 
@@ -60,15 +62,18 @@ class WordTokenizer:
         plain, other = [], []
         for word in words:
             text = word.decode()
-            (plain if text.isalpha() and text.lower().isalpha() else other).append((word, text))
-        # A word of letters alone ends in exactly one word-end token, so many can go in one call.
+            letters = text.rstrip(MARKS)
+            (plain if letters.isalpha() and letters.lower().isalpha() else other).append((word, text))
+        # Letters end in exactly one word-end token, and so do the marks after them; so many words can go in one call.
         for at in range(0, len(plain), 1000):
             group = plain[at : at + 1000]
             ids = np.array(self.tokenizer.encode(" ".join(t for _, t in group), add_special_tokens=False).ids, "<i4")
             ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) != len(group):
+            parts = np.cumsum([2 if t[-1] in MARKS else 1 for _, t in group])
+            if len(ends) != parts[-1]:
                 other += group
                 continue
+            ends = ends[parts - 1]
             packed, start = ids.tobytes(), 0
             for (word, _), end in zip(group, (4 * ends).tolist()):
                 self.known[word] = packed[start:end]
