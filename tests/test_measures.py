@@ -94,3 +94,12 @@ def test_grouped_measures_match_direct_aggregation(spark):
         F.sum("QUANTITY").alias("total_units"),
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_columns_that_no_single_table_reaches(spark):
+    m = RetailModel(spark, data_dir("sf0.001"))
+    both = sliced_measures(m, ["total_sales", "coupons_redeemed"], by=["DEPARTMENT", "CAMPAIGN_TYPE"]).collect()
+    sales = {r[0]: r[1] for r in sliced_measures(m, ["total_sales"], by=["DEPARTMENT"]).collect()}
+    coupons = {r[0]: r[1] for r in sliced_measures(m, ["coupons_redeemed"], by=["CAMPAIGN_TYPE"]).collect()}
+    assert {(r[0], r[1]) for r in both} == {(d, c) for d in sales for c in coupons} and len(both) == len(sales) * len(coupons)
+    assert all(r["total_sales"] == sales[r[0]] and r["coupons_redeemed"] == coupons[r[1]] for r in both)
