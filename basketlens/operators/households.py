@@ -155,6 +155,9 @@ def build_dim_household(
     )
 
 
-def surveyed_households(dim_household: DataFrame) -> DataFrame:
-    """Households whose chosen survey row has an age answer."""
-    return dim_household.filter(F.col("HasDemographics"))
+def surveyed_households(hh_demographic: DataFrame) -> DataFrame:
+    """Households whose chosen survey row has an age answer, with other unanswered questions filled.
+
+    Includes households that never bought; a join with line items leaves those out.
+    """
+    return pick_demographics(hh_demographic).filter("HasDemographics").fillna(config.NOT_SURVEYED, list(config.DEMOGRAPHIC_COLUMNS))

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from basketlens.operators import catalog as cat
 from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
-from basketlens.sources.sinks import published_paths, read_model_table, write_tables
+from basketlens.sources.readers import input_path, input_version, read_csv_input, read_input
+from basketlens.sources.schemas import INPUT_SCHEMAS
+from basketlens.sources.sinks import published_paths, published_tables, read_model_table, write_tables
+
+# What the model tables are built from; the catalog documents aren't part of it.
+MODEL_INPUTS = tuple(name for name in INPUT_SCHEMAS if name != "model_specs")
 
 AGGREGATE_TABLES = (
     "agg_commodity_cohort_yoy",
@@ -30,14 +35,29 @@ def model_dir(spark: SparkSession, root: str) -> str:
     return job_dir(spark, root, "model")
 
 
-def core_model_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def model_input_version(spark: SparkSession, root: str, file_format: str = "parquet") -> str:
+    """The version of the files that a dataset's model is built from."""
+    return input_version(spark, [input_path(root, name, file_format) for name in MODEL_INPUTS])
+
+
+def core_model_build(
+    spark: SparkSession, root: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Raw inputs to the eleven-table dimensional model, written as zstd Parquet.
 
     Every input is read with its declared schema (a missing or mistyped column
-    fails the job). Returns the row count of each written table.
+    fails the job). ``file_format`` is ``parquet`` or ``csv`` (headered files
+    named like ``product.csv``). Returns the row count of each written table.
     """
-    m = RetailModel(spark, root)
-    return write_tables(spark, m.tables(), out_dir or model_dir(spark, root))
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"file_format must be parquet or csv, not {file_format!r}")
+    # Taken before any input is read: a file that changes during the build makes the result outdated.
+    version = model_input_version(spark, root, file_format)
+    inputs = None
+    if file_format == "csv":
+        inputs = {name: read_csv_input(spark, input_path(root, name, "csv"), name) for name in MODEL_INPUTS}
+    m = RetailModel(spark, root, inputs)
+    return write_tables(spark, m.tables(), out_dir or model_dir(spark, root), input_version=version)
 
 
 def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -47,9 +67,6 @@ def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -
     copies instead of the original files. Returns the row count of each
     written copy.
     """
-    from basketlens.sources.readers import read_input
-    from basketlens.sources.schemas import INPUT_SCHEMAS
-
     inputs = {name: read_input(spark, root, name) for name in INPUT_SCHEMAS}
     return write_tables(spark, inputs, out_dir or job_dir(spark, root, "inputs"))
 
@@ -57,24 +74,24 @@ def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -
 def stored_model_tables(spark: SparkSession, root: str, model_out: str | None = None) -> DataFrame:
     """The published model tables read back by name, with the rows each holds.
 
-    Builds the model first only when none is published. Each count comes
+    Builds the model first when none of the present inputs is published. Each count comes
     from the stored files, so it checks the published copy as readers see it.
     """
     model_out = model_out or model_dir(spark, root)
-    if not has_published_model(spark, model_out):
+    if not has_published_model(spark, model_out, root):
         core_model_build(spark, root, model_out)
     paths = published_paths(spark, model_out)
     counts = [(name, read_model_table(spark, model_out, name, paths).count()) for name in MODEL_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def has_published_model(spark: SparkSession, out_dir: str) -> bool:
-    """True when every model table has a published copy under ``out_dir``."""
+def has_published_model(spark: SparkSession, out_dir: str, root: str) -> bool:
+    """True when every model table has a published copy under ``out_dir``, built from the present files of ``root``."""
     try:
-        names = set(published_paths(spark, out_dir))
+        built = {r["table_name"]: r["input_version"] for r in published_tables(spark, out_dir).collect()}
     except AnalysisException:
         return False
-    return set(MODEL_TABLES) <= names
+    return set(MODEL_TABLES) <= set(built) and {built[name] for name in MODEL_TABLES} == {model_input_version(spark, root)}
 
 
 def _catalog_tables(model_specs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -88,12 +105,12 @@ def aux_model_build(
 ) -> DataFrame:
     """The stored model to the four analytical aggregates and the five catalog tables.
 
-    Reads the model published by ``core_model_build`` (building it first only
-    when none is published) instead of recomputing it from the raw files.
+    Reads the model published by ``core_model_build`` (building it first when
+    none is published or its input files have changed since) instead of recomputing it from the raw files.
     Returns the row count of each written table.
     """
     model_out = model_out or model_dir(spark, root)
-    if not has_published_model(spark, model_out):
+    if not has_published_model(spark, model_out, root):
         core_model_build(spark, root, model_out)
     m = StoredModel(spark, model_out, root)
     tables = {name: getattr(m, name) for name in AGGREGATE_TABLES}

@@ -158,6 +158,11 @@ class RetailModel:
         """Purchasing households whose chosen survey row has an age answer."""
         return self.dim_household.filter("HasDemographics")
 
+    @cached_property
+    def survey(self) -> DataFrame:
+        """Surveyed households, buyers or not: for joins with sales, which need no second pass over the lines."""
+        return households.surveyed_households(self.hh_demographic)
+
     @cached_property
     def kept_campaigns(self) -> DataFrame:
         """Campaigns that end within the observation period."""
@@ -214,6 +219,10 @@ class StoredModel(RetailModel):
     def household_trend(self) -> DataFrame:
         return self.dim_household.select("household_key", "Spend_Y1", "Spend_Y2", "HH_Trend")
 
+    @cached_property
+    def survey(self) -> DataFrame:
+        return self.surveyed
+
     @cached_property
     def buyers(self) -> DataFrame:
         return self.dim_household.select("household_key")

@@ -205,7 +205,7 @@ def department_sales_y2(m: RetailModel) -> DataFrame:
 
 
 def _surveyed_baskets(m: RetailModel, *attributes: str) -> DataFrame:
-    return m.household_baskets.join(m.surveyed.select("household_key", *attributes), "household_key")
+    return m.household_baskets.join(m.survey.select("household_key", *attributes), "household_key")
 
 
 @model_query
@@ -227,7 +227,7 @@ def kpis_demographics(m: RetailModel) -> DataFrame:
 @model_query
 def spend_by_income(m: RetailModel) -> DataFrame:
     """Net spend per household by income bracket in bracket order, with a small-sample flag."""
-    per_household = m.surveyed.select("household_key", "INCOME_DESC").join(m.household_totals, "household_key")
+    per_household = m.survey.select("household_key", "INCOME_DESC").join(m.household_totals, "household_key")
     t = per_household.groupBy("INCOME_DESC").agg(
         F.count(F.lit(1)).alias("Households"), money_sum("Sales").alias("Total_Sales")
     )
@@ -254,7 +254,7 @@ def basket_by_composition(m: RetailModel) -> DataFrame:
 @model_query
 def spend_by_age(m: RetailModel) -> DataFrame:
     """Net spend per household by age bucket."""
-    per_household = m.surveyed.select("household_key", "AGE_DESC").join(m.household_totals, "household_key")
+    per_household = m.survey.select("household_key", "AGE_DESC").join(m.household_totals, "household_key")
     t = per_household.groupBy("AGE_DESC").agg(
         money_sum("Sales").alias("Total_Sales"), F.count(F.lit(1)).alias("Active_Households")
     )
@@ -264,7 +264,7 @@ def spend_by_age(m: RetailModel) -> DataFrame:
 def _surveyed_department_sales(m: RetailModel, *attributes: str) -> DataFrame:
     """Sales of surveyed households per (attributes..., DEPARTMENT); unknown products under null."""
     lines = m.household_products.select("household_key", "PRODUCT_ID", "sales").join(
-        m.surveyed.select("household_key", *attributes), "household_key"
+        m.survey.select("household_key", *attributes), "household_key"
     )
     with_dept = lines.join(m.dim_product.select("PRODUCT_ID", "DEPARTMENT"), "PRODUCT_ID", "left")
     return with_dept.groupBy(*attributes, "DEPARTMENT").agg(money_sum("sales").alias("Sales"))

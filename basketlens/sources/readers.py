@@ -9,6 +9,7 @@ declared schema; the header must name the declared columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.sources.schemas import INPUT_SCHEMAS
@@ -18,9 +19,19 @@ class SchemaMismatch(ValueError):
     """An input lacks a declared column or stores it with another type."""
 
 
-def input_path(root: str, name: str) -> str:
+def input_path(root: str, name: str, file_format: str = "parquet") -> str:
     """Location of input ``name`` under the dataset folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+    return f"{root.rstrip('/')}/{name}.{file_format}"
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file under ``paths`` is added, removed or rewritten.
+
+    Spark lists the files with their sizes and modification times; their contents aren't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")).first()
+    return f"{seen['n']}:{seen['hash']}"
 
 
 def check_schema(name: str, found: T.StructType, wanted: T.StructType) -> None:

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, path string"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, path string, input_version string"
 
 
 def new_run_id() -> str:
@@ -48,18 +48,20 @@ def write_tables(
     out_dir: str,
     run_id: str | None = None,
     concurrency: int = 8,
+    input_version: str | None = None,
 ) -> DataFrame:
     """Write named tables as one run and publish them; return (table_name, row_count).
 
     Tables are independent Spark jobs, so up to ``concurrency`` of them are
     submitted at once; small dimension writes then overlap with the large
-    fact writes instead of leaving the cluster idle between jobs.
+    fact writes instead of leaving the cluster idle between jobs. The manifest
+    keeps ``input_version``, so that a reader can tell whether the inputs have changed since.
     """
     run_id = run_id or new_run_id()
     paths = {name: table_path(out_dir, run_id, name) for name in tables}
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         counts = dict(zip(tables, pool.map(lambda n: write_table(tables[n], paths[n]), tables)))
-    entries = [(name, counts[name], run_id, paths[name]) for name in tables]
+    entries = [(name, counts[name], run_id, paths[name], input_version) for name in tables]
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(
         f"{out_dir.rstrip('/')}/manifests/{run_id}"
@@ -71,9 +73,9 @@ def published_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest published run of every table under ``out_dir``."""
     manifests = spark.read.schema(MANIFEST_SCHEMA).json(f"{out_dir.rstrip('/')}/manifests/*")
     latest = manifests.groupBy("table_name").agg(
-        F.max_by(F.struct("run_id", "path", "row_count"), "run_id").alias("m")
+        F.max_by(F.struct("run_id", "path", "row_count", "input_version"), "run_id").alias("m")
     )
-    return latest.select("table_name", "m.run_id", "m.path", "m.row_count")
+    return latest.select("table_name", "m.run_id", "m.path", "m.row_count", "m.input_version")
 
 
 def published_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:

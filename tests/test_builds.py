@@ -8,6 +8,7 @@ import pytest
 from basketlens.plans import builds, tables
 from basketlens.plans.model import MODEL_TABLES
 from basketlens.sources.readers import SchemaMismatch, read_input
+from basketlens.sources.schemas import INPUT_SCHEMAS
 from basketlens.sources.sinks import published_tables, read_model_table
 from tests.conftest import data_dir
 
@@ -36,7 +37,7 @@ def test_aux_build_reads_the_stored_model(spark, tmp_path):
     assert set(counts) == set(builds.AGGREGATE_TABLES) | {
         "catalog_tables", "catalog_columns", "catalog_relationships", "catalog_measures", "catalog_hierarchies",
     }
-    assert builds.has_published_model(spark, model_out)
+    assert builds.has_published_model(spark, model_out, root)
     households = spark.read.parquet(f"{root}/transaction_data.parquet").select("household_key").distinct().count()
     campaigns = spark.read.parquet(f"{root}/campaign_desc.parquet").count()
     assert counts["agg_household_campaign_lift"] == households * campaigns
@@ -44,6 +45,33 @@ def test_aux_build_reads_the_stored_model(spark, tmp_path):
     assert again == counts
 
 
+def test_changed_inputs_rebuild_the_stored_model(spark, tmp_path):
+    root, model_out, aux_out = str(tmp_path / "data"), str(tmp_path / "model"), str(tmp_path / "aux")
+    for name in INPUT_SCHEMAS:
+        read_input(spark, data_dir("sf0.001"), name).write.parquet(f"{root}/{name}.parquet")
+
+    def lift_rows() -> int:
+        return {r["table_name"]: r["row_count"] for r in builds.aux_model_build(spark, root, model_out, aux_out).collect()}["agg_household_campaign_lift"]
+
+    campaigns = read_input(spark, root, "campaign_desc").count()
+    before = lift_rows()
+    run = published_tables(spark, model_out).first()["run_id"]
+    assert lift_rows() == before and published_tables(spark, model_out).first()["run_id"] == run
+    few = read_input(spark, data_dir("sf0.001"), "transaction_data").where("household_key % 2 = 0")
+    few.write.mode("overwrite").parquet(f"{root}/transaction_data.parquet")
+    assert lift_rows() == few.select("household_key").distinct().count() * campaigns < before
+
+
+def test_csv_inputs_give_the_same_model(spark, tmp_path):
+    root = data_dir("sf0.001")
+    for name in builds.MODEL_INPUTS:
+        read_input(spark, root, name).write.option("header", True).csv(f"{tmp_path}/{name}.csv")
+    builds.core_model_build(spark, str(tmp_path), f"{tmp_path}/model", file_format="csv")
+    for name in ("dim_product", "dim_household", "fact_transactions", "fact_causal_weekly"):
+        built, expected = read_model_table(spark, f"{tmp_path}/model", name), getattr(tables, name)(spark, root)
+        assert built.count() == expected.count() and built.exceptAll(expected).isEmpty()
+
+
 def test_missing_or_mistyped_column_fails(spark, tmp_path):
     root = str(tmp_path)
     good = spark.read.parquet(f"{data_dir('sf0.001')}/coupon.parquet")

@@ -28,6 +28,16 @@ def test_no_python_workers_or_pairing_joins(spark, job):
     assert "BroadcastNestedLoopJoin" not in text
 
 
+@pytest.mark.parametrize("job", [
+    reports.kpis_demographics, reports.spend_by_income, reports.basket_by_composition, reports.spend_by_age,
+    reports.department_share_by_income, reports.sales_decomposition,
+    analyses.basket_by_household_size, analyses.department_mix_by_composition,
+], ids=lambda j: j.__name__)
+def test_demographic_pages_scan_the_lines_once(spark, job):
+    scans = [line for line in plan_text(job(spark, data_dir("sf0.001"))).splitlines() if "FileScan" in line and "transaction_data" in line]
+    assert len(scans) == 1
+
+
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(reports.households_by_trend(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<household_key:bigint,DAY:int,SALES_VALUE:decimal(18,2)>" in text
