@@ -210,7 +210,7 @@ def exposure_comparison(m: RetailModel) -> DataFrame:
     return stats.withColumn("Spend_Ratio", ratio(exposed, unexposed))
 
 
-def _arm_totals(m: RetailModel, pre_days: int, post_days: int) -> DataFrame:
+def arm_totals(m: RetailModel, pre_days: int, post_days: int) -> DataFrame:
     return spend.campaign_arm_totals(
         m.buyers, m.household_daily, m.dim_campaign, m.fact_campaign_received, pre_days, post_days
     ).join(m.dim_campaign, "CAMPAIGN")
@@ -225,7 +225,7 @@ def diff_in_diff(m: RetailModel, window: str = "complete") -> DataFrame:
     lies within the observation period; ``"within_observation"`` keeps
     campaigns that end within it instead.
     """
-    t = _arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS)
+    t = arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS)
     if window == "complete":
         t = t.filter(F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY)
     elif window == "within_observation":
@@ -264,7 +264,7 @@ def diff_in_diff_by_campaign(m: RetailModel) -> DataFrame:
     their difference. Columns: CAMPAIGN, CAMPAIGN_TYPE, Exposed_Pairs,
     Control_Pairs, Exposed_Mean_Delta, Control_Mean_Delta, Diff_In_Diff.
     """
-    t = _arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS).filter(
+    t = arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS).filter(
         F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY
     )
     exposed = _mean(F.col("Exposed_Post") - F.col("Exposed_Pre"), "Exposed_Pairs")
@@ -287,7 +287,7 @@ def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
     Only campaigns whose post window fits in the observation period take
     part; pre and post windows both have ``window_days`` days.
     """
-    t = _arm_totals(m, window_days, window_days).filter(
+    t = arm_totals(m, window_days, window_days).filter(
         F.col("START_DAY") + window_days - 1 <= config.LAST_DAY
     )
     s = t.groupBy("CAMPAIGN_TYPE").agg(
