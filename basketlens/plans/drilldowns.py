@@ -12,7 +12,7 @@ from basketlens import config
 from basketlens.functions.expressions import money_sum, promoted, ratio, zero_money
 from basketlens.operators.dimensions import calendar_columns
 from basketlens.plans import sql_common as sql
-from basketlens.plans.analyses import arm_totals, diff_in_diff
+from basketlens.plans.analyses import DIFF_IN_DIFF_SQL, arm_totals, diff_in_diff
 from basketlens.plans.base import model_query
 from basketlens.plans.model import RetailModel
 from basketlens.plans.sql_common import with_ctes
@@ -290,3 +290,5 @@ SELECT a AS Commodity_A, z AS Commodity_B, CAST(f.n AS BIGINT) AS Baskets_A, CAS
        k / t.n AS Support, k / f.n AS Confidence_A_B, k / s.n AS Confidence_B_A, k * t.n / (f.n * s.n) AS Lift
 FROM p JOIN n f ON f.c = a JOIN n s ON s.c = z, (SELECT CAST(count(DISTINCT BASKET_ID) AS DOUBLE) AS n FROM b) t
 """
+
+DIFF_IN_DIFF_WITHIN_OBSERVATION_SQL = DIFF_IN_DIFF_SQL.replace("Has_Complete_Post_Window)", "NOT Extends_Past_Observation)")
