@@ -49,6 +49,17 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), step) == 1
 
 
+#: Characters of an international bank account number, spaces left out, by its country codes.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}+" for n, codes in IBAN_LENGTHS.items())
+
+
 class Kind(NamedTuple):
     name: str
     hint: str  # pattern that any text with such a span matches; quick to rule texts out
@@ -57,6 +68,7 @@ class Kind(NamedTuple):
     score: float  # of a confirmed span
     context: str  # words that add to the score
     bonus: float
+    group: int = 0  # of the pattern: the span, which may reach beyond the match into the next one
 
 
 # Quantifiers are possessive and a match starts at a run's first character (or right after the
@@ -71,18 +83,22 @@ KINDS = [
          0.7, "card|visa|credit|pay", 0.3),
     Kind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda x: F.length(_digits(x)).between(8, 15), 0.6, "phone|call|tel|mobile|fax", 0.3),
-    Kind("iban", "[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         lambda x: passes_mod97(F.replace(x, F.lit(" "), F.lit(""))), 0.7, "iban|account|bank", 0.3),
+    Kind("iban", "[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}[0-9]{{2}}",
+         lambda x: passes_mod97(F.replace(x, F.lit(" "), F.lit(""))), 0.7, "iban|account|bank", 0.3, 1),
     Kind("secret", "[0-9]", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,}+(?![A-Za-z0-9])",
          lambda x: F.lit(True), 0.3, "token|key|secret|passw", 0.4),
 ]
 
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind, in order. Matches are leftmost and don't overlap."""
+    """Confirmed spans of one kind, in order. Matches are leftmost and don't overlap; a span longer than its match may."""
+
+    def matches(group: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(group))
+
     none = F.array().cast(f"array<{SPAN}>")
 
-    def located(found: Column, gaps: Column) -> Column:
+    def located(found: Column, matched: Column, gaps: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), none.alias("out"))
 
         def step(state: Column, i: Column) -> Column:
@@ -91,7 +107,7 @@ def _spans(text: Column, kind: Kind) -> Column:
                 F.lit(kind.name).alias("kind"), at.alias("start"), (at + F.length(found[i])).alias("end"),
                 found[i].alias("found"), F.lit(kind.score).alias("score"),
             )
-            return F.struct((at + F.length(found[i])).alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+            return F.struct((at + F.length(matched[i])).alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda state: state["out"])
 
@@ -101,8 +117,8 @@ def _spans(text: Column, kind: Kind) -> Column:
         near = F.when(around.rlike(f"(?i){kind.context}"), kind.bonus).otherwise(0.0)
         return F.struct(*(span[c].alias(c) for c in ("kind", "start", "end", "found")), (span["score"] + near).alias("score"))
 
-    proposed = once(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(
-        once(F.split(text, kind.pattern, -1), lambda gaps: located(found, gaps))
+    proposed = once(matches(kind.group), lambda found: F.when(F.size(found) == 0, none).otherwise(
+        once(matches(0) if kind.group else found, lambda matched: once(F.split(text, kind.pattern, -1), lambda gaps: located(found, matched, gaps)))
     ))
     confirmed = F.filter(proposed, lambda s: kind.confirmed(s["found"]))
     return F.when(text.rlike(kind.hint), F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= LEAST_SCORE)).otherwise(none)

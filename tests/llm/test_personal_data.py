@@ -72,6 +72,17 @@ def test_checksum_and_context_decide_on_other_kinds(spark):
     assert got == {1: ["iban"], 2: [], 3: ["secret"], 4: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up texts around the sample numbers that explain the format.
+    gb, de, no = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    rows = [f"{gb} Thanks", f"{gb} BIC ABCD", f"{gb} {de} 2 {no} A", f"SE12 AB {gb} 7", f"{gb}1", f"x{gb}", f"{gb} " * 300]
+    want = [[gb], [gb], [gb, de, no], [gb], [], [], [gb] * 300]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, found in zip(got, want):
+        spans = [s for s in row["spans"] if s["kind"] == "iban"]
+        assert [s["found"] for s in spans] == found == [row["text"][s["start"] : s["end"]] for s in spans]
+
+
 def test_redaction(spark):
     rows = [(1, "mail é\U0001f600 a@b.org or c@d.org, call +1 555 010 9999 now", "en"), (2, None, "en"), (3, "none", None)]
     got = redact(spark.createDataFrame(rows, "doc_id long, text string, lang string")).orderBy("doc_id")
