@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.columns import BLANKS, once, word_list
+from basketlens.llm.columns import BLANK_RUN, BLANKS, once, word_list
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -20,6 +20,14 @@ BOILERPLATE = (
     r"terms of (?:use|service)|cookie|enable javascript|click here|read more|sign up|log ?in to|"
     r"subscribe (?:to|now)|skip to content|copyright \(c\)|©"
 )
+#: A line of more words may name such a phrase, unless phrases are half of it.
+NOTICE_WORDS = 20
+#: A menu's lines have at most so many words and characters, and don't end like a sentence or clause.
+LINK_WORDS, LINK_CHARS = 4, 40
+CLOSED = r"[.!?:;,…。！？：；，、\"'”’»)\]][\x20\x09-\x0D]*$"
+#: In a string with a letter per line (l: like a link, b: blank, t: other): links among three or
+#: more in a row, with at most one blank line between two.
+IN_MENU = "l(?=b?lb?l)|(?<=lb?)l(?=b?l)|(?<=lb?lb?)l"
 
 
 def _holds_word(line: Column) -> Column:
@@ -54,13 +62,31 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """True for a line of prose: few marks for its words, and no notice or menu phrase.
+    """True for a line of prose: few marks for its words, and not a notice.
 
-    A line without words passes; it only separates paragraphs.
+    A notice has a notice or menu phrase and is short or at least half made of such phrases. A
+    line without words passes; it only separates paragraphs.
     """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     marks = F.length(F.regexp_replace(line, MARKS, "$0\u0001")) - F.length(line)
-    return ~_holds_word(line) | ((4 * marks <= words) & ~line.rlike(BOILERPLATE))
+    mostly = 2 * F.length(F.regexp_replace(line, BOILERPLATE, "")) <= F.length(line)
+    notice = line.rlike(BOILERPLATE) & ((words <= NOTICE_WORDS) | mostly)
+    return ~_holds_word(line) | ((4 * marks <= words) & ~notice)
+
+
+def good_lines(lines: Column) -> Column:
+    """The lines that pass ``good_line`` and aren't part of a menu with one link per line."""
+
+    def letter(line: Column) -> Column:
+        bare = F.btrim(line, F.lit(BLANKS))
+        link = (F.length(bare) <= LINK_CHARS) & (F.size(F.split(bare, BLANK_RUN)) <= LINK_WORDS) & ~bare.rlike(CLOSED)
+        return F.when(F.length(line) > 4 * LINK_CHARS, "t").when(bare == "", "b").when(link, "l").otherwise("t")
+
+    def outside(x: Column) -> Column:
+        letters = F.regexp_replace(F.array_join(F.transform(x, letter), ""), IN_MENU, "m")
+        return once(F.split(letters, ""), lambda kind: F.filter(x, lambda line, i: (kind[i] != "m") & good_line(line)))
+
+    return once(lines, lambda x: F.when(F.size(x) < 3, F.filter(x, good_line)).otherwise(outside(x)))
 
 
 def clean_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
@@ -72,7 +98,7 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     * ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
       equal an earlier line), ``n_repeat_words`` (words in 5-word windows found twice or more)
     * ``base_failed``: fewer than 10 words, or over a fifth of them repeated
-    * ``clean_text``: the text without the lines that ``good_line`` fails
+    * ``clean_text``: the text without notices, menus and lines full of marks (see ``good_lines``)
     * ``kept``: not ``base_failed``, and at most ``most_lost`` of the characters were removed
 
     Rows are neither dropped nor merged; repeated rows get the same verdict.
@@ -90,7 +116,7 @@ def clean_lines(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
             "_measures": measures,
             "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
             "n_dup_lines": once(with_word, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "clean_text": F.array_join(F.filter(F.split(text, "\n"), good_line), "\n"),
+            "clean_text": F.array_join(good_lines(F.split(text, "\n")), "\n"),
         })
         .withColumns({k: F.col("_measures")[k] for k in ("n_words", "word_chars", "n_repeat_words")})
         .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))

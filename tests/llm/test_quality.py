@@ -54,5 +54,25 @@ def test_failing_lines_go_and_texts_that_lose_too_much_are_rejected(spark):
     assert (got[1]["clean_text"], got[1]["kept"]) == (PROSE, False)
 
 
+def test_a_phrase_in_a_long_paragraph_fails_nothing(spark):
+    # Made-up texts.
+    long = " ".join(f"w{i}" for i in range(40))
+    notice = "Privacy policy, terms of service, cookie, " * 8
+    rows = [(1, f"{long} a cookie to read more {long[::-1]}"), (2, f"{long}.\nWe use cookies."), (3, f"{long}.\n{notice}")]
+    got = clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in got] == [rows[0][1], f"{long}.", f"{long}."] and got[0]["kept"]
+
+
+def test_menus_with_one_link_per_line_go(spark):
+    # Made-up texts; a heading or two short lines aren't a menu.
+    rows = [
+        f"Home\nNews\nContact\n{PROSE}", f"{PROSE}\nHome\n\nOur latest news\n \nContact\n\nAbout us", f"A heading\n\n{PROSE}\nAn end\nA name",
+        f"Go.\nStop!\nWait.\n{PROSE}", "\n".join(["Home"] * 50000 + [PROSE]), "Home\n\n\nNews\n\n\nContact",
+    ]
+    want = [PROSE, f"{PROSE}\n\n \n", rows[2], rows[3], PROSE, rows[5]]
+    got = clean_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in got] == want
+
+
 def test_empty_table(spark):
     assert clean_lines(odd_documents(spark).limit(0)).count() == 0
