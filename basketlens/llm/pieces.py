@@ -1,9 +1,12 @@
 """SentencePiece merge vocabularies with seeded merge-dropout.
 
 Encoding keeps an agenda of neighbouring symbols that join to a known piece, best score first and
-leftmost among equals. A keyed hash skips some of these merges, so one word is cut in
-different ways from text to text, and always the same way on a rerun. Whatever the cuts, the
-pieces put together give back the text.
+leftmost among equals. A hash keyed by the text and the word's place in it skips some of these
+merges, so a word is cut anew each time it occurs, and always the same way on a rerun. Whatever the
+cuts, the pieces put together give back the text.
+
+Workers remember the merges that cut a word when none is skipped. Where the hash skips none of them,
+the word is cut like that; elsewhere it goes through the agenda again.
 """
 
 from __future__ import annotations
@@ -12,21 +15,22 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.byte_words import mix
 
 MARK = "▁"  # stands for a space in pieces
-#: Texts fall into so many streams; a word is cut alike within a stream.
-STREAMS = 4
 #: Longer runs without a space go through the agenda one by one.
 LONG = 64
-#: Words whose pieces a worker remembers.
-REMEMBERED = 600_000
+#: Words whose merges a worker remembers.
+REMEMBERED = 300_000
+#: Words looked at together, and words that go through the agenda side by side.
+TOGETHER, ABREAST = 200_000, 16_000
 
 _MASK = (1 << 64) - 1
 _NONE = np.uint64(_MASK)
@@ -86,37 +90,73 @@ class Encoder:
         self.chars = np.full(0x110000, -1, np.int64)
         self.chars[:128] = vocabulary.bytes[:128]
         self.chars[list(vocabulary.chars)] = list(vocabulary.chars.values())
-        self.known: list[dict[str, bytes]] = [{} for _ in range(STREAMS)]
+        self.known: dict[str, tuple[bytes, bytes]] = {}  # pieces and merges without dropout
         self.older = self.known
 
-    def encode(self, texts: list[str], keys: np.ndarray) -> list[bytes]:
-        """Piece ids of each text as 32-bit integers; ``keys`` vary the cuts between texts."""
+    def encode(self, texts: list[str], keys: np.ndarray, copies: np.ndarray | int = 0) -> list[bytes]:
+        """Piece ids of each text as 32-bit integers; ``keys`` and ``copies`` vary the cuts between texts."""
         units = [split_words(t) for t in texts]
-        streams = (mix(keys.astype(np.uint64) ^ np.uint64(self.seed)) % np.uint64(STREAMS)).tolist()
-        if sum(map(len, self.known)) > REMEMBERED:  # words not seen again until the next time are forgotten
-            self.older, self.known = self.known, [{} for _ in range(STREAMS)]
-        missing: list[tuple[int, str]] = []
-        for stream, (known, older) in enumerate(zip(self.known, self.older)):
-            new = set().union(*(u for s, u in zip(streams, units) if s == stream)).difference(known)
-            known.update((x, older[x]) for x in new if x in older)
-            missing.extend((stream, x) for x in new if x not in known)
-        for at in range(0, len(missing), 4000):
-            self._learn(missing[at : at + 4000])
-        return [b"".join(map(self.known[stream].__getitem__, u)) for stream, u in zip(streams, units)]
-
-    def _learn(self, units: list[tuple[int, str]]) -> None:
-        short = [x for x in units if len(x[1]) <= LONG]
-        if short:
-            symbols, starts = self._cut(short)
-            strange = (np.minimum.reduceat(symbols, starts) < 0).tolist()
-            packed, ends = symbols.astype("<i4").tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(symbols)]
-            at = 0
-            for (stream, unit), end, odd in zip(short, ends, strange):
-                self.known[stream][unit] = self._with_bytes(unit, symbols[at // 4 : end // 4].tolist()) if odd else packed[at:end]
-                at = end
-        for stream, unit in units:
-            if len(unit) > LONG:
-                self.known[stream][unit] = self._with_bytes(unit, self._cut_one(stream, unit))
+        words = list(chain.from_iterable(units))
+        count = np.fromiter(map(len, units), np.int64, len(units))
+        end = np.cumsum(count)
+        text = mix(mix(keys.astype(np.uint64) ^ np.uint64(self.seed)) + np.asarray(copies).astype(np.uint64))
+        key = mix(np.repeat(text, count) + (np.arange(len(words)) - np.repeat(end - count, count)).astype(np.uint64))
+        cut: list[bytes] = []
+        for at in range(0, len(words), TOGETHER):
+            cut += self._cut_all(words[at : at + TOGETHER], key[at : at + TOGETHER])
+        return [b"".join(cut[e - n : e]) for n, e in zip(count.tolist(), end.tolist())]
+
+    def _cut_all(self, words: list[str], key: np.ndarray) -> list[bytes]:
+        """Piece ids of words, each with its own hash key."""
+        distinct = list(set(words))
+        self._learn(distinct)
+        number = dict(zip(distinct, range(len(distinct))))
+        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        pieces, merges = zip(*map(self.known.__getitem__, distinct))
+        size = np.fromiter(map(len, merges), np.int64, len(merges)) // 8
+        first, each = np.cumsum(size) - size, size[at]
+        word = np.repeat(np.arange(len(words)), each)
+        merge = np.arange(len(word)) + np.repeat(first[at] - np.cumsum(each) + each, each)
+        skipped = mix(key[word] ^ np.frombuffer(b"".join(merges), np.uint64)[merge]) < self.skipped_below
+        anew = np.fromiter((len(w) > LONG for w in distinct), bool, len(distinct))[at]
+        anew[word[skipped]] = True
+        cut = list(map(pieces.__getitem__, at.tolist()))
+        again = np.flatnonzero(anew)
+        units = list(zip(key[again].tolist(), map(words.__getitem__, again.tolist())))
+        short = [(i, u) for i, u in zip(again.tolist(), units) if len(u[1]) <= LONG]
+        for start in range(0, len(short), ABREAST):
+            places, some = zip(*short[start : start + ABREAST])
+            for i, ids in zip(places, self._packed(some, *self._cut(some))):
+                cut[i] = ids
+        for i, u in zip(again.tolist(), units):
+            if len(u[1]) > LONG:
+                cut[i] = self._with_bytes(u[1], self._cut_one(*u))
+        return cut
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember how words are cut without dropout. Long ones are cut anew each time."""
+        if len(self.known) > REMEMBERED:  # words not seen again until the next time are forgotten
+            self.older, self.known = self.known, {}
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older.get(w, (b"", b""))) for w in new if w in self.older or len(w) > LONG)
+        new = [(0, w) for w in new if w not in self.known]
+        for at in range(0, len(new), ABREAST):
+            some, made = new[at : at + ABREAST], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            pieces = self._packed(some, *self._cut(some, made))
+            word, merge = map(np.concatenate, zip(*made))
+            merges = merge[np.argsort(word, kind="stable")].tobytes()
+            ends = (8 * np.cumsum(np.bincount(word, minlength=len(some)))).tolist()
+            for (_, w), ids, start, end in zip(some, pieces, [0, *ends], ends):
+                self.known[w] = ids, merges[start:end]
+
+    def _packed(self, units: list[tuple[int, str]], symbols: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """The piece ids of each word, given the symbols of all and where each word's start."""
+        strange = (np.minimum.reduceat(symbols, starts) < 0).tolist()
+        packed, ends = symbols.astype("<i4").tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(symbols)]
+        return [
+            self._with_bytes(unit, symbols[at // 4 : end // 4].tolist()) if odd else packed[at:end]
+            for (_, unit), at, end, odd in zip(units, [0, *ends], ends, strange)
+        ]
 
     def _with_bytes(self, unit: str, symbols: list[int]) -> bytes:
         """Ids packed, with byte pieces for the characters that have no piece."""
@@ -126,24 +166,28 @@ class Encoder:
             ids.extend([s] if s >= 0 else [self.v.bytes[b] for b in next(rest).encode()])
         return np.array(ids, "<i4").tobytes()
 
-    def _skipped(self, key: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Whether the hash skips joining the symbols at start ... middle and middle ... end of a word."""
+    @staticmethod
+    def _merge(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Stands for joining the symbols at start ... middle and middle ... end of a word."""
         place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-        return mix(key ^ mix(place + np.uint64(1))) < self.skipped_below
+        return mix(place + np.uint64(1))
+
+    def _skipped(self, key: np.ndarray, start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether the hash skips a merge."""
+        return mix(key ^ self._merge(start, middle, end)) < self.skipped_below
 
     def _start(self, units: list[tuple[int, str]]):
         """Symbols, lengths and hash keys of words before any merge."""
         words = [u if u[:1] == "\n" else " " + u for _, u in units]
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         length = np.fromiter(map(len, words), np.int64, len(words))
-        first = np.cumsum(length) - length
-        place = np.arange(len(codes)) - np.repeat(first, length)
-        letters = mix((place.astype(np.uint64) << np.uint64(21)) + codes)
-        stream = np.fromiter((s for s, _ in units), np.uint64, len(units))
-        return self.chars[codes], length, mix(np.add.reduceat(letters, first) ^ mix(stream + np.uint64(self.seed * STREAMS + 1)))
-
-    def _cut(self, units: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The agenda for many words side by side: each turn does every word's best merge."""
+        return self.chars[codes], length, np.fromiter((k for k, _ in units), np.uint64, len(units))
+
+    def _cut(self, units: list[tuple[int, str]], made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The agenda for many words side by side: each turn does every word's best merge.
+
+        With a list ``made``, no merge is skipped, and the words' numbers and merges are added to it.
+        """
         if not units:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         symbol, length, key = self._start(units)
@@ -153,7 +197,9 @@ class Encoder:
 
         def best(left: np.ndarray, right: np.ndarray, word, start, middle, end):
             merged, rank = self.v.join(left, right)
-            bad = (rank < 0) | self._skipped(key[word], start, middle, end)
+            bad = rank < 0
+            if made is None:
+                bad |= self._skipped(key[word], start, middle, end)
             return merged, np.where(bad, _NONE, (rank.astype(np.uint64) << np.uint64(24)) | start.astype(np.uint64))
 
         # to[i]: where symbol i ends; order[i]: the turn of joining symbols i and i + 1.
@@ -171,6 +217,8 @@ class Encoder:
             done_word.append(word[~live])
             hit = live & (order == np.repeat(least, count))
             at = np.flatnonzero(hit)
+            if made is not None:
+                made.append((word[at], self._merge(place[at], to[at], to[at + 1])))
             symbol[at], to[at] = merged[at], to[at + 1]
             live[at + 1] = False
             symbol, word, place, to, merged, order, hit = (x[live] for x in (symbol, word, place, to, merged, order, hit))
@@ -186,9 +234,9 @@ class Encoder:
         by_word = np.argsort(word, kind="stable")
         return symbol[by_word], np.searchsorted(word[by_word], np.arange(len(units)))
 
-    def _cut_one(self, stream: int, unit: str) -> list[int]:
+    def _cut_one(self, key: int, unit: str) -> list[int]:
         """The agenda as a heap, for one long word."""
-        symbols, _, key = self._start([(stream, unit)])
+        symbols, _, keys = self._start([(key, unit)])
         symbol = symbols.tolist()
         n = len(symbol)
         left, to = list(range(-1, n - 1)), list(range(1, n + 1))
@@ -200,7 +248,7 @@ class Encoder:
             middle = np.array([to[i] for i in starts])
             end = np.array([to[i] for i in middle])
             merged, rank = self.v.join(np.array([symbol[i] for i in starts]), np.array([symbol[i] for i in middle]))
-            good = (rank >= 0) & ~self._skipped(key[0], starts, middle, end)
+            good = (rank >= 0) & ~self._skipped(keys[0], starts, middle, end)
             return list(zip(*(x[good].tolist() for x in (rank, starts, middle, end, merged))))
 
         agenda = candidates(np.arange(n))
@@ -226,27 +274,29 @@ def model_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 5) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 5, copy: Column | None = None) -> DataFrame:
     """Add ``pieces``: the piece ids of ``text``, with merges skipped at the rate ``dropout``.
 
     ``docs`` needs ``doc_id`` (long) and ``text``. ``model`` is a SentencePiece file of the
     merge type, on the machine that calls this (default: piece_bpe_32k.model in TOKENIZER_DIR).
-    The cuts depend on ``seed``, ``doc_id`` and the word. A null text gives null,
-    an empty one no pieces. An input column named ``pieces`` is replaced.
+    The cuts depend on ``seed``, ``doc_id`` (without one, on the text), the word and its place in the
+    text, and ``copy``, which numbers rows that repeat a document. A null text gives null, an empty one no pieces. An input column named ``pieces`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path(model)))
 
     @F.arrow_udf("array<int>")
-    def encode(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def encode(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, dropout, seed)
-        for text, doc_id in columns:
-            keys = doc_id.fill_null(0).to_numpy(zero_copy_only=False)
+        for text, key, number in columns:
+            keys, copies = key.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
             parts: list[bytes] = []
             for at in range(0, len(text), 500):
-                parts += encoder.encode([t or "" for t in text.slice(at, 500).to_pylist()], keys[at : at + 500])
+                parts += encoder.encode([t or "" for t in text.slice(at, 500).to_pylist()], keys[at : at + 500], copies[at : at + 500])
             yield _lists(parts)
 
-    return docs.withColumn("pieces", F.when(F.col("text").isNotNull(), encode(F.col("text"), F.col("doc_id").cast("long"))))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    number = F.coalesce((F.lit(0) if copy is None else copy).cast("long"), F.lit(0).cast("long"))
+    return docs.withColumn("pieces", F.when(F.col("text").isNotNull(), encode(F.col("text"), key, number)))
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None, into: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ Run it with ``run(spark, folder)``, where ``folder`` holds ``documents.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.mixing import mix
@@ -55,8 +55,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source`` and the piece ids of every document."""
-    return encode_pieces(docs).select("doc_id", "source", F.size("pieces").alias("n_pieces"), "pieces")
+    """``doc_id``, ``source`` and the piece ids of every document. Copies of a document are cut differently."""
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("source"))
+    return encode_pieces(docs.withColumn("_copy", copy), copy=F.col("_copy")).select("doc_id", "source", F.size("pieces").alias("n_pieces"), "pieces")
 
 
 STAGES = [

@@ -39,6 +39,27 @@ def test_dropout_varies_cuts_and_repeats_on_rerun():
     assert ids(encoder(1.0), ["abc"])[0] == encoder(0)._start([(0, "abc")])[0].tolist()
 
 
+def test_each_occurrence_and_copy_is_cut_anew():
+    e, word = encoder(0.2), "internationalization"
+    cuts = [[]]
+    for i in ids(e, [" ".join([word] * 60)])[0]:
+        if e.v.output[i].startswith(b" "):
+            cuts.append([])
+        cuts[-1].append(i)
+    assert len(cuts) == 61 and len(set(map(tuple, cuts[1:]))) > 4
+    texts = [f"{word} " * 20] * 2
+    first, second = e.encode(texts, np.array([1, 1]), np.array([1, 2]))
+    assert first != second
+
+
+def test_remembered_merges_give_the_cuts_of_the_agenda():
+    e = encoder(0.1)
+    words = ["the", "documentation", "\nthnon", "naïve😀", "aaaaaaa"] * 200
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    units = list(zip(keys.tolist(), words))
+    assert e._cut_all(words, keys) == e._packed(units, *e._cut(units))
+
+
 def test_round_trips(spark):
     docs = odd_documents(spark).select("doc_id", "text").union(spark.createDataFrame(list(enumerate(MORE, 100)), "doc_id long, text string"))
     docs = docs.union(spark.createDataFrame([(None, "no id")], docs.schema))
