@@ -209,9 +209,55 @@ def commodity_affinity(m: RetailModel) -> DataFrame:
     )
 
 
+@model_query
+def demographic_spend_effect(m: RetailModel) -> DataFrame:
+    """How strongly each demographic attribute separates household spend: share of variance explained and F statistic.
+
+    Households are reduced to their number, sum and sum of squares per answer. These are whole cents, so that the
+    variance within and between answers is exact until the last division.
+    """
+    whole = "decimal(38,0)"
+    cents = (F.col("Spend_Total") * 100).cast(whole)
+    answers = m.surveyed.select(cents.alias("x"), *config.DEMOGRAPHIC_COLUMNS).unpivot(["x"], list(config.DEMOGRAPHIC_COLUMNS), "Attribute", "Answer")
+    groups = answers.where(F.col("Answer") != config.NOT_SURVEYED).groupBy("Attribute", "Answer").agg(
+        F.count("*").cast(whole).alias("n"), F.sum("x").cast(whole).alias("s"), F.sum((F.col("x") * F.col("x")).cast(whole)).cast(whole).alias("q")
+    )
+    # From here on there is one row per answer.
+    every = Window.partitionBy("Attribute")
+    n, s = F.col("n"), F.col("s")
+    total = groups.select("*", F.sum("n").over(every).cast(whole).alias("all_n"), F.sum("s").over(every).cast(whole).alias("all_s"))
+    apart = (s * F.col("all_n") - n * F.col("all_s")).cast("double") / F.col("all_n")
+    parts = total.groupBy("Attribute").agg(
+        F.sum("n").cast("long").alias("N"), F.count("*").alias("G"), F.sum(apart * apart / n).alias("B"), F.sum((n * F.col("q") - s * s).cast("double") / n).alias("W")
+    )
+    enough = (F.col("G") > 1) & (F.col("N") > F.col("G")) & (F.col("W") > 0)
+    labels = m.spark.range(1).select(F.explode(F.array(*(F.lit(c) for c in config.DEMOGRAPHIC_COLUMNS))).alias("Attribute"))
+    return labels.join(parts, "Attribute", "left").select(
+        "Attribute", F.coalesce("N", F.lit(0).cast("long")).alias("Households"), F.coalesce("G", F.lit(0).cast("long")).alias("Answers"),
+        F.when(enough, F.col("B") / (F.col("B") + F.col("W"))).alias("Eta_Squared"),
+        F.when(enough, (F.col("B") / (F.col("G") - 1)) / (F.col("W") / (F.col("N") - F.col("G")))).alias("F_Statistic"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Check SQL
 
+DEMOGRAPHIC_SPEND_EFFECT_SQL = with_ctes(sql.DIM_HOUSEHOLD) + """
+, long AS (UNPIVOT (SELECT CAST(Spend_Total AS DOUBLE) AS x, AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC, HH_COMP_DESC,
+                           HOUSEHOLD_SIZE_DESC, KID_CATEGORY_DESC FROM surveyed)
+           ON AGE_DESC, MARITAL_STATUS_CODE, INCOME_DESC, HOMEOWNER_DESC, HH_COMP_DESC, HOUSEHOLD_SIZE_DESC,
+              KID_CATEGORY_DESC INTO NAME Attribute VALUE Answer),
+answered AS (SELECT *, avg(x) OVER (PARTITION BY Attribute) AS mean FROM long WHERE Answer <> '(not surveyed)'),
+groups AS (SELECT Attribute, Answer, count(*) AS n, var_pop(x) * count(*) AS w, count(*) * (avg(x) - any_value(mean)) ** 2 AS b FROM answered GROUP BY 1, 2),
+t AS (SELECT Attribute, CAST(sum(n) AS BIGINT) AS N, count(*) AS G, sum(b) AS B, sum(w) AS W FROM groups GROUP BY 1),
+names AS (SELECT unnest(['AGE_DESC', 'MARITAL_STATUS_CODE', 'INCOME_DESC', 'HOMEOWNER_DESC', 'HH_COMP_DESC', 'HOUSEHOLD_SIZE_DESC',
+                         'KID_CATEGORY_DESC']) AS Attribute)
+SELECT Attribute, coalesce(N, 0) AS Households, coalesce(G, 0) AS Answers,
+       CASE WHEN G > 1 AND N > G AND W > 0 THEN B / (B + W) END AS Eta_Squared,
+       CASE WHEN G > 1 AND N > G AND W > 0 THEN (B / (G - 1)) / (W / (N - G)) END AS F_Statistic
+FROM names LEFT JOIN t USING (Attribute)
+"""
+
 LIFT_BY_CAMPAIGN_SQL = """
 WITH h AS (SELECT DISTINCT household_key FROM transaction_data),
 x AS (SELECT DISTINCT household_key, CAMPAIGN FROM campaign_table),

@@ -18,15 +18,14 @@ _SETTING = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new local folder only in local mode."""
-    value = spark.conf.get(_SETTING, None) or spark.sparkContext.getConf().get(_SETTING, None)
+    context = spark.sparkContext
+    value = spark.conf.get(_SETTING, None) or context.getConf().get(_SETTING, None) or context.getCheckpointDir()
     if value:
         return value.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder on shared storage")
-    value = tempfile.mkdtemp(prefix="basketlens-")
-    spark.conf.set(_SETTING, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-"))
+    return context.getCheckpointDir()
 
 
 def dataset_key(root: str) -> str:

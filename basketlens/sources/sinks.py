@@ -29,16 +29,20 @@ def table_path(out_dir: str, run_id: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/runs/{run_id}/{name}"
 
 
-def write_table(df: DataFrame, path: str) -> int:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, sort_by: str | None = None) -> int:
     """Write one table as zstd Parquet into a new folder and return its row count.
 
+    With ``partition_by``, each value of that column gets a folder, so that readers can skip the others. With ``sort_by``,
+    rows are in order within each file, so that its row groups can be skipped by that column.
+
     The rows are counted by an observation on the write itself, so counting
     costs no second job.
     """
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option(
-        "compression", "zstd"
-    ).parquet(path)
+    order = [c for c in (partition_by, sort_by) if c]
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    writer = (counted.sortWithinPartitions(*order) if sort_by else counted).write.mode("errorifexists").option("compression", "zstd")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return int(seen.get["rows"])
 
 
@@ -49,6 +53,8 @@ def write_tables(
     run_id: str | None = None,
     concurrency: int = 8,
     input_version: str | None = None,
+    partition_by: dict[str, str] | None = None,
+    sort_by: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write named tables as one run and publish them; return (table_name, row_count).
 
@@ -56,11 +62,13 @@ def write_tables(
     submitted at once; small dimension writes then overlap with the large
     fact writes instead of leaving the cluster idle between jobs. The manifest
     keeps ``input_version``, so that a reader can tell whether the inputs have changed since.
+    ``partition_by`` and ``sort_by`` give some tables' columns for ``write_table``.
     """
     run_id = run_id or new_run_id()
     paths = {name: table_path(out_dir, run_id, name) for name in tables}
+    by, order = partition_by or {}, sort_by or {}
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        counts = dict(zip(tables, pool.map(lambda n: write_table(tables[n], paths[n]), tables)))
+        counts = dict(zip(tables, pool.map(lambda n: write_table(tables[n], paths[n], by.get(n), order.get(n)), tables)))
     entries = [(name, counts[name], run_id, paths[name], input_version) for name in tables]
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(

@@ -11,12 +11,15 @@ arriving after later ones) are appended like any other.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.operators.facts import build_fact_transactions
 from basketlens.plans.workspace import job_dir
-from basketlens.sources.readers import input_path
+from basketlens.sources.readers import input_files, input_path
 from basketlens.sources.schemas import TRANSACTION_DATA
+from basketlens.sources.sinks import new_run_id
 
 
 def as_glob(path: str) -> str:
@@ -41,6 +44,26 @@ def line_item_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(as_glob(source))
 
 
+def source_dir(spark: SparkSession, job_folder: str, source: str) -> str:
+    """The folder to resume a stream over ``source`` in, or a new one if files that it has read were changed or removed.
+
+    A stream's progress names the files it has read but doesn't notice when one is rewritten, so
+    the sizes and times of the files are kept beside it.
+    """
+    files, seen = input_files(spark, [source]), f"{job_folder}/files"
+    try:
+        known = spark.read.parquet(seen)
+        run = known.agg(F.max("run")).first()[0]
+        known = known.where(F.col("run") == run).drop("run")
+        if not known.exceptAll(files).isEmpty():
+            run, known = new_run_id(), known.limit(0)
+        new = files.exceptAll(known)
+    except AnalysisException:
+        run, new = new_run_id(), files
+    new.withColumn("run", F.lit(run)).write.mode("append").parquet(seen)
+    return f"{job_folder}/{run}"
+
+
 def start_fact_ingest(
     spark: SparkSession,
     source: str,
@@ -80,11 +103,13 @@ def build_fact_transactions_schema(spark: SparkSession):
 def transactions_stream_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the dataset's line items as a stream into the fact table and return that table.
 
-    Runs until everything available has been appended; a second run over the
-    same folder resumes from its checkpoint and adds only new files.
+    Runs until everything available has been appended; a second run
+    resumes from the last one's progress and adds only new files. If a file that was read has
+    changed or gone since, it starts anew.
     """
-    out = out_dir or job_dir(spark, root, "transactions_stream")
-    query = start_fact_ingest(spark, input_path(root, "transaction_data"), out)
+    source = input_path(root, "transaction_data")
+    out = out_dir or source_dir(spark, job_dir(spark, root, "transactions_stream"), source)
+    query = start_fact_ingest(spark, source, out)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

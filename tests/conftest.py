@@ -32,7 +32,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketlens-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-tests-"))
     yield session
 
 

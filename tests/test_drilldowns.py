@@ -40,3 +40,20 @@ def test_campaign_lift_with_an_empty_arm(spark):
     assert [tuple(r) for r in drilldowns.lift_by_campaign.over(m).collect()] == [
         (1, "TypeA", 1, 0, D("10.00"), D("15.00"), zero, zero, 0.5, None, None)
     ]
+
+
+def test_demographic_effect_splits_the_variance(spark):
+    ages, spend = ["25-34", "25-34", "35-44", "35-44", None], [10, 20, 40, 50, 99]
+    m = make_model(
+        spark,
+        transaction_data=[line(h, 5, s) for h, s in enumerate(spend)],
+        hh_demographic=[{"household_key": h, "AGE_DESC": a, "INCOME_DESC": "250K+", "HH_COMP_DESC": str(h), "HOMEOWNER_DESC": "Unknown" if h else None}
+                        for h, a in enumerate(ages)],
+    )
+    rows = {r["Attribute"]: tuple(r)[1:] for r in drilldowns.demographic_spend_effect.over(m).collect()}
+    # Means 15 and 45 around 30: 4 x 225 between the answers, 4 x 25 within them.
+    assert rows.pop("AGE_DESC") == (4, 2, 0.9, 18.0)
+    assert rows == {
+        "INCOME_DESC": (4, 1, None, None), "HH_COMP_DESC": (4, 4, None, None), "HOMEOWNER_DESC": (3, 1, None, None),
+        "MARITAL_STATUS_CODE": (0, 0, None, None), "HOUSEHOLD_SIZE_DESC": (0, 0, None, None), "KID_CATEGORY_DESC": (0, 0, None, None),
+    }

@@ -53,6 +53,35 @@ def test_trend_stream_survives_restart(spark, tmp_path):
     q = trend.start_trend_stream(spark, source, out, available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
     result = trend.current_trends(spark, out)
+    assert result.count() == result.select("household_key").distinct().count()
     expected = reports.household_y1_vs_y2(spark, data_dir("sf0.001"))
     assert result.count() == expected.count()
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_streams_follow_a_replaced_or_longer_input(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "data")
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/transaction_data.parquet")
+
+    def results(rows, mode):
+        rows.coalesce(1).write.mode(mode).parquet(f"{root}/transaction_data.parquet")
+        return trend.household_trend_stream(spark, root), ingest.transactions_stream_ingest(spark, root).count()
+
+    def runs():
+        return len(list(tmp_path.rglob("household_trend_stream/*/*/checkpoint")))
+
+    for module in (trend, ingest):
+        monkeypatch.setattr(module, "job_dir", lambda spark, root, job: f"{tmp_path}/work/{job}")
+    few = lines.where("household_key % 2 = 0 AND DAY < 300")
+    more = lines.where("household_key % 2 = 0 AND DAY >= 300")
+    trends, ingested = results(few, "overwrite")
+    assert ingested == few.count() and trends.count() == few.select("household_key").distinct().count() and runs() == 1
+    # A further file: the streams go on where they were.
+    trends, ingested = results(more, "append")
+    expected = reports.household_y1_vs_y2(spark, root)
+    assert ingested == few.count() + more.count() and runs() == 1
+    assert trends.exceptAll(expected).isEmpty() and expected.exceptAll(trends).isEmpty()
+    # Other files in their place: the streams start anew.
+    trends, ingested = results(lines.where("household_key % 2 = 1"), "overwrite")
+    assert ingested == lines.where("household_key % 2 = 1").count() and runs() == 2
+    assert trends.where("household_key % 2 = 0").isEmpty() and not trends.isEmpty()
