@@ -15,6 +15,7 @@ from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_m
 from basketlens.operators import spend
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.operators.dimensions import calendar_columns
+from basketlens.operators.rollups import hierarchy_totals
 from basketlens.plans import sql_common as sql
 from basketlens.plans.aggregates import AGG_HOUSEHOLD_CAMPAIGN_LIFT_SQL
 from basketlens.plans.base import model_query
@@ -479,29 +480,14 @@ def coupon_eligible_products(m: RetailModel) -> DataFrame:
 def category_rollup(m: RetailModel) -> DataFrame:
     """Sales, units, baskets and households at every level of department > commodity > sub-commodity.
 
-    Lines are first reduced to one row per (product, basket, household); the
-    rollup recomputes the distinct counts at every level.
+    Lines are first reduced to one row per (product, basket, household).
     """
     levels = ["DEPARTMENT", "COMMODITY_DESC", "SUB_COMMODITY_DESC"]
     lines = m.fact_transactions.groupBy("PRODUCT_ID", "BASKET_ID", "household_key").agg(
         money_sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
     )
     joined = lines.join(m.dim_product.select("PRODUCT_ID", *levels), "PRODUCT_ID")
-    rolled = joined.rollup(*levels).agg(
-        money_sum("sales").alias("Sales"),
-        F.sum("units").alias("Units"),
-        F.count_distinct("BASKET_ID").alias("Baskets"),
-        F.count_distinct("household_key").alias("Households"),
-        F.grouping_id().alias("gid"),
-    )
-    return rolled.select(
-        (F.lit(len(levels)) - F.bit_count("gid")).cast("int").alias("Level"),
-        *levels,
-        "Sales",
-        "Units",
-        "Baskets",
-        "Households",
-    )
+    return hierarchy_totals(joined, levels)
 
 
 @model_query
@@ -524,16 +510,9 @@ def calendar_rollup(m: RetailModel) -> DataFrame:
         "BASKET_ID",
         "household_key",
         "sales",
+        F.lit(0).alias("units"),
     )
-    rolled = dated.rollup(*levels).agg(
-        money_sum("sales").alias("Sales"),
-        F.count_distinct("BASKET_ID").alias("Baskets"),
-        F.count_distinct("household_key").alias("Households"),
-        F.grouping_id().alias("gid"),
-    )
-    return rolled.select(
-        (F.lit(len(levels)) - F.bit_count("gid")).cast("int").alias("Level"), *levels, "Sales", "Baskets", "Households"
-    )
+    return hierarchy_totals(dated, levels).drop("Units")
 
 
 # ---------------------------------------------------------------------------

@@ -41,3 +41,9 @@ def test_demographic_pages_scan_the_lines_once(spark, job):
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(reports.households_by_trend(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<household_key:bigint,DAY:int,SALES_VALUE:decimal(18,2)>" in text
+
+
+@pytest.mark.parametrize("job", [analyses.category_rollup, analyses.calendar_rollup], ids=lambda j: j.__name__)
+def test_rollups_read_the_lines_once_and_repeat_no_rows(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert text.count("Expand") == 0 and len([x for x in text.splitlines() if "FileScan" in x and "transaction_data" in x]) == 1
