@@ -12,12 +12,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens import config
+from basketlens.functions.expressions import year_of_day
 from basketlens.operators import catalog as cat
 from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
 from basketlens.sources.readers import input_path, input_version, read_csv_input, read_input
 from basketlens.sources.schemas import INPUT_SCHEMAS
-from basketlens.sources.sinks import published_paths, published_tables, read_model_table, write_tables
+from basketlens.sources.sinks import STORED_YEAR, published_paths, published_tables, read_model_table, write_tables
 
 # What the model tables are built from; the catalog documents aren't part of it.
 MODEL_INPUTS = tuple(name for name in INPUT_SCHEMAS if name != "model_specs")
@@ -29,6 +31,15 @@ AGGREGATE_TABLES = (
     "agg_promo_sales_weekly",
 )
 
+# The large facts, and the column that orders their rows on storage.
+FACT_ORDER = {"fact_transactions": "DAY", "fact_causal_weekly": "WEEK_NO"}
+
+
+def _by_year(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The large facts with the year to store them under; a week belongs to the year of its last day."""
+    days = {"fact_transactions": F.col("DAY"), "fact_causal_weekly": F.col("WEEK_NO") * config.WEEK_DAYS}
+    return tables | {name: tables[name].withColumn(STORED_YEAR, year_of_day(day)) for name, day in days.items()}
+
 
 def model_dir(spark: SparkSession, root: str) -> str:
     """Where the core build of a dataset publishes its model tables."""
@@ -47,7 +58,8 @@ def core_model_build(
 
     Every input is read with its declared schema (a missing or mistyped column
     fails the job). ``file_format`` is ``parquet`` or ``csv`` (headered files
-    named like ``product.csv``). Returns the row count of each written table.
+    named like ``product.csv``). Facts are stored in a folder per year and, within their files, in order of
+    day or week, so that later jobs can skip what they don't need. Returns the row count of each written table.
     """
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"file_format must be parquet or csv, not {file_format!r}")
@@ -57,7 +69,10 @@ def core_model_build(
     if file_format == "csv":
         inputs = {name: read_csv_input(spark, input_path(root, name, "csv"), name) for name in MODEL_INPUTS}
     m = RetailModel(spark, root, inputs)
-    return write_tables(spark, m.tables(), out_dir or model_dir(spark, root), input_version=version)
+    return write_tables(
+        spark, _by_year(m.tables()), out_dir or model_dir(spark, root), input_version=version,
+        partition_by=dict.fromkeys(FACT_ORDER, STORED_YEAR), sort_by=FACT_ORDER,
+    )
 
 
 def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, path string, input_version string"
 
+#: Column by which facts are partitioned on storage; readers don't see it.
+STORED_YEAR = "Stored_Year"
+
 
 def new_run_id() -> str:
     """A sortable, unique identifier for one build run."""
@@ -91,9 +94,17 @@ def published_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
     return {r["table_name"]: r["path"] for r in published_tables(spark, out_dir).select("table_name", "path").collect()}
 
 
-def read_model_table(spark: SparkSession, out_dir: str, name: str, paths: dict[str, str] | None = None) -> DataFrame:
-    """Read the newest published copy of a model table; ``paths`` reuses a resolved manifest."""
+def read_model_table(
+    spark: SparkSession, out_dir: str, name: str, paths: dict[str, str] | None = None, year: int | None = None
+) -> DataFrame:
+    """Read the newest published copy of a model table; ``paths`` reuses a resolved manifest.
+
+    ``year`` gives only that year's rows of a fact stored by year; the files of other years aren't opened.
+    """
     paths = paths if paths is not None else published_paths(spark, out_dir)
     if name not in paths:
         raise FileNotFoundError(f"no published table {name!r} under {out_dir}")
-    return spark.read.parquet(paths[name])
+    rows = spark.read.parquet(paths[name])
+    if year is not None:
+        rows = rows.where(F.col(STORED_YEAR) == year)
+    return rows.drop(STORED_YEAR)

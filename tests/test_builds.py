@@ -93,3 +93,18 @@ def test_input_snapshot_and_stored_scan(spark, tmp_path):
     scanned = {r["table_name"]: r["row_count"] for r in builds.stored_model_tables(spark, root, model_out).collect()}
     built = {r["table_name"]: r["row_count"] for r in published_tables(spark, model_out).collect()}
     assert scanned == built and set(scanned) == set(MODEL_TABLES)
+
+
+def test_a_query_on_one_year_skips_the_files_of_the_other(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path / "model")
+    builds.core_model_build(spark, root, out)
+    whole, second = read_model_table(spark, out, "fact_transactions"), read_model_table(spark, out, "fact_transactions", year=2)
+    assert whole.columns == second.columns == tables.fact_transactions(spark, root).columns
+    assert second.count() == whole.where("DAY > 365").count() > 0
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(Stored_Year" in plan
+    for file in (tmp_path / "model").rglob("Stored_Year=2/*.parquet"):
+        days = pq.read_table(file, columns=["DAY"])["DAY"].to_pylist() if "fact_transactions" in str(file) else []
+        assert days == sorted(days)
+    weekly = read_model_table(spark, out, "fact_causal_weekly", year=1)
+    assert 0 < weekly.count() < read_model_table(spark, out, "fact_causal_weekly").count()
