@@ -39,10 +39,7 @@ from basketlens.functions.expressions import money_sum, ratio
 class Measure:
     """An aggregate over one fact, optionally with filters of its own.
 
-    ``kind`` is ``sum``, ``count``, ``count_if`` or ``distinct``. The first
-    three are additive, so a fact can be pre-aggregated to any coarser key
-    first and the partial results summed; a distinct count keeps its column
-    among the pre-aggregation keys.
+    ``kind`` is ``sum`` (line items only), ``count``, ``count_if`` or ``distinct``.
     """
 
     fact: str
@@ -50,24 +47,10 @@ class Measure:
     column: str | None = None
     own_filters: dict = field(default_factory=dict)
 
-    def partial(self, alias: str) -> Column:
-        if self.kind == "sum":
-            return F.sum(self.column).alias(alias)
-        if self.kind == "count":
-            return F.count(F.lit(1)).alias(alias)
-        return F.count_if(self.column).alias(alias)
-
-    def final(self, name: str, partial: str | None = None) -> Column:
+    def final(self, name: str) -> Column:
         if self.kind == "distinct":
             return F.count_distinct(self.column).alias(name)
-        if partial is not None:
-            total = F.sum(partial)
-            return (total.cast(config.MONEY_TYPE) if self.kind == "sum" and self.column in MONEY else total).alias(name)
-        if self.kind == "sum":
-            return (money_sum(self.column) if self.column in MONEY else F.sum(self.column)).alias(name)
-        if self.kind == "count":
-            return F.count(F.lit(1)).alias(name)
-        return F.count_if(self.column).alias(name)
+        return (F.count(F.lit(1)) if self.kind == "count" else F.count_if(self.column)).alias(name)
 
 
 @dataclass(frozen=True)
@@ -188,9 +171,7 @@ def _filtered_dimension(model, name: str, where: dict) -> DataFrame:
 def _fact(model, fact: str, where: dict, reduce=None) -> DataFrame:
     """The fact's rows in the slice, before grouping; ``reduce`` pre-aggregates line items first."""
     if fact in LINE_FACTS:
-        df = model.fact_transactions
-        if reduce is not None:
-            df = reduce(df)
+        df = reduce(model.fact_transactions)
     elif fact == "households":
         df = model.dim_household
     elif fact == "redemptions":
@@ -214,13 +195,49 @@ def _fact(model, fact: str, where: dict, reduce=None) -> DataFrame:
         for column, values in where.items():
             if COLUMN_DIMENSION[column] == "household":
                 df = df.filter(F.col(column).isin(list(values)))
-    if fact in ("exposed_transactions", "unexposed_transactions"):
-        received = _fact(model, "received", where).select("household_key").distinct()
-        how = "left_semi" if fact == "exposed_transactions" else "left_anti"
-        df = df.join(received, "household_key", how)
     return df
 
 
+def _line_measures(model, names: list[str], keys: list[str], where: dict) -> DataFrame:
+    """Measures of the line items, grouped by ``keys``, in one pass over the lines.
+
+    Filters that all measures share remove lines. Where a measure has a filter of its own, or counts only exposed or unexposed
+    households, its sums are conditional. A group without a matching line for any measure has no row.
+    """
+    specs = {n: BASE_MEASURES[n] for n in names}
+    own = sorted({c for s in specs.values() for c in s.own_filters})
+    shared = {c: v for c, v in where.items() if c not in own}
+    links = FACT_LINKS["transactions"]
+    exposure = any(s.fact != "transactions" for s in specs.values())
+    group = {links[d] for d in {COLUMN_DIMENSION[c] for c in [*shared, *keys, *own]} if d in links}
+    group |= {s.column for s in specs.values() if s.kind == "distinct"} | ({"household_key"} if exposure else set())
+    sums = {s.column: f"_sum_{s.column}" for s in specs.values() if s.kind == "sum"}
+
+    def reduce(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*sorted(group)).agg(*(F.sum(c).alias(a) for c, a in sums.items())) if sums else lines.select(*sorted(group)).distinct()
+
+    df = _with_attributes(model, "transactions", _fact(model, "transactions", shared, reduce), [*keys, *(c for c in own if c not in keys)])
+    if exposure:
+        received = _fact(model, "received", where).select("household_key").distinct().withColumn("_exposed", F.lit(True))
+        df = df.join(received, "household_key", "left")
+    aggs, counted = [], F.lit(False)
+    for name, s in specs.items():
+        counts = F.lit(True)
+        for c in own:
+            values = s.own_filters.get(c, where.get(c))
+            if values is not None:
+                counts = counts & F.coalesce(F.col(c).isin(list(values)), F.lit(False))
+        if s.fact != "transactions":
+            counts = counts & (F.col("_exposed").isNotNull() if s.fact == "exposed_transactions" else F.col("_exposed").isNull())
+        if s.kind == "distinct":
+            aggs.append(F.when(F.count_if(counts) > 0, F.count_distinct(F.when(counts, F.col(s.column)))).alias(name))
+        else:
+            total = F.sum(F.when(counts, F.col(sums[s.column])))
+            aggs.append((total.cast(config.MONEY_TYPE) if s.column in MONEY else total).alias(name))
+        counted = counted | counts
+    return df.groupBy(*keys).agg(*aggs, F.count_if(counted).alias("_n")).where(F.lit(not keys) | (F.col("_n") > 0)).drop("_n")
+
+
 def _reachable(fact: str, by: list[str]) -> list[str]:
     links = FACT_LINKS[fact]
     out = []
@@ -275,43 +292,26 @@ def sliced_measures(model, measures, by=(), where=None) -> DataFrame:
         raise ValueError(f"unknown measures: {bad}")
     base = list(dict.fromkeys(p for m in measures for p in (DERIVED_MEASURES[m].parts if m in DERIVED_MEASURES else (m,))))
     groups: dict[tuple, list[str]] = {}
+    lines: dict[tuple, list[str]] = {}
     for name in base:
         spec = BASE_MEASURES[name]
+        if spec.fact in LINE_FACTS:
+            lines.setdefault(tuple(c for c in _reachable(spec.fact, by) if c not in spec.own_filters), []).append(name)
+            continue
         slice_where = {c: v for c, v in where.items() if c not in spec.own_filters}
         slice_where.update(spec.own_filters)
         key = (spec.fact, tuple(sorted((c, tuple(v)) for c, v in slice_where.items())), tuple(sorted(spec.own_filters)))
         groups.setdefault(key, []).append(name)
-    if by and not any(_reachable(fact, by) for fact, _, _ in groups):
+    if by and not any(_reachable(BASE_MEASURES[name].fact, by) for name in base):
         raise ValueError(f"no measure's table is reached by {by}")
-    parts, repeated = [], []
+    grouped = [(list(keys), _line_measures(model, names, list(keys), where), names) for keys, names in lines.items()]
     for (fact, slice_key, _), names in groups.items():
-        slice_where = {c: list(v) for c, v in slice_key}
         own = set().union(*(BASE_MEASURES[n].own_filters for n in names))
         keys = [c for c in _reachable(fact, by) if c not in own]
-        specs = {n: BASE_MEASURES[n] for n in names}
-        reduce = None
-        if fact in LINE_FACTS:
-            links = FACT_LINKS[fact]
-            dims = {COLUMN_DIMENSION[c] for c in list(slice_where) + keys}
-            group = {links[d] for d in dims if d in links} | {s.column for s in specs.values() if s.kind == "distinct"}
-            if fact != "transactions":
-                group.add("household_key")
-            partials = [s.partial(f"_p_{n}") for n, s in specs.items() if s.kind != "distinct"]
-            if partials:
-                def reduce(lines, group=sorted(group), partials=partials):
-                    return lines.groupBy(*group).agg(*partials)
-            else:
-                def reduce(lines, group=sorted(group)):
-                    return lines.select(*group).distinct()
-        df = _with_attributes(model, fact, _fact(model, fact, slice_where, reduce), keys)
-        aggs = [
-            s.final(n, f"_p_{n}" if reduce is not None and s.kind != "distinct" else None) for n, s in specs.items()
-        ]
-        if len(keys) == len(by):
-            part = df.groupBy(*by).agg(*aggs)
-            parts.append(part)
-        else:
-            repeated.append((keys, df.groupBy(*keys).agg(*aggs), names))
+        df = _with_attributes(model, fact, _fact(model, fact, {c: list(v) for c, v in slice_key}), keys)
+        grouped.append((keys, df.groupBy(*keys).agg(*(BASE_MEASURES[n].final(n) for n in names)), names))
+    parts = [df for keys, df, _ in grouped if len(keys) == len(by)]
+    repeated = [(keys, df, names) for keys, df, names in grouped if len(keys) != len(by)]
     if parts:
         union = parts[0]
         for p in parts[1:]:

@@ -103,3 +103,20 @@ def test_columns_that_no_single_table_reaches(spark):
     coupons = {r[0]: r[1] for r in sliced_measures(m, ["coupons_redeemed"], by=["CAMPAIGN_TYPE"]).collect()}
     assert {(r[0], r[1]) for r in both} == {(d, c) for d in sales for c in coupons} and len(both) == len(sales) * len(coupons)
     assert all(r["total_sales"] == sales[r[0]] and r["coupons_redeemed"] == coupons[r[1]] for r in both)
+
+
+def test_all_line_measures_share_one_pass(spark):
+    m = RetailModel(spark, data_dir("sf0.001"))
+    names = ["total_sales", "total_units", "active_households", "avg_basket_value", "yoy_growth_pct", "sales_exposed_hh", "sales_unexposed_hh"]
+    df = sliced_measures(m, names, by=["DEPARTMENT"], where={"CAMPAIGN": [1, 2]})
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The calendar takes its last day from the lines.
+    assert len([x for x in plan.splitlines() if "FileScan" in x and "SALES_VALUE" in x]) == 1
+
+
+def test_groups_without_a_matching_line_are_left_out(spark):
+    m = make_model(spark, transaction_data=[line(1, 10, "5", product=1), line(1, 400, "9", product=2)],
+                   product=[{"PRODUCT_ID": 1, "DEPARTMENT": "A"}, {"PRODUCT_ID": 2, "DEPARTMENT": "B"}])
+    assert [tuple(r) for r in sliced_measures(m, ["sales_y1"], by=["DEPARTMENT"]).collect()] == [("A", D("5.00"))]
+    both = sliced_measures(m, ["total_baskets", "sales_y1"], by=["DEPARTMENT"], where={"Year_Idx": [2]})
+    assert {tuple(r) for r in both.collect()} == {("A", None, D("5.00")), ("B", 1, None)}
