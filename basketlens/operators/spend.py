@@ -8,6 +8,8 @@ campaign calendar joins on the day key instead of on ranges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,68 +172,63 @@ def household_campaign_lift(
 
 
 def campaign_arm_totals(
-    households: DataFrame,
     daily: DataFrame,
     campaigns: DataFrame,
     received: DataFrame,
-    pre_days: int = config.PRE_WINDOW_DAYS,
-    post_days: int = config.POST_WINDOW_DAYS,
+    windows: Sequence[tuple[int, int]] = ((config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS),),
     last_day: int = config.LAST_DAY,
 ) -> DataFrame:
-    """Per campaign: pair counts and pre/post spend sums of the exposed and control arms.
-
-    Equal to summing the dense household x campaign grid per campaign, but
-    without building it: the control arm is all purchasing households minus
-    the exposed ones, and zero spenders add nothing to a sum. Columns:
-    CAMPAIGN, Exposed_Pairs, Control_Pairs, Exposed_Pre, Exposed_Post,
-    Control_Pre, Control_Post (exact decimals; arm sums are 0 for a non-empty
-    arm without spend and null for an empty arm).
+    """Per campaign and window: pair counts and pre/post spend sums of the exposed and control arms.
+
+    ``windows`` lists lengths in days before and from the start. Equal to summing the dense household x campaign grid
+    per campaign, but without building it: the control arm is all purchasing households minus the exposed ones, and zero
+    spenders add nothing to a sum. The daily spend is read once, however many windows there are: it is summed per day
+    for each campaign's recipients and for everyone, and every window is a sum over some of these days.
+
+    Columns: CAMPAIGN, Pre_Days, Post_Days, Exposed_Pairs, Control_Pairs, Exposed_Pre, Exposed_Post, Control_Pre,
+    Control_Post (exact decimals; arm sums are 0 for a non-empty arm without spend and null for an empty arm).
     """
-    window_days = campaign_window_days(campaigns, pre_days, post_days, last_day)
-    buyers = households.select("household_key")
-    exposed_pairs = received.select("household_key", "CAMPAIGN").distinct().join(buyers, "household_key", "left_semi")
-    contrib = window_contributions(daily, window_days)
-    exposed_spend = contrib.join(exposed_pairs, ["household_key", "CAMPAIGN"], "left_semi").groupBy("CAMPAIGN").agg(
-        F.sum("pre").alias("exp_pre"), F.sum("post").alias("exp_post")
-    )
-    day_totals = daily.groupBy("DAY").agg(F.sum("Daily_Spend").alias("day_spend"))
-    all_spend = (
-        day_totals.join(window_days, "DAY")
-        .groupBy("CAMPAIGN")
-        .agg(
-            F.sum(F.when(~F.col("is_post"), F.col("day_spend"))).alias("all_pre"),
-            F.sum(F.when(F.col("is_post"), F.col("day_spend"))).alias("all_post"),
-        )
-    )
-    n_exposed = exposed_pairs.groupBy("CAMPAIGN").agg(F.count(F.lit(1)).alias("Exposed_Pairs"))
-    n_households = buyers.select(F.count(F.lit(1))).scalar()
-    base = campaigns.select("CAMPAIGN")
-    t = (
-        base.join(n_exposed, "CAMPAIGN", "left")
-        .join(exposed_spend, "CAMPAIGN", "left")
-        .join(all_spend, "CAMPAIGN", "left")
-        .select(
-            "CAMPAIGN",
-            F.coalesce("Exposed_Pairs", F.lit(0).cast("long")).alias("Exposed_Pairs"),
-            (n_households - F.coalesce("Exposed_Pairs", F.lit(0).cast("long"))).alias("Control_Pairs"),
-            F.coalesce("exp_pre", zero_money()).alias("exp_pre"),
-            F.coalesce("exp_post", zero_money()).alias("exp_post"),
-            F.coalesce("all_pre", zero_money()).alias("all_pre"),
-            F.coalesce("all_post", zero_money()).alias("all_post"),
-        )
-    )
+    start, none = F.col("START_DAY"), F.lit(None).cast("long")
+    mailed = received.groupBy("household_key").agg(F.collect_set("CAMPAIGN").alias("mailed"))
+    # A household counts once, on its first day. The group without a campaign is everyone.
+    first = (F.col("DAY") == F.min("DAY").over(Window.partitionBy("household_key"))).cast("int")
+    groups = F.concat(F.array(none), F.coalesce("mailed", F.array().cast("array<long>")))
+    spent = daily.withColumn("first", first).join(mailed, "household_key", "left").select(F.explode(groups).alias("CAMPAIGN"), "DAY", "Daily_Spend", "first")
+
+    # Days without spend by recipients still need everyone's.
+    low = F.greatest(F.lit(1), start - max(pre for pre, _ in windows))
+    high = F.least(F.lit(last_day), start + max(post for _, post in windows) - 1)
+    days = F.when(low <= high, F.sequence(low, high)).otherwise(F.array("START_DAY"))
+    calendar = campaigns.select("CAMPAIGN", F.explode(days).alias("DAY"), zero_money().alias("Daily_Spend"), F.lit(0).alias("first"))
+    cells = spent.unionByName(calendar).groupBy("CAMPAIGN", "DAY").agg(money_sum("Daily_Spend").alias("spend"), F.sum("first").alias("first"))
+    # From here on there is one row per campaign and day.
+    everyone = F.max(F.when(F.col("CAMPAIGN").isNull(), F.col("spend"))).over(Window.partitionBy("DAY"))
+    lengths = F.inline(F.array(*(F.struct(F.lit(pre).alias("Pre_Days"), F.lit(post).alias("Post_Days")) for pre, post in windows)))
+    cells = cells.withColumn("everyone", everyone).join(campaigns.select("CAMPAIGN", "START_DAY"), "CAMPAIGN", "left").select("*", lengths)
+    day = F.col("DAY")
+    pre = day.between(F.greatest(F.lit(1), start - F.col("Pre_Days")), start - 1)
+    post = day.between(start, F.least(F.lit(last_day), start + F.col("Post_Days") - 1))
+    sums = [
+        F.coalesce(money_sum(F.when(window, F.col(who))), zero_money()).alias(f"{who}_{name}")
+        for who in ("spend", "everyone") for name, window in (("pre", pre), ("post", post))
+    ]
+    totals = cells.groupBy("CAMPAIGN", "START_DAY", "Pre_Days", "Post_Days").agg(F.sum("first").alias("Exposed_Pairs"), *sums)
+    buyers = F.max(F.when(F.col("CAMPAIGN").isNull(), F.col("Exposed_Pairs"))).over(Window.partitionBy("Pre_Days", "Post_Days"))
+    t = totals.withColumn("Control_Pairs", F.coalesce(buyers, F.lit(0)) - F.col("Exposed_Pairs")).where("START_DAY IS NOT NULL")
 
     def arm(pairs: str, value):
         return F.when(F.col(pairs) > 0, value.cast(config.MONEY_TYPE))
 
     return t.select(
         "CAMPAIGN",
+        "Pre_Days",
+        "Post_Days",
         "Exposed_Pairs",
         "Control_Pairs",
-        arm("Exposed_Pairs", F.col("exp_pre")).alias("Exposed_Pre"),
-        arm("Exposed_Pairs", F.col("exp_post")).alias("Exposed_Post"),
-        arm("Control_Pairs", F.col("all_pre") - F.col("exp_pre")).alias("Control_Pre"),
-        arm("Control_Pairs", F.col("all_post") - F.col("exp_post")).alias("Control_Post"),
+        arm("Exposed_Pairs", F.col("spend_pre")).alias("Exposed_Pre"),
+        arm("Exposed_Pairs", F.col("spend_post")).alias("Exposed_Post"),
+        arm("Control_Pairs", F.col("everyone_pre") - F.col("spend_pre")).alias("Control_Pre"),
+        arm("Control_Pairs", F.col("everyone_post") - F.col("spend_post")).alias("Control_Post"),
     )
 
 

@@ -211,10 +211,10 @@ def exposure_comparison(m: RetailModel) -> DataFrame:
     return stats.withColumn("Spend_Ratio", ratio(exposed, unexposed))
 
 
-def arm_totals(m: RetailModel, pre_days: int, post_days: int) -> DataFrame:
-    return spend.campaign_arm_totals(
-        m.buyers, m.household_daily, m.dim_campaign, m.fact_campaign_received, pre_days, post_days
-    ).join(m.dim_campaign, "CAMPAIGN")
+def arm_totals(m: RetailModel, *windows: tuple[int, int]) -> DataFrame:
+    """Both arms' totals per campaign and window, with the campaign's attributes; 28 days each way by default."""
+    windows = windows or ((config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS),)
+    return spend.campaign_arm_totals(m.household_daily, m.dim_campaign, m.fact_campaign_received, windows).join(m.dim_campaign, "CAMPAIGN")
 
 
 @model_query
@@ -226,7 +226,7 @@ def diff_in_diff(m: RetailModel, window: str = "complete") -> DataFrame:
     lies within the observation period; ``"within_observation"`` keeps
     campaigns that end within it instead.
     """
-    t = arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS)
+    t = arm_totals(m)
     if window == "complete":
         t = t.filter(F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY)
     elif window == "within_observation":
@@ -265,7 +265,7 @@ def diff_in_diff_by_campaign(m: RetailModel) -> DataFrame:
     their difference. Columns: CAMPAIGN, CAMPAIGN_TYPE, Exposed_Pairs,
     Control_Pairs, Exposed_Mean_Delta, Control_Mean_Delta, Diff_In_Diff.
     """
-    t = arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS).filter(
+    t = arm_totals(m).filter(
         F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY
     )
     exposed = _mean(F.col("Exposed_Post") - F.col("Exposed_Pre"), "Exposed_Pairs")
@@ -281,17 +281,9 @@ def diff_in_diff_by_campaign(m: RetailModel) -> DataFrame:
     )
 
 
-@model_query
-def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
-    """Relative spend change after campaign start per arm and campaign type, for a window length.
-
-    Only campaigns whose post window fits in the observation period take
-    part; pre and post windows both have ``window_days`` days.
-    """
-    t = arm_totals(m, window_days, window_days).filter(
-        F.col("START_DAY") + window_days - 1 <= config.LAST_DAY
-    )
-    s = t.groupBy("CAMPAIGN_TYPE").agg(
+def _lift_by_type(m: RetailModel, window_lengths: tuple[int, ...]) -> DataFrame:
+    t = arm_totals(m, *((days, days) for days in window_lengths)).filter(F.col("START_DAY") + F.col("Post_Days") - 1 <= config.LAST_DAY)
+    s = t.groupBy(F.col("Post_Days").alias("Window_Days"), "CAMPAIGN_TYPE").agg(
         F.count(F.lit(1)).alias("Campaigns"),
         money_sum("Exposed_Pre").alias("Exposed_Pre"),
         money_sum("Exposed_Post").alias("Exposed_Post"),
@@ -300,17 +292,17 @@ def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
     )
     exposed = ratio(F.col("Exposed_Post") - F.col("Exposed_Pre"), "Exposed_Pre")
     control = ratio(F.col("Control_Post") - F.col("Control_Pre"), "Control_Pre")
-    return s.select(
-        "CAMPAIGN_TYPE",
-        "Campaigns",
-        "Exposed_Pre",
-        "Exposed_Post",
-        "Control_Pre",
-        "Control_Post",
-        exposed.alias("Exposed_Lift"),
-        control.alias("Control_Lift"),
-        (exposed - control).alias("Lift_Gap"),
-    )
+    return s.select("*", exposed.alias("Exposed_Lift"), control.alias("Control_Lift"), (exposed - control).alias("Lift_Gap"))
+
+
+@model_query
+def lift_by_campaign_type(m: RetailModel, window_days: int = 28) -> DataFrame:
+    """Relative spend change after campaign start per arm and campaign type, for a window length.
+
+    Only campaigns whose post window fits in the observation period take
+    part; pre and post windows both have ``window_days`` days.
+    """
+    return _lift_by_type(m, (window_days,)).drop("Window_Days")
 
 
 @model_query
@@ -322,11 +314,7 @@ def lift_window_sensitivity(m: RetailModel, windows: tuple[int, ...] = (14, 28,
     observation period. Columns: Window_Days, then those of
     ``lift_by_campaign_type``.
     """
-    parts = [lift_by_campaign_type.over(m, window_days=w).select(F.lit(w).alias("Window_Days"), "*") for w in windows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _lift_by_type(m, windows)
 
 
 @model_query

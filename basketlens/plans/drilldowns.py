@@ -32,7 +32,7 @@ def lift_by_campaign(m: RetailModel) -> DataFrame:
     households or spend has sums of 0 and no lift.
     """
     sums = ("Exposed_Pre", "Exposed_Post", "Control_Pre", "Control_Post")
-    t = arm_totals(m, config.PRE_WINDOW_DAYS, config.POST_WINDOW_DAYS).where(
+    t = arm_totals(m).where(
         F.col("START_DAY") + config.POST_WINDOW_DAYS - 1 <= config.LAST_DAY
     )
     exposed = ratio(F.col("Exposed_Post") - F.col("Exposed_Pre"), "Exposed_Pre")

@@ -43,6 +43,13 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<household_key:bigint,DAY:int,SALES_VALUE:decimal(18,2)>" in text
 
 
+@pytest.mark.parametrize("job", [
+    analyses.lift_window_sensitivity, analyses.lift_by_campaign_type, analyses.diff_in_diff, drilldowns.lift_by_campaign,
+], ids=lambda j: j.__name__)
+def test_campaign_lift_reads_the_lines_once(spark, job):
+    assert len([x for x in plan_text(job(spark, data_dir("sf0.001"))).splitlines() if "FileScan" in x and "transaction_data" in x]) == 1
+
+
 @pytest.mark.parametrize("job", [analyses.category_rollup, analyses.calendar_rollup], ids=lambda j: j.__name__)
 def test_rollups_read_the_lines_once_and_repeat_no_rows(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
