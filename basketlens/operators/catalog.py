@@ -2,7 +2,7 @@
 
 A spec document is a JSON object with a model ``name``, ``tables[]`` (each
 with ``columns[]`` and optional ``hierarchies[]``), ``relationships[]`` and
-``measures[]``. Documents are checked with Spark's variant parser (a document
+``measures[]``. Documents are checked first (a document
 is valid when it is a JSON object whose ``name`` is a string and whose
 ``tables`` is an array) and then parsed with an explicit nested schema. Each
 catalog table is one ``posexplode`` away from the parsed documents, so any
@@ -36,19 +36,12 @@ def _entries(df: DataFrame, keep: list, array: str, schema: str, name: str) -> D
 
 
 def _is_valid(text: Column) -> Column:
-    v = F.try_parse_json(text)
-    shape = F.schema_of_variant(v)
-    name = F.schema_of_variant(F.try_variant_get(v, "$.name", "variant"))
-    tables = F.schema_of_variant(F.try_variant_get(v, "$.tables", "variant"))
-    # The variant parser ignores what follows the object. Inside an array, anything but one whole value breaks the count.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
-    return (
-        v.isNotNull()
-        & alone
-        & shape.startswith("OBJECT")
-        & F.coalesce(name == F.lit("STRING"), F.lit(False))
-        & F.coalesce(tables.startswith("ARRAY"), F.lit(False))
-    )
+    # ``broken`` gets the document if anything in it can't be parsed or has the wrong type. Of a repeated key, the last value counts.
+    head = F.from_json(text, "name variant, tables array<string>, broken string", {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"})
+    # Parsing ignores what follows the object. Inside an array, anything but one whole value breaks the count.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    valid = text.rlike(r"^[ \t\r\n]*\{") & alone & head["broken"].isNull() & (F.schema_of_variant(head["name"]) == "STRING") & head["tables"].isNotNull()
+    return F.coalesce(valid, F.lit(False))
 
 
 def classify_specs(model_specs: DataFrame) -> DataFrame:

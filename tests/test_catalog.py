@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from basketlens.sources.schemas import INPUT_SCHEMAS
 from basketlens.operators import catalog as cat
 from basketlens.plans import builds, catalog
 from tests.conftest import make_model
@@ -144,3 +145,9 @@ def test_text_around_the_object_is_quarantined_and_odd_entries_leave_the_others(
     assert [r["level_column"] for r in cat.catalog_hierarchies(specs).collect()] == ["a"]
     assert {r["from_table"] for r in cat.catalog_relationships(specs).collect()} == {None, "t"}
     assert {r["measure_name"] for r in cat.catalog_measures(specs).collect()} == {None, "n"}
+
+
+def test_repeated_keys_are_valid_and_the_last_counts(spark):
+    text = '{"name": "a", "name": "b", "tables": [{"name": "x", "name": "y"}]}'
+    specs = cat.valid_specs(cat.classify_specs(spark.createDataFrame([(1, None, text)], INPUT_SCHEMAS["model_specs"])))
+    assert [(r["model_name"], r["table_name"]) for r in cat.catalog_tables(specs).collect()] == [("b", "y")]
