@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ MARK = "▁"  # stands for a space in pieces
 #: Longer runs without a space go through the agenda one by one.
 LONG = 64
 #: Words whose merges a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Characters of the texts that are encoded together; a longer text goes alone.
+CHARACTERS = 1 << 20
 #: Words looked at together, and words that go through the agenda side by side.
 TOGETHER, ABREAST = 200_000, 16_000
 
@@ -289,10 +292,13 @@ def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.
         encoder = Encoder(shared.value, dropout, seed)
         for text, key, number in columns:
             keys, copies = key.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
-            parts: list[bytes] = []
-            for at in range(0, len(text), 500):
-                parts += encoder.encode([t or "" for t in text.slice(at, 500).to_pylist()], keys[at : at + 500], copies[at : at + 500])
-            yield _lists(parts)
+            upto = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            parts, at = [_lists([])], 0
+            while at < len(text):
+                to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + CHARACTERS, "right")))
+                parts.append(_lists(encoder.encode([t or "" for t in text.slice(at, to - at).to_pylist()], keys[at:to], copies[at:to])))
+                at = to
+            yield pa.concat_arrays(parts)
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     number = F.coalesce((F.lit(0) if copy is None else copy).cast("long"), F.lit(0).cast("long"))

@@ -10,6 +10,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from pyspark.sql.types import LongType
 from basketlens.llm.storage import new_folder
 
 END_ID = 1
-WORD_END = "</w>"
 #: Marks after a word that the tokenizer takes as one part of their own.
 MARKS = ".,;:!?#$%&*|"
+#: How byte-level vocabularies write bytes: printable ones as themselves, the others as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
 
@@ -42,46 +46,53 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        self.marks = {"": b""}
+        if b"".join(map(self._ids_of_letters, ["übergrößen", "word"])) != next(self._each(["Übergrößen WORD"])):
+            raise ValueError("the tokenizer is not one of byte-level merges that ignores case")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text as packed 32-bit integers."""
         words = [t.split() for t in texts]
         if len(self.known) > REMEMBERED:  # words not seen again until the next time are forgotten
             self.older, self.known = self.known, {}
-        new = set().union(*words).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         self._learn([w for w in new if w not in self.known])
         known = self.known.__getitem__
         return [b"".join(map(known, w)) for w in words]
 
     def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words. Those of letters with marks after them are put together from ids of the two."""
         plain, other = [], []
         for word in words:
             text = word.decode()
             letters = text.rstrip(MARKS)
-            (plain if letters.isalpha() and letters.lower().isalpha() else other).append((word, text))
-        # Letters end in exactly one word-end token, and so do the marks after them; so many words can go in one call.
-        for at in range(0, len(plain), 1000):
-            group = plain[at : at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(t for _, t in group), add_special_tokens=False).ids, "<i4")
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            parts = np.cumsum([2 if t[-1] in MARKS else 1 for _, t in group])
-            if len(ends) != parts[-1]:
-                other += group
-                continue
-            ends = ends[parts - 1]
-            packed, start = ids.tobytes(), 0
-            for (word, _), end in zip(group, (4 * ends).tolist()):
-                self.known[word] = packed[start:end]
-                start = end
-        for at in range(0, len(other), 1000):
-            group = other[at : at + 1000]
-            for (word, _), e in zip(group, self.tokenizer.encode_batch([t for _, t in group], add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, "<i4").tobytes()
+            small = letters.lower()  # the tokenizer ignores case
+            if letters.isalpha() and small.isalpha() and is_normalized("NFC", small) and "Σ" not in letters:  # small sigma depends on its place
+                plain.append((word, small, text[len(letters) :]))
+            else:
+                other.append((word, text))
+        if len(self.letters) > REMEMBERED:
+            self.letters = {}
+        self.letters.update((w, self._ids_of_letters(w)) for w in {small for _, small, _ in plain}.difference(self.letters))
+        new = list({marks for _, _, marks in plain}.difference(self.marks))
+        self.marks.update(zip(new, self._each(new)))
+        letters, marks = self.letters, self.marks
+        self.known.update([(word, letters[small] + marks[end]) for word, small, end in plain])
+        self.known.update(zip((word for word, _ in other), self._each([text for _, text in other])))
+
+    def _ids_of_letters(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters only, which needs no normalizing and splitting."""
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(spelt)], "<i4").tobytes()
+
+    def _each(self, texts: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(texts), 1000):
+            for e in self.tokenizer.encode_batch(texts[at : at + 1000], add_special_tokens=False):
+                yield np.array(e.ids, "<i4").tobytes()
 
 
 @lru_cache(1)
@@ -98,8 +109,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     """Tokenize ``text`` and write the ids to ORC files in ascending order of ``doc_id``.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. ``tokenizer``
-    is a definition file for the tokenizers library of the kind that drops white space and marks
-    word ends (default: word_bpe_49k.json in TOKENIZER_DIR). Every document ends in ``end_id``; a null text is
+    is a definition file for the tokenizers library, of byte-level merges that ignore case and white
+    space (default: word_bpe_49k.json in TOKENIZER_DIR). Every document ends in ``end_id``; a null text is
     taken as empty. Rows without ``doc_id`` come first, and rows that share one stand side by side. Only texts are
     shuffled, not their ids.
     """
