@@ -25,9 +25,18 @@ NOTICE_WORDS = 20
 #: A menu's lines have at most so many words and characters, and don't end like a sentence or clause.
 LINK_WORDS, LINK_CHARS = 4, 40
 CLOSED = r"[.!?:;,…。！？：；，、\"'”’»)\]][\x20\x09-\x0D]*$"
-#: In a string with a letter per line (l: like a link, b: blank, t: other): links among three or
-#: more in a row, with at most one blank line between two.
-IN_MENU = "l(?=b?lb?l)|(?<=lb?)l(?=b?l)|(?<=lb?lb?)l"
+#: Usual labels of links. Short lines alone may as well be verse, a list or code.
+LABEL = (
+    r"(?i)^(?:home|start|news|blog|contact(?: us)?|about(?: us)?|help|faq|search|menu|log ?(?:in|out)|sign ?(?:in|up)|register|(?:my )?account|"
+    r"cart|basket|shop|store|products|services|careers|jobs|press|site ?map|archive|categories|privacy|terms|legal|subscribe|"
+    r"startseite|kontakt|impressum|accueil|nous contacter|inicio|contacto)$"
+)
+#: In a string with a letter per line (k: a usual label, l: short like a link, b: blank, t: other): those among three or
+#: more links in a row, with at most one blank line between two, that have a usual label close by.
+IN_MENU = (
+    "(?:(?=[bl]{0,9}k)|(?<=k[bl]{0,9}))"
+    "(?:[kl](?=b?[kl]b?[kl])|(?<=[kl]b?)[kl](?=b?[kl])|(?<=[kl]b?[kl]b?)[kl])"
+)
 
 
 def _holds_word(line: Column) -> Column:
@@ -80,7 +89,7 @@ def good_lines(lines: Column) -> Column:
     def letter(line: Column) -> Column:
         bare = F.btrim(line, F.lit(BLANKS))
         link = (F.length(bare) <= LINK_CHARS) & (F.size(F.split(bare, BLANK_RUN)) <= LINK_WORDS) & ~bare.rlike(CLOSED)
-        return F.when(F.length(line) > 4 * LINK_CHARS, "t").when(bare == "", "b").when(link, "l").otherwise("t")
+        return F.when(F.length(line) > 4 * LINK_CHARS, "t").when(bare == "", "b").when(bare.rlike(LABEL), "k").when(link, "l").otherwise("t")
 
     def outside(x: Column) -> Column:
         letters = F.regexp_replace(F.array_join(F.transform(x, letter), ""), IN_MENU, "m")

@@ -74,5 +74,17 @@ def test_menus_with_one_link_per_line_go(spark):
     assert [r["clean_text"] for r in got] == want
 
 
+def test_lists_verse_and_code_stay(spark):
+    # Made-up texts.
+    rows = [
+        f"Bean soup\n\n2 cups beans\n1 onion\n3 carrots\nsalt\n\n{PROSE}",
+        "O little stream\nso cold and clear\nyou run along\nall through the year\n\nand when I rest\nbeside your bed",
+        f"{PROSE}\ndef area(r)\n  x = r * r\n  return pi * x\nend",
+        f"Home\n{PROSE}\none apple\ntwo pears\nthree plums",
+    ]
+    got = clean_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in got] == rows and got[1]["kept"]
+
+
 def test_empty_table(spark):
     assert clean_lines(odd_documents(spark).limit(0)).count() == 0
