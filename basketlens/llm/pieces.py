@@ -11,6 +11,7 @@ the word is cut like that; elsewhere it goes through the agenda again.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
@@ -291,6 +292,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.
     def encode(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, dropout, seed)
         for text, key, number in columns:
+            gc.disable()  # millions of remembered words, none of them in a cycle
             keys, copies = key.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
             upto = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             parts, at = [_lists([])], 0
@@ -298,6 +300,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.
                 to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + CHARACTERS, "right")))
                 parts.append(_lists(encoder.encode([t or "" for t in text.slice(at, to - at).to_pylist()], keys[at:to], copies[at:to])))
                 at = to
+            gc.enable()
             yield pa.concat_arrays(parts)
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
@@ -311,9 +314,12 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, into: str = "tex
 
     @F.arrow_udf("string")
     def decode(pieces: pa.Array) -> pa.Array:
-        piece = shared.value.__getitem__
-        rows = (b"".join(map(piece, ids.values.to_numpy().tolist()))[1:] if ids.is_valid else None for ids in pieces)
-        return pa.array(rows, pa.binary()).cast(pa.string())
+        # Taken one after another, the pieces' bytes are already the texts; only the bounds between texts are new.
+        spelt = pa.array(shared.value, pa.large_binary()).take(pieces.flatten())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        bounds = np.frombuffer(spelt.buffers()[1], np.int64)[np.concatenate([[0], ends])] if len(spelt) else np.zeros(len(pieces) + 1, np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(bounds.tobytes()), spelt.buffers()[2] or pa.py_buffer(b"")])
+        return pc.if_else(pieces.is_valid(), pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1), None).cast(pa.string())
 
     return encoded.withColumn(into, decode("pieces"))
 
