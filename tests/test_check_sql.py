@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.plans import aggregates, analyses, catalog, checks, drilldowns, reports, tables
+from basketlens.plans import aggregates, analyses, catalog, checks, drilldowns, effects, reports, tables
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import data_dir
 
 
 def _pairs():
     out = []
-    for module in (tables, aggregates, reports, analyses, drilldowns, checks, catalog):
+    for module in (tables, aggregates, reports, analyses, drilldowns, effects, checks, catalog):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 job = getattr(module, name[: -len("_SQL")].lower(), None)

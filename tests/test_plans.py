@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.plans import aggregates, analyses, catalog, checks, drilldowns, reports, tables
+from basketlens.plans import aggregates, analyses, catalog, checks, drilldowns, effects, reports, tables
 from tests.conftest import data_dir
 
 JOBS = [
     job
-    for module in (tables, aggregates, reports, analyses, drilldowns, checks, catalog)
+    for module in (tables, aggregates, reports, analyses, drilldowns, effects, checks, catalog)
     for job in vars(module).values()
     if callable(job) and hasattr(job, "over") and job.__module__ == module.__name__
 ]
