@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens import config
 from basketlens.functions.expressions import year_of_day
 from basketlens.operators import catalog as cat
-from basketlens.plans.model import MODEL_TABLES, RetailModel, StoredModel
+from basketlens.plans.model import AGGREGATE_TABLES, MODEL_TABLES, RetailModel, StoredModel
 from basketlens.plans.workspace import job_dir
 from basketlens.sources.readers import input_path, input_version, read_csv_input, read_input
 from basketlens.sources.schemas import INPUT_SCHEMAS
@@ -24,13 +24,6 @@ from basketlens.sources.sinks import STORED_YEAR, published_paths, published_tab
 # What the model tables are built from; the catalog documents aren't part of it.
 MODEL_INPUTS = tuple(name for name in INPUT_SCHEMAS if name != "model_specs")
 
-AGGREGATE_TABLES = (
-    "agg_commodity_cohort_yoy",
-    "agg_dept_yoy_by_cohort",
-    "agg_household_campaign_lift",
-    "agg_promo_sales_weekly",
-)
-
 # The large facts, and the column that orders their rows on storage.
 FACT_ORDER = {"fact_transactions": "DAY", "fact_causal_weekly": "WEEK_NO"}
 
@@ -46,6 +39,11 @@ def model_dir(spark: SparkSession, root: str) -> str:
     return job_dir(spark, root, "model")
 
 
+def aux_dir(spark: SparkSession, root: str) -> str:
+    """Where the second build of a dataset publishes its aggregates and catalog."""
+    return job_dir(spark, root, "aux")
+
+
 def model_input_version(spark: SparkSession, root: str, file_format: str = "parquet") -> str:
     """The version of the files that a dataset's model is built from."""
     return input_version(spark, [input_path(root, name, file_format) for name in MODEL_INPUTS])
@@ -100,13 +98,13 @@ def stored_model_tables(spark: SparkSession, root: str, model_out: str | None =
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def has_published_model(spark: SparkSession, out_dir: str, root: str) -> bool:
-    """True when every model table has a published copy under ``out_dir``, built from the present files of ``root``."""
+def has_published_model(spark: SparkSession, out_dir: str, root: str, names: tuple[str, ...] = MODEL_TABLES) -> bool:
+    """True when every table of ``names`` has a published copy under ``out_dir``, built from the present files of ``root``."""
     try:
         built = {r["table_name"]: r["input_version"] for r in published_tables(spark, out_dir).collect()}
     except AnalysisException:
         return False
-    return set(MODEL_TABLES) <= set(built) and {built[name] for name in MODEL_TABLES} == {model_input_version(spark, root)}
+    return set(names) <= set(built) and {built[name] for name in names} == {model_input_version(spark, root)}
 
 
 def _catalog_tables(model_specs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -127,11 +125,12 @@ def aux_model_build(
     model_out = model_out or model_dir(spark, root)
     if not has_published_model(spark, model_out, root):
         core_model_build(spark, root, model_out)
+    version = model_input_version(spark, root)
     m = StoredModel(spark, model_out, root)
     tables = {name: getattr(m, name) for name in AGGREGATE_TABLES}
     catalog, _ = _catalog_tables(m.model_specs)
     tables.update(catalog)
-    return write_tables(spark, tables, out_dir or job_dir(spark, root, "aux"))
+    return write_tables(spark, tables, out_dir or aux_dir(spark, root), input_version=version)
 
 
 def model_catalog_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

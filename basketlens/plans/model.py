@@ -32,6 +32,13 @@ MODEL_TABLES = (
     "dim_household",
 )
 
+AGGREGATE_TABLES = (
+    "agg_commodity_cohort_yoy",
+    "agg_dept_yoy_by_cohort",
+    "agg_household_campaign_lift",
+    "agg_promo_sales_weekly",
+)
+
 
 class RetailModel:
     """Raw inputs and model tables of one dataset folder."""
@@ -206,14 +213,23 @@ class RetailModel:
 
 
 class StoredModel(RetailModel):
-    """Model tables read from a published build; raw inputs still come from the dataset folder."""
+    """Model tables read from a published build; raw inputs that the model doesn't hold come from the dataset folder.
+
+    ``aux_dir`` has the aggregates of a published second build, which are then read too.
+    """
 
-    def __init__(self, spark: SparkSession, model_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, model_dir: str, root: str | None = None, aux_dir: str | None = None):
         super().__init__(spark, root)
         self.model_dir = model_dir
         paths = published_paths(spark, model_dir)
         for name in MODEL_TABLES:
             self.__dict__[name] = read_model_table(spark, model_dir, name, paths)
+        # The model keeps every redemption as it came.
+        self._inputs["coupon_redempt"] = self.fact_coupon_redemption
+        if aux_dir is not None:
+            paths = published_paths(spark, aux_dir)
+            for name in AGGREGATE_TABLES:
+                self.__dict__[name] = read_model_table(spark, aux_dir, name, paths)
 
     @cached_property
     def household_trend(self) -> DataFrame:
