@@ -1,8 +1,9 @@
 """A Brown class-based language model.
 
 The probability of a word is that of its class after the class before it, times that of the word
-within its class. Exchange clustering puts the most frequent words into classes. The others form classes by
-how frequent they are. Every word of the corpus is counted, and every word keeps its own count.
+within its class. Exchange clustering forms the classes from the most frequent words, moved one at a time. Then all other frequent
+words are exchanged at once, in passes over the corpus: each goes to the class that makes its neighbours most likely, or stays with
+words as frequent as itself. Every word of the corpus is counted, and every word keeps its own count.
 
 Broadcast are only the counts of at most ``FREQUENT`` words; rarer ones are looked up by a join.
 """
@@ -20,15 +21,17 @@ from pyspark.sql import functions as F
 from basketlens.llm.byte_words import Chunk, chunks, words
 from basketlens.llm.storage import stored
 
-#: Words that exchange clustering places, and the classes it places them in.
+#: Words that form the classes, moved one at a time, and the number of classes.
 CLUSTERED, CLASSES = 1024, 32
 #: Most words whose counts are sent to every task.
 FREQUENT = 1 << 17
 #: Words counted less often are rare, like those never seen, and share their class.
 LEAST_COUNT = 4
-#: Classes of the words that aren't clustered: by frequency, and the last for all rare and unseen ones.
+#: Classes that the other words start in: by frequency, and the last for all rare and unseen ones.
 BANDS = 5
 SWEEPS = 12
+#: Passes over the corpus that exchange all other frequent words.
+PASSES = 1
 #: Added to each word's count, with one unseen word provided for.
 ADDED = 0.1
 #: Weight of a class's overall share in the chance that it follows another.
@@ -42,7 +45,7 @@ GATHERED = 4_000_000
 class Lexicon(NamedTuple):
     """The frequent words by ascending key: their counts and symbols, and the symbol of a text's end.
 
-    A symbol is a clustered word's own number or, after those, its band's.
+    At first, a symbol is a clustered word's own number or, after those, its band's. Later it is the word's class.
     """
 
     key: np.ndarray
@@ -115,6 +118,48 @@ def _pair_counts(lexicon: Lexicon):
     return run
 
 
+def _neighbours(lexicon: Lexicon, settled: np.ndarray):
+    """How often each frequent word that isn't ``settled`` stands next to a class: the class before it, or after it plus their number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, kinds = [], 0, 2 * lexicon.symbols
+
+        def counted() -> pa.RecordBatch:
+            code, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(code // kinds), pa.array(code % kinds), pa.array(n)], ["place", "near", "n"])
+
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                found, place, count, _, before, symbol = _steps(chunk, lexicon)
+                words_here = len(found.text)
+                after = np.append(symbol[1:words_here], lexicon.end)[:words_here]
+                after[(np.cumsum(count) - 1)[count > 0]] = lexicon.end
+                free = (place >= 0) & ~settled[place]
+                at = place[free] * kinds
+                held += [at + before[:words_here][free], at + lexicon.symbols + after[free]]
+                size += 2 * len(at)
+                if size > GATHERED:
+                    yield counted()
+                    held, size = [], 0
+        if size:
+            yield counted()
+
+    return run
+
+
+def _exchange_all(texts: DataFrame, lexicon: Lexicon, step: np.ndarray, settled: np.ndarray) -> Lexicon:
+    """Every frequent word that isn't ``settled`` in the class that makes the words around it most likely."""
+    gain = np.concatenate([step, step.T])  # of each class, per neighbour before and after
+    classes = [k for k in range(lexicon.symbols - 1) if k != lexicon.end]
+    near = texts.mapInArrow(_neighbours(lexicon, settled), "place long, near long, n long")
+    sums = [F.sum(F.col("n") * F.get(F.lit(gain[:, k].tolist()), F.col("near").cast("int"))).alias(f"gain{k}") for k in classes]
+    best = F.array_max(F.array(*(F.struct(F.col(f"gain{k}").alias("gain"), F.lit(k).alias("symbol")) for k in classes)))["symbol"]
+    chosen = near.groupBy("place").agg(*sums).select("place", best.alias("symbol")).toArrow()  # at most one row per frequent word
+    symbol = lexicon.symbol.copy()
+    symbol[chosen["place"].to_numpy()] = chosen["symbol"].to_numpy()
+    return lexicon._replace(symbol=symbol)
+
+
 def exchange(pairs: np.ndarray, clustered: int, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each symbol, given how often symbol j follows symbol i.
 
@@ -189,32 +234,44 @@ def _lexicon(counts: DataFrame, most: int) -> Lexicon:
     return Lexicon(key[by_key], count[by_key], symbol[by_key], clustered + 1 + BANDS, clustered)
 
 
-def train(texts: DataFrame, most: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
-    """Learn a model from all of ``texts`` (one column); also returns the counts of all words, stored."""
-    counts = stored(texts.mapInArrow(_word_counts(), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts")
-    distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    lexicon = _lexicon(counts, most)
-    # At most the square of the number of symbols, whatever the corpus.
+def _all_pairs(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often symbol j follows symbol i: at most the square of the number of symbols, whatever the corpus."""
     rows = texts.mapInArrow(_pair_counts(lexicon), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(lexicon.symbols**2)
     pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    pairs = pairs.reshape(lexicon.symbols, -1)
-    home = exchange(pairs, lexicon.end)
+    return pairs.reshape(lexicon.symbols, -1)
 
-    classes = int(home.max()) + 1
-    member = np.eye(classes)[home]
-    joint = member.T @ pairs @ member
-    of = home[lexicon.symbol]
-    held = np.bincount(of, lexicon.count, classes)
-    kinds = np.bincount(of, (lexicon.count > 0) | (lexicon.key == END), classes)
+
+def _steps_between(joint: np.ndarray, lexicon: Lexicon, tokens: int, distinct: int) -> np.ndarray:
+    """log10 of the chance that class j follows class i, over the size of j, given how often it does."""
+    held = np.bincount(lexicon.symbol, lexicon.count, len(joint))
+    kinds = np.bincount(lexicon.symbol, (lexicon.count > 0) | (lexicon.key == END), len(joint))
     held[-1] += tokens - lexicon.count.sum()  # all rare words are in the last class, and so is one unseen word
     kinds[-1] += distinct - (lexicon.count > 0).sum() + 1
     share = (held + 1) * (kinds > 0)
     share /= share.sum()
     follows = (joint + PRIOR * share) / (joint.sum(1, keepdims=True) + PRIOR)
-    step = np.log10(np.maximum(follows, 1e-300)) - np.log10(np.maximum(held + ADDED * kinds, ADDED))
+    return np.log10(np.maximum(follows, 1e-300)) - np.log10(np.maximum(held + ADDED * kinds, ADDED))
+
+
+def train(texts: DataFrame, most: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
+    """Learn a model from all of ``texts`` (one column); also returns the counts of all words, stored."""
+    counts = stored(texts.mapInArrow(_word_counts(), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    lexicon = _lexicon(counts, most)
+    pairs = _all_pairs(texts, lexicon)
+    home = exchange(pairs, lexicon.end)
+    # From here on, a word's symbol is its class.
+    member = np.eye(int(home.max()) + 1)[home]
+    joint = member.T @ pairs @ member
+    settled = lexicon.symbol <= lexicon.end
+    lexicon = lexicon._replace(symbol=home[lexicon.symbol], symbols=len(joint), end=int(home[lexicon.end]))
+    step = _steps_between(joint, lexicon, tokens, distinct)
+    for _ in range(PASSES if not settled.all() else 0):
+        lexicon = _exchange_all(texts, lexicon, step, settled)
+        step = _steps_between(_all_pairs(texts, lexicon), lexicon, tokens, distinct)
     end = lexicon.count[lexicon.key == END][0]
-    return ClassModel(lexicon, step[np.ix_(home, home)], np.log10(lexicon.count + ADDED), float(np.log10(end + ADDED)), tokens, distinct), counts
+    return ClassModel(lexicon, step, np.log10(lexicon.count + ADDED), float(np.log10(end + ADDED)), tokens, distinct), counts
 
 
 def _scored(model: ClassModel):
