@@ -50,7 +50,9 @@ def features(chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
             key = (total[n:] - total[:-n]) * inverse[: len(total) - n]
             key *= np.uint64(0xD6E8FEB86659FD93 + 2 * n)
             bucket = (key >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-            yield bucket, chunk.bounds[:-1], np.maximum(chunk.bounds[1:] - n + 1, chunk.bounds[:-1])
+            # A text shorter than n bytes has none; at the end of the chunk it starts behind the last bucket.
+            first = np.minimum(chunk.bounds[:-1], len(bucket))
+            yield bucket, first, np.maximum(chunk.bounds[1:] - n + 1, first)
 
 
 def _counted(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:

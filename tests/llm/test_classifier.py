@@ -47,3 +47,11 @@ def test_odd_rows(spark):
     assert {r["score"] for r in classify(docs, none).collect()} != {None}
     assert classify(docs.limit(0), none).count() == 0
     assert score(pa.array(["a", None]), fit(pa.chunked_array([["a b", "c d"]]), np.array([1, 0]))).shape == (2,)
+
+
+@pytest.mark.parametrize("last", ["", "a", "ab", "abc", "abcd", None])
+def test_a_short_text_may_end_a_group(last):
+    model = fit(pa.chunked_array([["good words here", "bad words there"]]), np.array([1, 0]))
+    texts = ["good words", "x", last]
+    together = score(pa.array(texts), model)
+    assert together == pytest.approx([score(pa.array([t], "string"), model)[0] for t in texts])
