@@ -15,7 +15,7 @@ from basketlens.functions.expressions import floor_div, money_sum, ratio, zero_m
 from basketlens.operators import spend
 from basketlens.operators.cohorts import commodity_trend_sales
 from basketlens.operators.dimensions import calendar_columns
-from basketlens.operators.rollups import hierarchy_totals
+from basketlens.operators.rollups import hierarchy_totals, lowest_totals, numbered_nodes, rolled_up
 from basketlens.plans import sql_common as sql
 from basketlens.plans.aggregates import AGG_HOUSEHOLD_CAMPAIGN_LIFT_SQL
 from basketlens.plans.base import model_query
@@ -468,14 +468,17 @@ def coupon_eligible_products(m: RetailModel) -> DataFrame:
 def category_rollup(m: RetailModel) -> DataFrame:
     """Sales, units, baskets and households at every level of department > commodity > sub-commodity.
 
-    Lines are first reduced to one row per (product, basket, household).
+    Lines carry the numbers of their categories; the names are put back on the totals.
     """
     levels = ["DEPARTMENT", "COMMODITY_DESC", "SUB_COMMODITY_DESC"]
-    lines = m.fact_transactions.groupBy("PRODUCT_ID", "BASKET_ID", "household_key").agg(
-        money_sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
-    )
-    joined = lines.join(m.dim_product.select("PRODUCT_ID", *levels), "PRODUCT_ID")
-    return hierarchy_totals(joined, levels)
+    categories = numbered_nodes(m.dim_product, levels)
+    numbers = [f"node_{k}" for k in range(len(levels))]
+    products = m.dim_product.select("PRODUCT_ID", *levels).join(categories, levels).select("PRODUCT_ID", *numbers)
+    lines = m.fact_transactions.select(
+        "PRODUCT_ID", "BASKET_ID", "household_key", F.col("SALES_VALUE").alias("sales"), F.col("QUANTITY").alias("units")
+    )
+    totals = lowest_totals(lines.join(products, "PRODUCT_ID"), numbers)
+    return rolled_up(totals.join(categories, numbers), levels)
 
 
 @model_query
