@@ -14,13 +14,15 @@ def household_product_years(transactions: DataFrame) -> DataFrame:
     """Line items reduced to one row per (household, product) with per-year sums.
 
     Aggregating before any join collapses the hottest keys (a fuel product on
-    a tenth of all lines, very large households) map-side, so later joins to
-    products and households move one row per pair instead of every line.
+    a tenth of all lines, very large households), so later joins to products
+    and households move one row per pair instead of every line. Most pairs
+    have a line or two, so lines are dealt out by pair as they are: summing
+    them before would need memory for nearly every line that a task reads.
     Columns: household_key, PRODUCT_ID, sales (all days), sales_y1, sales_y2, units_y1,
     units_y2, lines_y1, lines_y2 (sums are null for a year without lines).
     """
     y1, y2 = day_in_year(1), day_in_year(2)
-    return transactions.groupBy("household_key", "PRODUCT_ID").agg(
+    return transactions.repartition("household_key", "PRODUCT_ID").groupBy("household_key", "PRODUCT_ID").agg(
         money_sum("SALES_VALUE").alias("sales"),
         money_sum(F.when(y1, F.col("SALES_VALUE"))).alias("sales_y1"),
         money_sum(F.when(y2, F.col("SALES_VALUE"))).alias("sales_y2"),

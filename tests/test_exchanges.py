@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from basketlens.operators.cohorts import household_product_years
 from basketlens.operators.rollups import numbered_nodes
 from basketlens.plans import analyses
 from tests.conftest import data_dir
@@ -25,3 +26,11 @@ def test_nodes_are_numbered_within_their_parent(spark):
     rows = [("a", "x"), ("a", "y"), ("b", "x"), ("a", "x"), ("b", "z")]
     got = numbered_nodes(spark.createDataFrame(rows, "top string, low string"), ["top", "low"]).select("top", "low", "node_0", "node_1").collect()
     assert {tuple(r) for r in got} == {("a", "x", 1, 1), ("a", "y", 1, 2), ("b", "x", 2, 1), ("b", "z", 2, 2)} and len(got) == 4
+
+
+def test_lines_are_not_summed_before_they_are_dealt_out(spark, capsys):
+    lines = "household_key long, PRODUCT_ID long, DAY int, SALES_VALUE decimal(18,2), QUANTITY long"
+    df = spark.createDataFrame([], lines).repartition(3)
+    plan = _explained(household_product_years(df), capsys, "simple")
+    # Printed from the result down to the input.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(household_key")
