@@ -34,3 +34,8 @@ def test_lines_are_not_summed_before_they_are_dealt_out(spark, capsys):
     plan = _explained(household_product_years(df), capsys, "simple")
     # Printed from the result down to the input.
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(household_key")
+
+
+def test_winners_and_losers_deal_out_lines_first(spark, capsys):
+    plan = _explained(analyses.category_winners_losers(spark, data_dir("sf0.001")), capsys, "simple")
+    assert re.search(r"Exchange hashpartitioning\(household_key#\d+L, PRODUCT_ID#\d+L, \d+\), REPARTITION_BY_COL", plan)
