@@ -32,6 +32,11 @@ def cents(c: str | Column) -> Column:
     return (col(c) * F.lit(100)).cast("long")
 
 
+def money_of_cents(c: str | Column) -> Column:
+    """A whole number of cents as money."""
+    return (col(c).cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(config.MONEY_TYPE)
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact sum of a money column, returned as ``decimal(18,2)``; null over no rows.
 
@@ -40,8 +45,7 @@ def money_sum(c: str | Column) -> Column:
     money once per group. Any total that would not fit a long would not fit
     ``decimal(18,2)`` either, and overflow fails loudly under ANSI mode.
     """
-    total = F.sum(cents(c))
-    return (total.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(config.MONEY_TYPE)
+    return money_of_cents(F.sum(cents(c)))
 
 
 def money_total(c: str | Column) -> Column:

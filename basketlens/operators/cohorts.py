@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens import config
-from basketlens.functions.expressions import day_in_year, money_sum, ratio, zero_money
-
+from basketlens.functions.expressions import cents, day_in_year, money_of_cents, money_sum, ratio, zero_money
+from basketlens.operators.rollups import numbered_nodes
 
 
 def household_product_years(transactions: DataFrame) -> DataFrame:
@@ -52,61 +52,70 @@ def _with_delta(df: DataFrame) -> DataFrame:
     )
 
 
-def commodity_cohort_yoy(household_products: DataFrame, dim_product: DataFrame, trends: DataFrame) -> DataFrame:
-    """Per (commodity, department, trend): yearly sales, units and households, real categories only.
+def category_trends(household_products: DataFrame, dim_product: DataFrame, trends: DataFrame) -> DataFrame:
+    """Per (commodity, department, trend): yearly sales, units and households, with a flag for real categories.
 
     Lines of products missing from the product master drop out (inner join).
     Households are counted once per year in which they have a line, so the
-    data is first grouped per household within each cell.
+    data is first grouped per household and category. Until then the rows
+    carry a number instead of the names of their category.
+
+    Columns: COMMODITY_DESC, DEPARTMENT, Has_Real_Category, HH_Trend, households_y1, households_y2,
+    sales_y1, sales_y2, units_y1, units_y2 (sums are null for a year without lines).
     """
-    real = dim_product.filter("Has_Real_Category").select("PRODUCT_ID", "COMMODITY_DESC", "DEPARTMENT")
-    cell = ["COMMODITY_DESC", "DEPARTMENT", "HH_Trend"]
+    category = F.struct("COMMODITY_DESC", "DEPARTMENT", "Has_Real_Category")
+    products = dim_product.select("PRODUCT_ID", category.alias("category"))
+    categories = numbered_nodes(products, ["category"])
     per_household = (
-        household_products.join(real, "PRODUCT_ID")
-        .join(trends.select("household_key", "HH_Trend"), "household_key")
-        .groupBy(*cell, "household_key")
+        household_products.join(products.join(categories, "category").select("PRODUCT_ID", "node_0"), "PRODUCT_ID")
+        .groupBy("household_key", "node_0")
         .agg(
-            money_sum("sales_y1").alias("s1"),
-            money_sum("sales_y2").alias("s2"),
+            F.sum(cents("sales_y1")).alias("s1"),
+            F.sum(cents("sales_y2")).alias("s2"),
             F.sum("units_y1").alias("u1"),
             F.sum("units_y2").alias("u2"),
-            (F.sum("lines_y1") > 0).alias("in_y1"),
-            (F.sum("lines_y2") > 0).alias("in_y2"),
+            F.bool_or(F.col("lines_y1") > 0).alias("in_y1"),
+            F.bool_or(F.col("lines_y2") > 0).alias("in_y2"),
         )
     )
-    out = per_household.groupBy(*cell).agg(
-        F.count_if("in_y1").alias("Households_Y1"),
-        F.count_if("in_y2").alias("Households_Y2"),
-        F.coalesce(money_sum("s1"), zero_money()).alias("Sales_Y1"),
-        F.coalesce(money_sum("s2"), zero_money()).alias("Sales_Y2"),
-        F.coalesce(F.sum("u1"), F.lit(0).cast("long")).alias("Units_Y1"),
-        F.coalesce(F.sum("u2"), F.lit(0).cast("long")).alias("Units_Y2"),
+    totals = (
+        per_household.join(trends.select("household_key", "HH_Trend"), "household_key")
+        .groupBy("node_0", "HH_Trend")
+        .agg(
+            F.count_if("in_y1").alias("households_y1"),
+            F.count_if("in_y2").alias("households_y2"),
+            money_of_cents(F.sum("s1")).alias("sales_y1"),
+            money_of_cents(F.sum("s2")).alias("sales_y2"),
+            F.sum("u1").alias("units_y1"),
+            F.sum("u2").alias("units_y2"),
+        )
     )
-    return _with_delta(out).select(
-        *cell,
-        "Households_Y1",
-        "Households_Y2",
-        "Sales_Y1",
-        "Sales_Y2",
-        "Units_Y1",
-        "Units_Y2",
-        "Sales_Delta",
-        "Sales_Delta_Pct",
+    return totals.join(categories, "node_0").drop("node_0").select("category.*", "*").drop("category")
+
+
+def commodity_cohort_yoy(category_trends: DataFrame) -> DataFrame:
+    """Per (commodity, department, trend): yearly sales, units and households, real categories only."""
+    out = category_trends.filter("Has_Real_Category").select(
+        "COMMODITY_DESC",
+        "DEPARTMENT",
+        "HH_Trend",
+        F.col("households_y1").alias("Households_Y1"),
+        F.col("households_y2").alias("Households_Y2"),
+        F.coalesce("sales_y1", zero_money()).alias("Sales_Y1"),
+        F.coalesce("sales_y2", zero_money()).alias("Sales_Y2"),
+        F.coalesce("units_y1", F.lit(0).cast("long")).alias("Units_Y1"),
+        F.coalesce("units_y2", F.lit(0).cast("long")).alias("Units_Y2"),
     )
+    return _with_delta(out)
 
 
-def dept_yoy_by_cohort(household_products: DataFrame, dim_product: DataFrame, trends: DataFrame) -> DataFrame:
+def dept_yoy_by_cohort(category_trends: DataFrame) -> DataFrame:
     """Per (department, trend): yearly sales and change; placeholder categories kept."""
-    out = (
-        household_products.join(dim_product.select("PRODUCT_ID", "DEPARTMENT"), "PRODUCT_ID")
-        .join(trends.select("household_key", "HH_Trend"), "household_key")
-        .groupBy("DEPARTMENT", "HH_Trend")
-        .agg(
-            F.coalesce(money_sum("sales_y1"), zero_money()).alias("Sales_Y1"),
-            F.coalesce(money_sum("sales_y2"), zero_money()).alias("Sales_Y2"),
-        )
+    out = category_trends.groupBy("DEPARTMENT", "HH_Trend").agg(
+        F.coalesce(money_sum("sales_y1"), zero_money()).alias("Sales_Y1"),
+        F.coalesce(money_sum("sales_y2"), zero_money()).alias("Sales_Y2"),
     )
-    return _with_delta(out).select("DEPARTMENT", "HH_Trend", "Sales_Y1", "Sales_Y2", "Sales_Delta", "Sales_Delta_Pct")
+    return _with_delta(out)
 
 
 def commodity_trend_sales(cohort_yoy: DataFrame) -> DataFrame:

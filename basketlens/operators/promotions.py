@@ -22,12 +22,12 @@ def promo_sales_weekly(transactions: DataFrame, causal_weekly: DataFrame) -> Dat
     """Sales, units and baskets per (product, source week) with that week's promotion state.
 
     Uses the week written on the line. Lines are reduced per basket first so
-    the distinct basket count is a plain count; both sides end up hash
-    partitioned on (product, week), so the left join adds no exchange of its
-    own. A product-week without promotion rows gets false flags and zero
+    the distinct basket count is a plain count. Hardly two lines share product
+    and basket, so they are dealt out by product and week as they are, once for
+    both sums and the left join. A product-week without promotion rows gets false flags and zero
     counts and shares.
     """
-    per_basket = transactions.groupBy("PRODUCT_ID", "WEEK_NO", "BASKET_ID").agg(
+    per_basket = transactions.repartition("PRODUCT_ID", "WEEK_NO").groupBy("PRODUCT_ID", "WEEK_NO", "BASKET_ID").agg(
         money_sum("SALES_VALUE").alias("sales"), F.sum("QUANTITY").alias("units")
     )
     weekly = per_basket.groupBy("PRODUCT_ID", "WEEK_NO").agg(

@@ -126,11 +126,13 @@ def aux_model_build(
     if not has_published_model(spark, model_out, root):
         core_model_build(spark, root, model_out)
     version = model_input_version(spark, root)
+    out_dir = out_dir or aux_dir(spark, root)
     m = StoredModel(spark, model_out, root)
+    m.take_once(["category_trends"], f"{out_dir}/sums")
     tables = {name: getattr(m, name) for name in AGGREGATE_TABLES}
     catalog, _ = _catalog_tables(m.model_specs)
     tables.update(catalog)
-    return write_tables(spark, tables, out_dir or aux_dir(spark, root), input_version=version)
+    return write_tables(spark, tables, out_dir, input_version=version)
 
 
 def model_catalog_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ tables from a published build instead of recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cohorts, dimensions, facts, households, promotions, spend
 from basketlens.sources.readers import read_input
-from basketlens.sources.sinks import published_paths, read_model_table
+from basketlens.sources.sinks import new_run_id, published_paths, read_model_table, table_path, write_tables
 
 MODEL_TABLES = (
     "dim_date",
@@ -190,13 +191,18 @@ class RetailModel:
         """One row per household with a transaction line."""
         return self.household_trend.select("household_key")
 
+    @cached_property
+    def category_trends(self) -> DataFrame:
+        """Yearly sales, units and households per category and household trend."""
+        return cohorts.category_trends(self.household_products, self.dim_product, self.household_trend)
+
     @cached_property
     def agg_commodity_cohort_yoy(self) -> DataFrame:
-        return cohorts.commodity_cohort_yoy(self.household_products, self.dim_product, self.household_trend)
+        return cohorts.commodity_cohort_yoy(self.category_trends)
 
     @cached_property
     def agg_dept_yoy_by_cohort(self) -> DataFrame:
-        return cohorts.dept_yoy_by_cohort(self.household_products, self.dim_product, self.household_trend)
+        return cohorts.dept_yoy_by_cohort(self.category_trends)
 
     @cached_property
     def agg_household_campaign_lift(self) -> DataFrame:
@@ -231,6 +237,16 @@ class StoredModel(RetailModel):
             for name in AGGREGATE_TABLES:
                 self.__dict__[name] = read_model_table(spark, aux_dir, name, paths)
 
+    def take_once(self, names: Iterable[str], out_dir: str) -> None:
+        """Write tables of this model to a new folder under ``out_dir`` and read them from there afterwards.
+
+        For tables that several results are made from, each of which would compute them anew. Call it before those are built.
+        """
+        run_id = new_run_id()
+        write_tables(self.spark, {name: getattr(self, name) for name in names}, out_dir, run_id)
+        for name in names:
+            self.__dict__[name] = self.spark.read.parquet(table_path(out_dir, run_id, name))
+
     @cached_property
     def household_trend(self) -> DataFrame:
         return self.dim_household.select("household_key", "Spend_Y1", "Spend_Y2", "HH_Trend")

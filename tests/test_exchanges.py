@@ -6,7 +6,7 @@ import re
 
 from basketlens.operators.cohorts import household_product_years
 from basketlens.operators.rollups import numbered_nodes
-from basketlens.plans import analyses
+from basketlens.plans import aggregates, analyses
 from tests.conftest import data_dir
 
 
@@ -39,3 +39,16 @@ def test_lines_are_not_summed_before_they_are_dealt_out(spark, capsys):
 def test_winners_and_losers_deal_out_lines_first(spark, capsys):
     plan = _explained(analyses.category_winners_losers(spark, data_dir("sf0.001")), capsys, "simple")
     assert re.search(r"Exchange hashpartitioning\(household_key#\d+L, PRODUCT_ID#\d+L, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_households_are_counted_without_category_names(spark, capsys):
+    for job in (aggregates.agg_commodity_cohort_yoy, aggregates.agg_dept_yoy_by_cohort):
+        plan = _explained(job(spark, data_dir("sf0.001")), capsys, "formatted")
+        moved = [b for b in re.split(r"\n\n+", plan) if re.match(r"\(\d+\) Exchange", b) and "household_key" in b]
+        assert moved and not [b for b in moved if "COMMODITY_DESC" in b or "DEPARTMENT" in b or "category" in b]
+
+
+def test_promotion_sales_deal_out_lines_once(spark, capsys):
+    plan = _explained(aggregates.agg_promo_sales_weekly(spark, data_dir("sf0.001")), capsys, "formatted")
+    assert len([b for b in re.split(r"\n\n+", plan) if re.match(r"\(\d+\) Exchange", b) and "SALES_VALUE" in b]) == 1
+    assert not [b for b in re.split(r"\n\n+", plan) if re.match(r"\(\d+\) Exchange", b) and "BASKET_ID" in b and "SALES_VALUE" not in b]
