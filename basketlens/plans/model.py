@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.expressions import money_sum
 from basketlens.operators import cohorts, dimensions, facts, households, promotions, spend
 from basketlens.sources.readers import read_input
 from basketlens.sources.sinks import new_run_id, published_paths, read_model_table, table_path, write_tables
@@ -186,6 +187,16 @@ class RetailModel:
         """Per-year sales, units and lines per (household, product)."""
         return cohorts.household_product_years(self.fact_transactions)
 
+    @cached_property
+    def surveyed_departments(self) -> DataFrame:
+        """Sales of surveyed households per income, composition, age and department; unknown products under null."""
+        answers = ("INCOME_DESC", "HH_COMP_DESC", "AGE_DESC")
+        lines = self.household_products.select("household_key", "PRODUCT_ID", "sales").join(
+            self.survey.select("household_key", *answers), "household_key"
+        )
+        with_dept = lines.join(self.dim_product.select("PRODUCT_ID", "DEPARTMENT"), "PRODUCT_ID", "left")
+        return with_dept.groupBy(*answers, "DEPARTMENT").agg(money_sum("sales").alias("Sales"))
+
     @cached_property
     def buyers(self) -> DataFrame:
         """One row per household with a transaction line."""

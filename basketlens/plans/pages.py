@@ -31,22 +31,27 @@ PAGES = {
     ),
 }
 
+# Sums over the line items that several page tables are made from.
+SUMS = ("household_baskets", "household_daily", "product_sales", "surveyed_departments")
+
 
 def report_pages_build(
     spark: SparkSession, root: str, model_out: str | None = None, aux_out: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Write the tables of all report pages from the published model and aggregates; return each table's page and row count.
 
-    A build that is missing, or older than its input files, runs first. A rerun replaces the published page tables as a whole.
+    A build that is missing, or older than its input files, runs first. The sums that several tables are made from are taken once. A rerun replaces the published page tables as a whole.
     """
     model_out, aux_out = model_out or model_dir(spark, root), aux_out or aux_dir(spark, root)
     if not has_published_model(spark, model_out, root):
         core_model_build(spark, root, model_out)
     if not has_published_model(spark, aux_out, root, AGGREGATE_TABLES):
         aux_model_build(spark, root, model_out, aux_out)
+    out_dir = out_dir or job_dir(spark, root, "pages")
     m = StoredModel(spark, model_out, aux_dir=aux_out)
+    m.take_once(SUMS, f"{out_dir}/sums")
     page = {report.__name__: number for number, reports_of_page in PAGES.items() for report in reports_of_page}
     tables = {report.__name__: report.over(m) for reports_of_page in PAGES.values() for report in reports_of_page}
-    written = write_tables(spark, tables, out_dir or job_dir(spark, root, "pages"))
+    written = write_tables(spark, tables, out_dir)
     pages = F.create_map(*(F.lit(x) for item in page.items() for x in item))
     return written.select(pages[F.col("table_name")].alias("Page"), "table_name", "row_count")

@@ -261,13 +261,9 @@ def spend_by_age(m: RetailModel) -> DataFrame:
     return t.withColumn("Spend_per_Household", ratio("Total_Sales", "Active_Households"))
 
 
-def _surveyed_department_sales(m: RetailModel, *attributes: str) -> DataFrame:
-    """Sales of surveyed households per (attributes..., DEPARTMENT); unknown products under null."""
-    lines = m.household_products.select("household_key", "PRODUCT_ID", "sales").join(
-        m.survey.select("household_key", *attributes), "household_key"
-    )
-    with_dept = lines.join(m.dim_product.select("PRODUCT_ID", "DEPARTMENT"), "PRODUCT_ID", "left")
-    return with_dept.groupBy(*attributes, "DEPARTMENT").agg(money_sum("sales").alias("Sales"))
+def _surveyed_department_sales(m: RetailModel, attribute: str) -> DataFrame:
+    """Sales of surveyed households per (attribute, DEPARTMENT); unknown products under null."""
+    return m.surveyed_departments.groupBy(attribute, "DEPARTMENT").agg(money_sum("Sales").alias("Sales"))
 
 
 def _share_within(df: DataFrame, group: str) -> DataFrame:
@@ -291,8 +287,7 @@ def sales_decomposition(m: RetailModel) -> DataFrame:
     small table instead of expanding every line five times.
     """
     levels = ["INCOME_DESC", "HH_COMP_DESC", "AGE_DESC", "DEPARTMENT"]
-    finest = _surveyed_department_sales(m, *levels[:3])
-    rolled = finest.rollup(*levels).agg(money_sum("Sales").alias("Total_Sales"), F.grouping_id().alias("gid"))
+    rolled = m.surveyed_departments.rollup(*levels).agg(money_sum("Sales").alias("Total_Sales"), F.grouping_id().alias("gid"))
     return rolled.select(
         (F.lit(len(levels)) - F.bit_count("gid")).cast("int").alias("Level"), *levels, "Total_Sales"
     )
