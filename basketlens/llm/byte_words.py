@@ -65,6 +65,16 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[Chunk]:
         at = to
 
 
+def stretches(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Where stretches of at most ``size`` bytes start and end; a longer text is one of its own."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + size, "right")))
+        yield at, to
+        at = to
+
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 

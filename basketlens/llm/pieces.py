@@ -6,7 +6,8 @@ merges, so a word is cut anew each time it occurs, and always the same way on a
 cuts, the pieces put together give back the text.
 
 Workers remember the merges that cut a word when none is skipped. Where the hash skips none of them,
-the word is cut like that; elsewhere it goes through the agenda again.
+the word is cut like that. Elsewhere it goes on to the way to cut it without the skipped merge, which
+is remembered too if it is asked for again; otherwise the word goes through the agenda anew.
 """
 
 from __future__ import annotations
@@ -15,28 +16,29 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.byte_words import mix
+from basketlens.llm.byte_words import mix, stretches
 
 MARK = "▁"  # stands for a space in pieces
 #: Longer runs without a space go through the agenda one by one.
 LONG = 64
-#: Words whose merges a worker remembers.
-REMEMBERED = 200_000
+#: Words and ways to cut them that a worker remembers.
+REMEMBERED = 600_000
+#: Skipped merges of a way that is remembered.
+BARRED = 3
 #: Characters of the texts that are encoded together; a longer text goes alone.
 CHARACTERS = 1 << 20
 #: Words looked at together, and words that go through the agenda side by side.
 TOGETHER, ABREAST = 200_000, 16_000
 
 _MASK = (1 << 64) - 1
-_NONE = np.uint64(_MASK)
+_NONE, _GONE = np.iinfo(np.int64).max, -2
 
 
 def split_words(text: str) -> list[str]:
@@ -74,17 +76,51 @@ class Vocabulary:
             for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         )
         self.size = size
-        self.keys, self.merged, self.ranks = (np.array(x, np.int64) for x in zip(*joins))
+        keys, merged, ranks = (np.array(x, np.int64) for x in zip(*joins))
+        # A hash table: a pair stands at its own slot or, if that is taken, at the next free one.
+        self.bits = len(keys).bit_length() + 2
+        self.keys = np.full((1 << self.bits) + len(keys), -1)
+        self.merged, self.ranks = np.zeros(len(self.keys), np.int32), np.full(len(self.keys), -1, np.int32)
+        rest, slot = np.arange(len(keys)), self._slot(keys)
+        while len(rest):
+            free = np.flatnonzero(self.keys[slot] < 0)
+            free = free[np.unique(slot[free], return_index=True)[1]]
+            at, now = slot[free], rest[free]
+            self.keys[at], self.merged[at], self.ranks[at] = keys[now], merged[now], ranks[now]
+            rest, slot = np.delete(rest, free), np.delete(slot, free) + 1
         if any("\n" in p or MARK in p.lstrip(MARK) for p in ids):
             raise ValueError(f"{path} has pieces across spaces or lines")
 
     def join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece that two symbols make, and its rank; the rank is -1 if there is none."""
         key = left * self.size + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        at = self._slot(key)
+        found = self.keys[at]
+        rest = np.flatnonzero((found != key) & (found >= 0))
+        while len(rest):
+            at[rest] += 1
+            found = self.keys[at[rest]]
+            rest = rest[(found != key[rest]) & (found >= 0)]
         known = (self.keys[at] == key) & (left >= 0) & (right >= 0)
         return self.merged[at], np.where(known, self.ranks[at], -1)
 
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+
+class Rows:
+    """An array that grows at its end."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows, self.count = rows, len(rows)
+
+    def add(self, more: np.ndarray) -> None:
+        end = self.count + len(more)
+        if end > len(self.rows):
+            self.rows = np.concatenate([self.rows[: self.count], more, np.zeros((end // 2, *more.shape[1:]), more.dtype)])
+        self.rows[self.count : end] = more
+        self.count = end
+
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
@@ -93,8 +129,7 @@ class Encoder:
         self.chars = np.full(0x110000, -1, np.int64)
         self.chars[:128] = vocabulary.bytes[:128]
         self.chars[list(vocabulary.chars)] = list(vocabulary.chars.values())
-        self.known: dict[str, tuple[bytes, bytes]] = {}  # pieces and merges without dropout
-        self.older = self.known
+        self._forget()
 
     def encode(self, texts: list[str], keys: np.ndarray, copies: np.ndarray | int = 0) -> list[bytes]:
         """Piece ids of each text as 32-bit integers; ``keys`` and ``copies`` vary the cuts between texts."""
@@ -111,46 +146,83 @@ class Encoder:
 
     def _cut_all(self, words: list[str], key: np.ndarray) -> list[bytes]:
         """Piece ids of words, each with its own hash key."""
-        distinct = list(set(words))
-        self._learn(distinct)
-        number = dict(zip(distinct, range(len(distinct))))
-        at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        pieces, merges = zip(*map(self.known.__getitem__, distinct))
-        size = np.fromiter(map(len, merges), np.int64, len(merges)) // 8
-        first, each = np.cumsum(size) - size, size[at]
-        word = np.repeat(np.arange(len(words)), each)
-        merge = np.arange(len(word)) + np.repeat(first[at] - np.cumsum(each) + each, each)
-        skipped = mix(key[word] ^ np.frombuffer(b"".join(merges), np.uint64)[merge]) < self.skipped_below
-        anew = np.fromiter((len(w) > LONG for w in distinct), bool, len(distinct))[at]
-        anew[word[skipped]] = True
-        cut = list(map(pieces.__getitem__, at.tolist()))
-        again = np.flatnonzero(anew)
-        units = list(zip(key[again].tolist(), map(words.__getitem__, again.tolist())))
-        short = [(i, u) for i, u in zip(again.tolist(), units) if len(u[1]) <= LONG]
+        each = pa.array(words, pa.string()).dictionary_encode()
+        at = each.indices.to_numpy()
+        way = self._ways(each.dictionary.to_numpy(zero_copy_only=False).tolist(), np.bincount(at, minlength=len(each.dictionary)))[at]
+        left = np.arange(len(words))
+        while len(left):
+            now = way[left]
+            size = self.size.rows[now]
+            word = np.repeat(np.arange(len(left)), size)
+            merge = np.arange(len(word)) + np.repeat(self.first.rows[now] - np.cumsum(size) + size, size)
+            skipped = np.flatnonzero(mix(key[left][word] ^ self.merges.rows[merge]) < self.skipped_below)
+            skipped = skipped[np.diff(word[skipped], prepend=-1) > 0]  # each word's first
+            left = left[word[skipped]]
+            way[left] = self._without(way[left], merge[skipped])
+        cut = list(map(self.pieces.__getitem__, way.tolist()))
+        again = np.flatnonzero(way == 0).tolist()
+        short = [i for i in again if len(words[i]) <= LONG]
         for start in range(0, len(short), ABREAST):
-            places, some = zip(*short[start : start + ABREAST])
-            for i, ids in zip(places, self._packed(some, *self._cut(some))):
+            places = short[start : start + ABREAST]
+            units = list(zip(key[places].tolist(), map(words.__getitem__, places)))
+            for i, ids in zip(places, self._packed(units, *self._cut(units))):
                 cut[i] = ids
-        for i, u in zip(again.tolist(), units):
-            if len(u[1]) > LONG:
-                cut[i] = self._with_bytes(u[1], self._cut_one(*u))
+        for i in again:
+            if len(words[i]) > LONG:
+                cut[i] = self._with_bytes(words[i], self._cut_one(int(key[i]), words[i]))
         return cut
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember how words are cut without dropout. Long ones are cut anew each time."""
-        if len(self.known) > REMEMBERED:  # words not seen again until the next time are forgotten
-            self.older, self.known = self.known, {}
-        new = [w for w in words if w not in self.known]
-        self.known.update((w, self.older.get(w, (b"", b""))) for w in new if w in self.older or len(w) > LONG)
-        new = [(0, w) for w in new if w not in self.known]
-        for at in range(0, len(new), ABREAST):
-            some, made = new[at : at + ABREAST], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-            pieces = self._packed(some, *self._cut(some, made))
+    def _forget(self) -> None:
+        """Empty the memory. Way 0 stands for words that go through the agenda with their own key."""
+        self.known: dict[str, int] = {}  # the way of a word without dropout; 0 after it was met once
+        self.pieces, self.words = [b""], [""]  # of each way
+        self.first, self.size = Rows(np.zeros(1, np.int64)), Rows(np.zeros(1, np.int64))  # where its merges stand
+        self.barred = Rows(np.zeros((1, BARRED), np.uint64))  # the merges it does without
+        self.merges = Rows(np.zeros(0, np.uint64))
+        self.after = Rows(np.zeros(0, np.int64))  # the way on which that merge is barred too; -1 after it was asked for once
+
+    def _ways(self, words: list[str], count: np.ndarray) -> np.ndarray:
+        """The ways of distinct words without dropout. One is remembered when its word is met again."""
+        if len(self.pieces) + len(self.known) > REMEMBERED:
+            self._forget()
+        way = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        short = np.fromiter(map(len, words), np.int64, len(words)) <= LONG
+        self.known.update((words[i], 0) for i in np.flatnonzero(short & (way < 0) & (count == 1)).tolist())
+        new = np.flatnonzero(short & ((way == 0) | (way < 0) & (count > 1)))
+        some = list(map(words.__getitem__, new.tolist()))
+        way[new] = self._learn(some, np.zeros((len(new), BARRED), np.uint64))
+        self.known.update(zip(some, way[new].tolist()))
+        return np.maximum(way, 0)
+
+    def _without(self, way: np.ndarray, merge: np.ndarray) -> np.ndarray:
+        """The ways that leave the given ones where these do ``merge``. One is remembered when it is asked for again."""
+        after = self.after.rows[merge]
+        self.after.rows[merge[after == 0]] = -1
+        new, at = np.unique(merge[after < 0], return_index=True)
+        way = way[after < 0][at]
+        barred = self.barred.rows[way]
+        room = barred[:, -1] == 0
+        new, way, barred = new[room], way[room], barred[room]
+        barred[np.arange(len(new)), np.count_nonzero(barred, 1)] = self.merges.rows[new]
+        made = self._learn(list(map(self.words.__getitem__, way.tolist())), barred)
+        self.after.rows[new] = made
+        return np.maximum(self.after.rows[merge], 0)
+
+    def _learn(self, words: list[str], barred: np.ndarray) -> np.ndarray:
+        """Remember how words are cut if only the ``barred`` merges are skipped; gives the numbers of these ways."""
+        number = len(self.pieces) + np.arange(len(words))
+        for at in range(0, len(words), ABREAST):
+            some, made = [(0, w) for w in words[at : at + ABREAST]], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            self.pieces += self._packed(some, *self._cut(some, made, barred[at : at + ABREAST]))
             word, merge = map(np.concatenate, zip(*made))
-            merges = merge[np.argsort(word, kind="stable")].tobytes()
-            ends = (8 * np.cumsum(np.bincount(word, minlength=len(some)))).tolist()
-            for (_, w), ids, start, end in zip(some, pieces, [0, *ends], ends):
-                self.known[w] = ids, merges[start:end]
+            size = np.bincount(word, minlength=len(some))
+            self.first.add(self.merges.count + np.cumsum(size) - size)
+            self.size.add(size)
+            self.merges.add(merge[np.argsort(word, kind="stable")])
+            self.after.add(np.zeros(len(merge), np.int64))
+        self.words += words
+        self.barred.add(barred)
+        return number
 
     def _packed(self, units: list[tuple[int, str]], symbols: np.ndarray, starts: np.ndarray) -> list[bytes]:
         """The piece ids of each word, given the symbols of all and where each word's start."""
@@ -186,57 +258,71 @@ class Encoder:
         length = np.fromiter(map(len, words), np.int64, len(words))
         return self.chars[codes], length, np.fromiter((k for k, _ in units), np.uint64, len(units))
 
-    def _cut(self, units: list[tuple[int, str]], made: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, units: list[tuple[int, str]], made: list | None = None, barred: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The agenda for many words side by side: each turn does every word's best merge.
 
-        With a list ``made``, no merge is skipped, and the words' numbers and merges are added to it.
+        With a list ``made``, only the ``barred`` merges of each word are skipped, and the words' numbers and merges are added to it.
         """
         if not units:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        symbol, length, key = self._start(units)
-        word = np.repeat(np.arange(len(units)), length)
-        place = np.arange(len(symbol)) - np.repeat(np.cumsum(length) - length, length)
+        symbols, length, key = self._start(units)
+        first = np.cumsum(length) - length
         done_symbol, done_word = [], []
-
-        def best(left: np.ndarray, right: np.ndarray, word, start, middle, end):
-            merged, rank = self.v.join(left, right)
-            bad = rank < 0
-            if made is None:
-                bad |= self._skipped(key[word], start, middle, end)
-            return merged, np.where(bad, _NONE, (rank.astype(np.uint64) << np.uint64(24)) | start.astype(np.uint64))
-
-        # to[i]: where symbol i ends; order[i]: the turn of joining symbols i and i + 1.
-        to = place + 1
-        merged = np.zeros(len(symbol), np.int64)
-        order = np.full(len(symbol), _NONE)
-        pair = np.flatnonzero(word[1:] == word[:-1])
-        merged[pair], order[pair] = best(symbol[pair], symbol[pair + 1], word[pair], place[pair], to[pair], to[pair + 1])
-        while len(symbol):
-            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-            least = np.minimum.reduceat(order, first)
-            count = np.diff(np.append(first, len(word)))
-            live = np.repeat(least != _NONE, count)
-            done_symbol.append(symbol[~live])
-            done_word.append(word[~live])
-            hit = live & (order == np.repeat(least, count))
-            at = np.flatnonzero(hit)
-            if made is not None:
-                made.append((word[at], self._merge(place[at], to[at], to[at + 1])))
-            symbol[at], to[at] = merged[at], to[at + 1]
-            live[at + 1] = False
-            symbol, word, place, to, merged, order, hit = (x[live] for x in (symbol, word, place, to, merged, order, hit))
-            at = np.flatnonzero(hit)
-            order[at] = _NONE  # unless a new neighbour joins
-            hit[at[at > 0] - 1] = True
-            pair = np.flatnonzero(hit[:-1])
-            apart = word[pair] != word[pair + 1]
-            order[pair[apart]] = _NONE
-            pair = pair[~apart]
-            merged[pair], order[pair] = best(symbol[pair], symbol[pair + 1], word[pair], place[pair], to[pair], to[pair + 1])
+        for low, high in pairwise([0, 8, 16, 32, LONG + 1]):  # words of about one length make a table with little room to spare
+            some = np.flatnonzero((low < length) & (length <= high))
+            if len(some):
+                at = np.arange(high + 1)[:, None]
+                table = np.where(at < length[some], symbols[np.minimum(first[some] + at, len(symbols) - 1)], -1)
+                left = self._merge_all(table, some, key[some], made, barred if made is None else barred[some])
+                left[at >= length[some]] = _GONE
+                done_symbol.append(left.T[left.T != _GONE])
+                done_word.append(np.repeat(some, np.count_nonzero(left != _GONE, 0)))
         symbol, word = np.concatenate(done_symbol), np.concatenate(done_word)
         by_word = np.argsort(word, kind="stable")
         return symbol[by_word], np.searchsorted(word[by_word], np.arange(len(units)))
 
+    def _merge_all(self, table: np.ndarray, number: np.ndarray, key: np.ndarray, made: list | None, barred: np.ndarray | None) -> np.ndarray:
+        """Do the merges of words that stand in the columns of ``table``, which ends in a row of -1. Merged symbols leave a gap."""
+        rows, n = table.shape
+        symbol = table.ravel()
+        place, word = np.divmod(np.arange(rows * n), n)
+        before, to = place - 1, np.minimum(place + 1, rows - 1)  # where the neighbours of each symbol start
+        before[:n] = rows - 1
+        merged, order = np.zeros(rows * n, np.int64), np.full(rows * n, _NONE)
+
+        def look(word, start, middle, end):
+            """Note what the symbols at start and middle make, and the turn of that merge."""
+            at = start * n + word
+            piece, rank = self.v.join(symbol[at], symbol[middle * n + word])
+            order[at] = _NONE
+            good = np.flatnonzero(rank >= 0)
+            at, word, start, middle, end = (x[good] for x in (at, word, start, middle, end))
+            turn = (rank[good].astype(np.int64) << 24) | start
+            if made is None:
+                turn[self._skipped(key[word], start, middle, end)] = _NONE
+            elif barred.any():
+                turn[(barred[word] == self._merge(start, middle, end)[:, None]).any(1)] = _NONE
+            merged[at], order[at] = piece[good], turn
+
+        pair = np.flatnonzero(symbol[:-n] >= 0)
+        look(word[pair], place[pair], to[pair], to[pair + n])
+        while True:
+            least = order.reshape(rows, n).min(0)
+            word = np.flatnonzero(least != _NONE)
+            if not len(word):
+                return symbol.reshape(rows, n)
+            start = least[word] & 0xFFFFFF
+            at = start * n + word
+            middle = to[at]
+            gone = middle * n + word
+            end = to[gone]
+            if made is not None:
+                made.append((number[word], self._merge(start, middle, end)))
+            symbol[at], to[at], symbol[gone], order[gone] = merged[at], end, _GONE, _NONE
+            before[end * n + word] = start
+            last = before[at]
+            look(np.tile(word, 2), np.concatenate([last, start]), np.concatenate([start, end]), np.concatenate([end, to[end * n + word]]))
+
     def _cut_one(self, key: int, unit: str) -> list[int]:
         """The agenda as a heap, for one long word."""
         symbols, _, keys = self._start([(key, unit)])
@@ -292,12 +378,9 @@ def encode_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.
         encoder = Encoder(shared.value, dropout, seed)
         for text, key, number in columns:
             keys, copies = key.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
-            upto = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            parts, at = [_lists([])], 0
-            while at < len(text):
-                to = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + CHARACTERS, "right")))
+            parts = [_lists([])]
+            for at, to in stretches(text, CHARACTERS):
                 parts.append(_lists(encoder.encode([t or "" for t in text.slice(at, to - at).to_pylist()], keys[at:to], copies[at:to])))
-                at = to
             yield pa.concat_arrays(parts)
 
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))

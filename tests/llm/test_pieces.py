@@ -60,6 +60,19 @@ def test_remembered_merges_give_the_cuts_of_the_agenda():
     assert e._cut_all(words, keys) == e._packed(units, *e._cut(units))
 
 
+def test_words_met_again_are_not_merged_again(monkeypatch):
+    e, done = encoder(0.1), []
+    words = ["documentation", "internationalization", "naïve😀"] * 300
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    agenda = e._cut
+    monkeypatch.setattr(e, "_cut", lambda units, *more: done.append(len(units)) or agenda(units, *more))
+    cuts = [e._cut_all(words, keys) for _ in range(6)]
+    assert all(c == cuts[0] for c in cuts) and len(set(cuts[0])) > 10
+    assert sum(done) < 2 * len(words)  # of six times as many
+    done.clear()
+    assert e._cut_all(words, keys) == cuts[0] and sum(done) < len(words) / 10  # those that skip more merges than any remembered way
+
+
 def test_round_trips(spark):
     docs = odd_documents(spark).select("doc_id", "text").union(spark.createDataFrame(list(enumerate(MORE, 100)), "doc_id long, text string"))
     docs = docs.union(spark.createDataFrame([(None, "no id")], docs.schema))
