@@ -10,16 +10,18 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from basketlens.llm.byte_words import stretches
 from basketlens.llm.storage import new_folder
 
 END_ID = 1
@@ -30,6 +32,8 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b
 BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 #: Words whose ids a worker remembers.
 REMEMBERED = 600_000
+#: Bytes of the texts that are encoded together; a longer text goes alone.
+TOGETHER = 1 << 22
 
 SCHEMA = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 ORC = {"compression": "zstd", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
@@ -49,20 +53,29 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.letters: dict[str, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.marks = {"": b""}
         if b"".join(map(self._ids_of_letters, ["übergrößen", "word"])) != next(self._each(["Übergrößen WORD"])):
             raise ValueError("the tokenizer is not one of byte-level merges that ignores case")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as packed 32-bit integers."""
-        words = [t.split() for t in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each text has."""
+        split = pc.ascii_split_whitespace(texts)
+        each = split.flatten().dictionary_encode()  # so every word is looked up once, however often it occurs here
+        words = each.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:  # words not seen again until the next time are forgotten
             self.older, self.known = self.known, {}
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
+        new = list(filterfalse(self.known.__contains__, words))
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         self._learn([w for w in new if w not in self.known])
-        known = self.known.__getitem__
-        return [b"".join(map(known, w)) for w in words]
+        parts = list(map(self.known.__getitem__, words))
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        at = each.indices.to_numpy()
+        count, first = size[at], (np.cumsum(size) - size)[at]
+        upto = np.concatenate([[0], np.cumsum(count)])
+        ids = np.frombuffer(b"".join(parts), "<i4")[np.arange(upto[-1]) + np.repeat(first - upto[:-1], count)]
+        bounds = split.offsets.to_numpy()
+        return ids, np.diff(upto[bounds - bounds[0]])
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words. Those of letters with marks after them are put together from ids of the two."""
@@ -71,7 +84,7 @@ class WordTokenizer:
             text = word.decode()
             letters = text.rstrip(MARKS)
             small = letters.lower()  # the tokenizer ignores case
-            if letters.isalpha() and small.isalpha() and is_normalized("NFC", small) and "Σ" not in letters:  # small sigma depends on its place
+            if letters.isalpha() and (letters.isascii() or small.isalpha() and is_normalized("NFC", small) and "Σ" not in letters):  # small sigma depends on its place
                 plain.append((word, small, text[len(letters) :]))
             else:
                 other.append((word, text))
@@ -87,7 +100,7 @@ class WordTokenizer:
     def _ids_of_letters(self, word: str) -> bytes:
         """Ids of a lower-case word of letters only, which needs no normalizing and splitting."""
         spelt = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(spelt)], "<i4").tobytes()
+        return b"".join([self.packed[token.id] for token in self.tokenizer.model.tokenize(spelt)])
 
     def _each(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 1000):
@@ -116,20 +129,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     """
     with open(definition_path(tokenizer), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<i4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, start = _tokenizer(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                texts = rows.column(1).cast(pa.binary()).fill_null(b"").to_pylist()
-                each = [ids + end for ids in words.encode(texts)]
-                n = np.array([len(x) // 4 for x in each])
+            texts = batch.column(1).fill_null("")
+            for at, to in stretches(texts, TOGETHER):
+                ids, n = words.encode(texts.slice(at, to - at))
+                ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
                 bounds = np.concatenate([[0], np.cumsum(n)])
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(np.full(len(n), part, np.int32)), pa.array(start + bounds[:-1]), pa.array(n.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(each), "<i4"))),
+                    batch.column(0).slice(at, to - at), pa.array(np.full(len(n), part, np.int32)), pa.array(start + bounds[:-1]), pa.array(n.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids)),
                 ], ["doc_id", "part", "part_start", "n_tokens", "ids"])
                 start += int(bounds[-1])
 

@@ -4,12 +4,13 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc
 import pytest
 from tokenizers import Tokenizer
 
 from basketlens.llm.storage import new_folder
-from basketlens.llm.token_files import definition_path, document_tokens, read_tokens, write_tokens
+from basketlens.llm.token_files import WordTokenizer, definition_path, document_tokens, read_tokens, write_tokens
 from tests.conftest import data_dir
 from tests.llm.rows import odd_documents, table
 
@@ -45,3 +46,21 @@ def test_odd_rows_and_file_indexes(spark):
     assert read_tokens(spark, path + "-none").count() == 0
     file = next(f for f in spark.read.orc(path).inputFiles())
     assert pyarrow.orc.ORCFile(file.removeprefix("file://")).row_index_stride == 1000
+
+
+def test_each_word_of_a_stretch_is_looked_up_once():
+    class Counting(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    with open(definition_path(), encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    words.known = Counting()
+    texts = [" one two,  one\n", "", "two, three " * 500]
+    ids, n = words.encode(pa.array(texts))
+    alone = [x.ids for x in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert ids.tolist() == sum(alone, []) and n.tolist() == list(map(len, alone))
+    assert words.known.asked <= 4  # three words and the blank start and end
