@@ -31,9 +31,9 @@ MARKS = ".,;:!?#$%&*|"
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 #: Words whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Bytes of the texts that are encoded together; a longer text goes alone.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 
 SCHEMA = "doc_id long, part int, part_start long, n_tokens int, ids array<int>"
 ORC = {"compression": "zstd", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
